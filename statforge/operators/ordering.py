@@ -64,7 +64,7 @@ def small_input(df: DataFrame) -> bool:
     """True when Catalyst's size estimate of ``df`` is small (no job is run)."""
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size.toString()) < SMALL_INPUT_BYTES
+        return int(str(size)) < SMALL_INPUT_BYTES
     except Exception:
         return False
 

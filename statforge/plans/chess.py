@@ -1 +1,275 @@
-"""Placeholder."""
+"""King-rook-versus-king endgames: geometry features and a regression study.
+
+Table ``krk_positions``: one row per line of the endgame file, ``line_no``
+unique.  Positions won in zero to four moves get the area of the triangle
+of their three pieces; a position of class c is matched to the position of
+class c - 1 with the nearest area, and that area is the regression target.
+Five regressor families are then compared on one seeded 50/50 split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from statforge.functions.scalar import euclidean_distance, map_values, round_half_away, triangle_area_points
+from statforge.operators import describe, metrics
+from statforge.operators.nearest import knn_mean_by_value, nearest_join
+from statforge.operators.ordering import distinct_in_order
+from statforge.operators.regression import bootstrap_forest_predictions, fit_polynomials, tree_predictions
+from statforge.operators.sampling import exact_split
+from statforge.session import checkpoint_dir, read_table
+from statforge.sources.csv import read_csv_named, write_table
+
+DEFAULT_SEED = 42
+# Results kept for the regression study, in class order.
+KEPT_RESULTS = ["zero", "one", "two", "three", "four"]
+# Board files a to h as the numbers 1 to 8.
+FILE_NUMBERS = {"a": 1, "b": 2, "c": 3, "d": 4, "e": 5, "f": 6, "g": 7, "h": 8}
+# The class one move fewer from mate, for the classes that get a target.
+PREVIOUS_CLASS = {"two": "one", "three": "two", "four": "three"}
+POLY_DEGREES = [3, 4, 5, 6, 7]
+KNN_KS = list(range(1, 10))
+FOREST_SIZES = 9
+
+POSITIONS_SCHEMA = StructType.fromDDL(
+    "line_no BIGINT, wking_file STRING, wking_rank INT, wrook_file STRING, wrook_rank INT, "
+    "bking_file STRING, bking_rank INT, result STRING"
+)
+
+
+def with_geometry(df: DataFrame) -> DataFrame:
+    """Add board coordinates, the three piece distances and the triangle area."""
+    out = (
+        df.withColumn("wking_x", map_values("wking_file", FILE_NUMBERS).cast("int"))
+        .withColumn("wrook_x", map_values("wrook_file", FILE_NUMBERS).cast("int"))
+        .withColumn("bking_x", map_values("bking_file", FILE_NUMBERS).cast("int"))
+    )
+    wk = ("wking_x", "wking_rank")
+    wr = ("wrook_x", "wrook_rank")
+    bk = ("bking_x", "bking_rank")
+    return (
+        out.withColumn("dist_wrook_wking", euclidean_distance(wr, wk))
+        .withColumn("dist_wking_bking", euclidean_distance(wk, bk))
+        .withColumn("dist_bking_wrook", euclidean_distance(bk, wr))
+        .withColumn("area", triangle_area_points(wk, wr, bk))
+    )
+
+
+def kept_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = read_table(spark, data_dir, "krk_positions").where(F.col("result").isin(KEPT_RESULTS))
+    return with_geometry(df)
+
+
+def krk_geometry_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates, pairwise distances and triangle area of positions won in 0-4 moves."""
+    return kept_positions(spark, data_dir).select(
+        "line_no", "result", "wking_x", "wrook_x", "bking_x",
+        "dist_wrook_wking", "dist_wking_bking", "dist_bking_wrook", "area",
+    )
+
+
+def krk_result_first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result classes in order of first appearance in the file, with counts."""
+    df = read_table(spark, data_dir, "krk_positions")
+    out = distinct_in_order(df, "result", "line_no")
+    return out.select("result", F.col("first_line_no"), "n", F.col("appearance_rank").cast("int"))
+
+
+def previous_class_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position of class two to four with the nearest-area position of the class before."""
+    cand = kept_positions(spark, data_dir).where(F.col("area").isNotNull()).select("line_no", "result", "area")
+    nxt = F.lit(None).cast("string")
+    for cur, prev in PREVIOUS_CLASS.items():
+        nxt = F.when(F.col("result") == prev, F.lit(cur)).otherwise(nxt)
+    right = cand.withColumn("_cls", nxt).where(F.col("_cls").isNotNull()).select("_cls", "line_no", "area")
+    left = cand.where(F.col("result").isin(list(PREVIOUS_CLASS))).withColumn("_cls", F.col("result"))
+    right = right.withColumnRenamed("line_no", "true_line_no").withColumnRenamed("area", "true_area")
+    joined = nearest_join(left, right, "area", "true_area", "true_line_no", by=["_cls"], prefix="m_")
+    return joined.select(
+        "line_no", "result", "area", F.col("m_value").alias("true_value"), F.col("m_true_line_no").alias("true_line_no")
+    )
+
+
+def krk_previous_class_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression target: area of the nearest position one move class lower."""
+    return previous_class_target(spark, data_dir)
+
+
+def krk_nearest_draw_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every decided position, the drawn position with the nearest triangle area."""
+    g = with_geometry(read_table(spark, data_dir, "krk_positions")).where(F.col("area").isNotNull())
+    left = g.where(F.col("result") != "draw").select("line_no", "result", "area")
+    right = g.where(F.col("result") == "draw").select(
+        F.col("line_no").alias("draw_line_no"), F.col("area").alias("draw_area")
+    )
+    joined = nearest_join(left, right, "area", "draw_area", "draw_line_no", prefix="m_")
+    return joined.select(
+        "line_no", "result", "area",
+        F.col("m_draw_line_no").alias("draw_line_no"),
+        F.col("m_value").alias("draw_area"),
+        F.abs(F.col("area") - F.col("m_value")).alias("gap"),
+    )
+
+
+def regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return previous_class_target(spark, data_dir).where(F.col("true_value").isNotNull())
+
+
+def krk_area_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of area and target area."""
+    df = regression_rows(spark, data_dir)
+    return df.agg(F.count(F.lit(1)).alias("n"), describe.pearson("area", "true_value").alias("r"))
+
+
+def krk_area_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts on a unit grid of area by target area."""
+    df = regression_rows(spark, data_dir)
+    return describe.scatter_grid(df, "area", "true_value", 1.0, 1.0, names=("area_low", "target_low"))
+
+
+def split_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Regression rows with ``split`` 'train' (floor(n / 2) rows) or 'test'."""
+    rows = regression_rows(spark, data_dir).select("line_no", "area", "true_value")
+    rows = rows.checkpoint(eager=True) if checkpoint_dir(spark) else rows
+    n = rows.count()
+    return exact_split(rows, ["line_no"], [("train", n // 2), ("test", n - n // 2)], seed, salt="krk_split")
+
+
+def krk_train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The seeded 50/50 split shared by every model of the sweep."""
+    return split_rows(spark, data_dir, seed).select("line_no", "split")
+
+
+def _shared_split(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    checkpoint_dir(spark)
+    split = split_rows(spark, data_dir, seed).checkpoint(eager=True)
+    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+
+
+def polynomial_sweep(train: DataFrame, test: DataFrame) -> DataFrame:
+    fits = fit_polynomials(train, "area", "true_value", POLY_DEGREES)
+    x = F.col("area").cast("double")
+    aggs = [
+        F.sqrt(F.avg(F.pow(F.col("true_value") - fits.predict(x, d), 2))).alias(f"r{d}") for d in POLY_DEGREES
+    ]
+    row = test.agg(*aggs)
+    return row.select(
+        F.explode(F.array(*[F.struct(F.lit(d).alias("degree"), F.col(f"r{d}").alias("rmse")) for d in POLY_DEGREES])).alias("s")
+    ).select("s.*")
+
+
+def krk_polynomial_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout RMSE of least-squares polynomials of degree 3 to 7."""
+    return polynomial_sweep(*_shared_split(spark, data_dir, seed))
+
+
+def knn_sweep(train: DataFrame, test: DataFrame) -> DataFrame:
+    preds = knn_mean_by_value(train, test, "area", "true_value", "line_no", max(KNN_KS))
+    joined = test.select(F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
+    return joined.groupBy("k").agg(metrics.rmse("true_value", "prediction").alias("rmse")).select(
+        F.col("k").cast("int"), "rmse"
+    )
+
+
+def krk_knn_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout RMSE of k-nearest-neighbour regression for k = 1 to 9."""
+    return knn_sweep(*_shared_split(spark, data_dir, seed))
+
+
+def tree_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
+    preds = tree_predictions(train, test, "area", "true_value")
+    joined = test.select(F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
+    return joined.agg(metrics.rmse("true_value", "prediction").alias("rmse"))
+
+
+def krk_tree_regression(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout RMSE of a fully grown regression tree."""
+    return tree_rmse(*_shared_split(spark, data_dir, seed))
+
+
+def forest_sweep(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    preds = bootstrap_forest_predictions(train, test, "area", "true_value", "line_no", FOREST_SIZES, seed)
+    joined = test.select(F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
+    return joined.groupBy("n_trees").agg(metrics.rmse("true_value", "prediction").alias("rmse"))
+
+
+def krk_forest_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout RMSE of bootstrapped forests of 1 to 9 trees."""
+    train, test = _shared_split(spark, data_dir, seed)
+    return forest_sweep(train, test, seed)
+
+
+def ingest_positions_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Read the headerless endgame CSV with named columns, keep results zero to four, store it."""
+    df = read_csv_named(spark, csv_path, POSITIONS_SCHEMA)
+    return write_table(df.where(F.col("result").isin(KEPT_RESULTS)), out_path)
+
+
+# Kernels of the support vector comparison, in report order: name and feature map.
+SVR_C = 100.0
+SVR_EPSILON = 0.1
+
+
+def _svr_maps():
+    from statforge.operators.kernels import LinearMap, PolyMap1D, RbfMap1D
+
+    return [("rbf", RbfMap1D(gamma=0.1)), ("linear", LinearMap(1)), ("poly", PolyMap1D(degree=3, coef0=1.0))]
+
+
+def svr_comparison(train: DataFrame, test: DataFrame) -> DataFrame:
+    from statforge.operators.kernels import fit_primal, predict_frame
+
+    # identical (area, target) pairs carry the same loss, so they are fitted once with a count
+    pairs = train.groupBy(F.col("area").cast("double").alias("area"), F.col("true_value").cast("double").alias("true_value")).agg(
+        F.count(F.lit(1)).cast("double").alias("n")
+    )
+    queries = test.select(F.col("area").cast("double").alias("area")).distinct()
+    out = None
+    for name, fmap in _svr_maps():
+        model = fit_primal(pairs, ["area"], "true_value", fmap, "eps", SVR_C, SVR_EPSILON, weight="n")
+        preds = predict_frame(queries, ["area"], model, out="prediction")
+        joined = test.select(F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
+        r = joined.agg(metrics.rmse("true_value", "prediction").alias("rmse")).select(F.lit(name).alias("kernel"), "rmse")
+        out = r if out is None else out.unionByName(r)
+    return out
+
+
+def krk_svr_comparison(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout RMSE of epsilon-insensitive SVR with RBF, linear and cubic kernels."""
+    return svr_comparison(*_shared_split(spark, data_dir, seed))
+
+
+def regressor_leaderboard(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    kernels = {"rbf": 0, "linear": 1, "poly": 2}
+    kernel_order = F.create_map(*[x for k, v in kernels.items() for x in (F.lit(k), F.lit(v))])
+    parts = [
+        polynomial_sweep(train, test).select(F.lit("Polynomial").alias("family"), F.col("degree").cast("string").alias("param"),
+                                             F.col("degree").cast("int").alias("ord"), "rmse"),
+        knn_sweep(train, test).select(F.lit("K-Neighbour").alias("family"), F.col("k").cast("string").alias("param"),
+                                      F.col("k").cast("int").alias("ord"), "rmse"),
+        tree_rmse(train, test).select(F.lit("Decision Tree").alias("family"), F.lit("-").alias("param"),
+                                      F.lit(0).alias("ord"), "rmse"),
+        forest_sweep(train, test, seed).select(F.lit("Random Forest").alias("family"), F.col("n_trees").cast("string").alias("param"),
+                                               F.col("n_trees").cast("int").alias("ord"), "rmse"),
+        svr_comparison(train, test).select(F.lit("Support Vector").alias("family"), F.col("kernel").alias("param"),
+                                           kernel_order[F.col("kernel")].cast("int").alias("ord"), "rmse"),
+    ]
+    allrows = parts[0]
+    for p in parts[1:]:
+        allrows = allrows.unionByName(p)
+    agg = allrows.groupBy("family").agg(
+        F.count(F.lit(1)).cast("int").alias("n_candidates"),
+        F.avg("rmse").alias("_avg"),
+        F.min(F.struct("rmse", "ord", "param")).alias("_best"),
+    )
+    return agg.select(
+        "family", "n_candidates", round_half_away(F.col("_avg"), 4).alias("avg_rmse"),
+        F.col("_best.param").alias("best_param"), F.col("_best.rmse").alias("best_rmse"),
+    )
+
+
+def krk_regressor_leaderboard(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Mean holdout RMSE and best parameter of each of five regressor families."""
+    return regressor_leaderboard(*_shared_split(spark, data_dir, seed), seed)
