@@ -1 +1,93 @@
-"""Placeholder."""
+"""Health survey: the current per-respondent table and the arthritis studies built on it.
+
+Table ``health_survey``: one row per delivered interview record.  Rows equal
+in (respondent_id, loaded_at) are copies of one delivery; a later delivery
+of a respondent corrects the earlier one.  Current records are the latest
+delivery of each respondent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statforge.operators.sampling import allocate_proportional, smallest_per_stratum
+from statforge.operators.upsert import latest_per_key, merge_latest, read_current
+from statforge.functions.keyed import keyed_uniform
+from statforge.session import read_table, scratch_path
+
+DEFAULT_SEED = 42
+SAMPLE_SIZE = 10_000
+KEY = ["respondent_id"]
+ORDER = "loaded_at"
+COLUMNS = [
+    "respondent_id", "state_code", "survey_year", "interview_date", "loaded_at", "sex", "age_group",
+    "general_health", "income_group", "education", "exercise", "smoker", "depression", "diabetes",
+    "bmi_category", "height_cm", "weight_kg", "weight_lb", "phone_type", "arthritis",
+]
+SCHEMA_DDL = (
+    "respondent_id BIGINT, state_code INT, survey_year INT, interview_date DATE, loaded_at TIMESTAMP_NTZ, "
+    "sex STRING, age_group STRING, general_health INT, income_group INT, education INT, exercise STRING, "
+    "smoker STRING, depression STRING, diabetes STRING, bmi_category STRING, height_cm DOUBLE, "
+    "weight_kg DOUBLE, weight_lb DOUBLE, phone_type STRING, arthritis INT"
+)
+
+
+def current_records(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of every respondent, all columns unchanged."""
+    return latest_per_key(deliveries.select(*COLUMNS), KEY, ORDER).select(*COLUMNS)
+
+
+def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_records(read_table(spark, data_dir, "health_survey"))
+
+
+def health_survey_latest_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge every delivery into the current table (a new version) and return that table."""
+    path = table or scratch_path(spark, "health_current")
+    deliveries = read_table(spark, data_dir, "health_survey").select(*COLUMNS)
+    merge_latest(spark, path, deliveries, KEY, ORDER)
+    return read_current(spark, path).select(*COLUMNS)
+
+
+def health_survey_state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respondents, arthritis rate, mean weight and exercise share per state."""
+    cur = current(spark, data_dir)
+    return cur.groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("n_respondents"),
+        F.avg(F.col("arthritis").cast("double")).alias("arthritis_rate"),
+        F.avg("weight_kg").alias("mean_weight_kg"),
+        F.avg(F.when(F.col("exercise") == "Yes", F.lit(1.0)).otherwise(F.lit(0.0))).alias("exercise_yes_share"),
+    )
+
+
+def health_survey_state_stratified_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """10,000 current respondents, allocated to states in proportion to size, without replacement."""
+    cur = current(spark, data_dir).select("respondent_id", "state_code")
+    counts = cur.groupBy("state_code").agg(F.count(F.lit(1)).alias("n_units"))
+    alloc = allocate_proportional(counts, "state_code", "n_units", SAMPLE_SIZE).cache()
+    work = cur.withColumn("_sf_u", keyed_uniform(seed, "state_sample", "respondent_id"))
+    chosen = smallest_per_stratum(work, "state_code", alloc, "_sf_u", ["respondent_id"])
+    probs = alloc.select("state_code", (F.col("allocation") / F.col("n_units")).alias("inclusion_prob"))
+    return chosen.select("respondent_id", "state_code").join(probs, "state_code").select(
+        "respondent_id", "state_code", "inclusion_prob"
+    )
+
+
+def health_survey_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate weight quartiles per state, rank error far below 1% of n."""
+    cur = current(spark, data_dir).where(F.col("weight_kg").isNotNull())
+    q = F.percentile_approx("weight_kg", [0.25, 0.5, 0.75], 10000)
+    agg = cur.groupBy("state_code").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return agg.select(
+        "state_code", "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3")
+    )
+
+
+def health_survey_approx_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and approximate distinct respondents per state over all deliveries."""
+    df = read_table(spark, data_dir, "health_survey")
+    return df.groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.approx_count_distinct("respondent_id", 0.01).alias("approx_respondents"),
+    )
