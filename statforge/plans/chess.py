@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from statforge.functions.scalar import euclidean_distance, map_values, round_half_away, triangle_area_points
 from statforge.operators import describe, metrics
@@ -33,9 +33,18 @@ POLY_DEGREES = [3, 4, 5, 6, 7]
 KNN_KS = list(range(1, 10))
 FOREST_SIZES = 9
 
-POSITIONS_SCHEMA = StructType.fromDDL(
-    "line_no BIGINT, wking_file STRING, wking_rank INT, wrook_file STRING, wrook_rank INT, "
-    "bking_file STRING, bking_rank INT, result STRING"
+# Columns of the headerless endgame file, in file order.
+POSITIONS_SCHEMA = StructType(
+    [
+        StructField("line_no", LongType()),
+        StructField("wking_file", StringType()),
+        StructField("wking_rank", IntegerType()),
+        StructField("wrook_file", StringType()),
+        StructField("wrook_rank", IntegerType()),
+        StructField("bking_file", StringType()),
+        StructField("bking_rank", IntegerType()),
+        StructField("result", StringType()),
+    ]
 )
 
 
