@@ -18,6 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statforge.operators.iterate import iterate
+from statforge.session import cached_for_iterations
+
 Z_95 = 1.959964
 
 
@@ -74,61 +77,60 @@ def logistic_newton(
     design = _design(features, intercept)
     names = list(design)
     k = len(names)
-    data = df.select(
-        *[design[n].alias(f"_x{i}") for i, n in enumerate(names)], F.col(label).cast("double").alias("_y")
-    ).cache()
+    data, _ = cached_for_iterations(
+        df.select(*[design[n].alias(f"_x{i}") for i, n in enumerate(names)], F.col(label).cast("double").alias("_y"))
+    )
+    cols = [f"_x{i}" for i in range(k)] + ["_y"]
+    lam = np.zeros(k) if penalty is None else np.asarray(penalty, dtype=float)
+
+    def partial(a, st):
+        x = np.stack([a[f"_x{i}"] for i in range(k)], axis=1) if len(a["_y"]) else np.zeros((0, k))
+        y = a["_y"]
+        p = 1.0 / (1.0 + np.exp(-(x @ st["beta"])))
+        w = p * (1.0 - p)
+        return {"h": (x * w[:, None]).T @ x, "g": x.T @ (y - p), "n": np.array(len(y)), "s": np.array(y.sum())}
+
+    def step(st, sums):
+        st = dict(st)
+        n, pos = float(sums["n"]), float(sums["s"])
+        st["n"], st["h"] = n, sums["h"]
+        if st.get("final"):
+            return st, True
+        if n == 0 or pos == 0.0 or pos == n:
+            st["error"] = "logistic fit needs both classes among the rows"
+            return st, True
+        grad = sums["g"] / n - 2.0 * lam * st["beta"]
+        hess = sums["h"] / n + 2.0 * np.diag(lam)
+        try:
+            delta = np.linalg.solve(hess, grad)
+        except np.linalg.LinAlgError:
+            st["error"] = "singular design matrix in logistic fit"
+            return st, True
+        if not np.all(np.isfinite(delta)):
+            st["error"] = "logistic fit diverged"
+            return st, True
+        st["beta"] = st["beta"] + delta
+        st["it"] += 1
+        if np.max(np.abs(st["beta"])) > 1e6:
+            st["error"] = "logistic fit diverged: the classes are separated"
+            return st, True
+        if np.max(np.abs(delta)) <= tol * (1.0 + np.max(np.abs(st["beta"]))):
+            st["final"] = True  # one more pass gives X'WX at the estimate
+        elif st["it"] >= max_iter:
+            st["error"] = "logistic fit did not converge; the classes may be separated"
+            return st, True
+        return st, False
+
     try:
-        stats = data.agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("s")).first()
-        n, pos = int(stats["n"]), float(stats["s"] or 0.0)
-        if n == 0 or pos == 0.0 or pos == float(n):
-            raise ValueError("logistic fit needs both classes among the rows")
-        lam = np.zeros(k) if penalty is None else np.asarray(penalty, dtype=float)
-        xs = [F.col(f"_x{i}") for i in range(k)]
-        beta = np.zeros(k)
-        pairs = [(i, j) for i in range(k) for j in range(i, k)]
-
-        def step_stats(b):
-            eta = None
-            for i in range(k):
-                part = F.lit(float(b[i])) * xs[i]
-                eta = part if eta is None else eta + part
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-            w = p * (F.lit(1.0) - p)
-            aggs = [F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}") for i, j in pairs]
-            aggs += [F.sum((F.col("_y") - p) * xs[i]).alias(f"g{i}") for i in range(k)]
-            row = data.agg(*aggs).first()
-            h = np.zeros((k, k))
-            for i, j in pairs:
-                h[i, j] = h[j, i] = float(row[f"h{i}_{j}"])
-            g = np.array([float(row[f"g{i}"]) for i in range(k)])
-            return h, g
-
-        it = 0
-        converged = False
-        for it in range(1, max_iter + 1):
-            h, g = step_stats(beta)
-            grad = g / n - 2.0 * lam * beta
-            hess = h / n + 2.0 * np.diag(lam)
-            try:
-                step = np.linalg.solve(hess, grad)
-            except np.linalg.LinAlgError as exc:
-                raise ValueError("singular design matrix in logistic fit") from exc
-            if not np.all(np.isfinite(step)):
-                raise ValueError("logistic fit diverged")
-            beta = beta + step
-            if np.max(np.abs(beta)) > 1e6:
-                raise ValueError("logistic fit diverged: the classes are separated")
-            if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(beta))):
-                converged = True
-                break
-        if not converged:
-            raise ValueError("logistic fit did not converge; the classes may be separated")
-        h, _ = step_stats(beta)
-        if np.linalg.cond(h) > 1e15:
-            raise ValueError("singular design matrix in logistic fit")
-        return LogisticFit(names, beta, h, n, it, design)
+        st = iterate(data, cols, {"beta": np.zeros(k), "it": 0}, partial, step)
     finally:
         data.unpersist()
+    if "error" in st:
+        raise ValueError(st["error"])
+    h = st["h"]
+    if np.linalg.cond(h) > 1e15:
+        raise ValueError("singular design matrix in logistic fit")
+    return LogisticFit(names, st["beta"], h, int(st["n"]), st["it"], design)
 
 
 def normal_two_sided_p(z: float) -> float:

@@ -29,6 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from statforge.operators.iterate import iterate
+from statforge.session import cached_for_iterations
+
 from pyspark import cloudpickle
 
 # Task code here is shipped by value, so executors need not install this package.
@@ -156,107 +159,100 @@ def fit_primal(
     """
     dim = fmap.dim
     k = dim + 1
+    n_in = len(inputs)
     cols = [F.col(c).cast("double").alias(f"_sf_x{i}") for i, c in enumerate(inputs)]
     wcol = F.col(weight).cast("double") if weight else F.lit(1.0)
-    data = df.select(*cols, F.col(target).cast("double").alias("_sf_y"), wcol.alias("_sf_w")).cache()
-    n_in = len(inputs)
-    schema = StructType(
-        [
-            StructField("obj", ArrayType(DoubleType())),
-            StructField("grad", ArrayType(DoubleType())),
-            StructField("hess", ArrayType(DoubleType())),
-        ]
-    )
-
-    def evaluate(points: np.ndarray, delta: float, want_hess: bool, mode: str = loss):
-        """Data-term sums at each candidate (rows of ``points`` = [w..., b])."""
-
-        def part(it):
-            m = points.shape[0]
-            obj = np.zeros(m)
-            grad = np.zeros((m, k))
-            hess = np.zeros((m, k, k)) if want_hess else np.zeros((m, 1, 1))
-            for pdf in it:
-                if pdf.empty:
-                    continue
-                x = pdf[[f"_sf_x{i}" for i in range(n_in)]].to_numpy(dtype=float)
-                y = pdf["_sf_y"].to_numpy(dtype=float)
-                wt = pdf["_sf_w"].to_numpy(dtype=float)
-                phi = fmap(x)
-                z = np.concatenate([phi, np.ones((phi.shape[0], 1))], axis=1)
-                f = z @ points.T
-                for j in range(m):
-                    if mode == "sq":
-                        r = f[:, j] - y
-                        lv, d1, d2 = 0.5 * r * r, r, np.ones_like(r)
-                    elif mode == "eps":
-                        lv, d1, d2 = _eps_loss(y - f[:, j], eps, delta)
-                    else:
-                        lv, d1, d2 = _hinge_loss(y, f[:, j], delta)
-                    obj[j] += np.dot(wt, lv)
-                    grad[j] += z.T @ (wt * d1)
-                    if want_hess:
-                        band = d2 > 0
-                        if band.any():
-                            zb = z[band]
-                            hess[j] += (zb * (wt[band] * d2[band])[:, None]).T @ zb
-            yield pd.DataFrame(
-                {"obj": [obj.tolist()], "grad": [grad.ravel().tolist()], "hess": [hess.ravel().tolist()]}
-            )
-
-        rows = data.mapInPandas(part, schema).collect()
+    data, _ = cached_for_iterations(df.select(*cols, F.col(target).cast("double").alias("_sf_y"), wcol.alias("_sf_w")))
+    names = [f"_sf_x{i}" for i in range(n_in)] + ["_sf_y", "_sf_w"]
+    reg = np.ones(k)
+    reg[-1] = 0.0
+    deltas = list(deltas)
+
+    def partial(a, st):
+        points = st["points"]
         m = points.shape[0]
+        mode, delta = st["mode"], st["delta"]
         obj = np.zeros(m)
         grad = np.zeros((m, k))
-        hess = np.zeros((m, k, k)) if want_hess else None
-        for r in rows:
-            obj += np.array(r["obj"])
-            grad += np.array(r["grad"]).reshape(m, k)
-            if want_hess:
-                hess += np.array(r["hess"]).reshape(m, k, k)
-        return obj, grad, hess
-
+        hess = np.zeros((m, k, k))
+        if len(a["_sf_y"]):
+            x = np.stack([a[f"_sf_x{i}"] for i in range(n_in)], axis=1)
+            y, wt = a["_sf_y"], a["_sf_w"]
+            z = np.concatenate([fmap(x), np.ones((len(y), 1))], axis=1)
+            f = z @ points.T
+            for j in range(m):
+                if mode == "sq":
+                    r = f[:, j] - y
+                    lv, d1, d2 = 0.5 * r * r, r, np.ones_like(r)
+                elif mode == "eps":
+                    lv, d1, d2 = _eps_loss(y - f[:, j], eps, delta)
+                else:
+                    lv, d1, d2 = _hinge_loss(y, f[:, j], delta)
+                obj[j] = np.dot(wt, lv)
+                grad[j] = z.T @ (wt * d1)
+                band = d2 > 0
+                if band.any():
+                    zb = z[band]
+                    hess[j] = (zb * (wt[band] * d2[band])[:, None]).T @ zb
+        return {"obj": obj, "grad": grad, "hess": hess}
+
+    def direction(st):
+        scale = max(1.0, float(np.max(np.abs(np.diag(st["h"])))))
+        try:
+            d = -np.linalg.solve(st["h"] + st["mu"] * scale * np.eye(k), st["g"])
+        except np.linalg.LinAlgError:
+            d = -st["g"] / scale
+        return st["point"][None, :] + STEPS[:, None] * d[None, :]
+
+    def start_stage(st, stage):
+        st.update(stage=stage, phase="stage", delta=deltas[stage], mode=loss, it=0, mu=1e-9,
+                  points=st["point"][None, :])
+        return st
+
+    def step(st, sums):
+        st = dict(st)
+        if st["phase"] == "init":
+            h0 = np.diag(reg) + C * sums["hess"][0]
+            ridge = 1e-9 * max(1.0, float(np.max(np.abs(np.diag(h0))))) * np.eye(k)
+            st["point"] = -np.linalg.solve(h0 + ridge, C * sums["grad"][0])
+            return start_stage(st, 0), False
+        if st["phase"] == "stage":
+            p = st["point"]
+            st["obj"] = 0.5 * np.dot(p[:-1], p[:-1]) + C * sums["obj"][0]
+            st["g"] = reg * p + C * sums["grad"][0]
+            st["h"] = np.diag(reg) + C * sums["hess"][0]
+            st["phase"] = "line"
+            st["points"] = direction(st)
+            return st, False
+        cands = st["points"]
+        totals = 0.5 * np.sum(cands[:, :-1] ** 2, axis=1) + C * sums["obj"]
+        best = int(np.argmin(totals))
+        st["it"] += 1
+        finished = False
+        if STEPS[best] == 0.0:
+            st["mu"] *= 100.0
+            finished = st["mu"] > 1e6
+        else:
+            improved = st["obj"] - totals[best]
+            st["mu"] = max(1e-9, st["mu"] / 10.0)
+            st["point"] = cands[best]
+            st["obj"] = totals[best]
+            st["g"] = reg * st["point"] + C * sums["grad"][best]
+            st["h"] = np.diag(reg) + C * sums["hess"][best]
+            finished = improved <= tol * max(1.0, abs(st["obj"]))
+        if finished or st["it"] >= max_iter:
+            if st["stage"] + 1 >= len(deltas):
+                return st, True
+            return start_stage(st, st["stage"] + 1), False
+        st["points"] = direction(st)
+        return st, False
+
+    init = {"phase": "init", "mode": "sq", "delta": 1.0, "points": np.zeros((1, k))}
     try:
-        reg = np.ones(k)
-        reg[-1] = 0.0
-        ridge = 1e-9 * np.eye(k)
-        # start from the exact minimiser of the squared-loss version of the objective
-        _, grad, hess = evaluate(np.zeros((1, k)), 1.0, True, mode="sq")
-        h0 = np.diag(reg) + C * hess[0]
-        point = -np.linalg.solve(h0 + ridge * max(1.0, np.max(np.abs(np.diag(h0)))), C * grad[0])
-        for delta in deltas:
-            obj, grad, hess = evaluate(point[None, :], delta, True)
-            cur_obj = 0.5 * np.dot(point[:-1], point[:-1]) + C * obj[0]
-            cur_g = reg * point + C * grad[0]
-            cur_h = np.diag(reg) + C * hess[0]
-            mu = 1e-9
-            for _ in range(max_iter):
-                scale = max(1.0, np.max(np.abs(np.diag(cur_h))))
-                try:
-                    d = -np.linalg.solve(cur_h + mu * scale * np.eye(k), cur_g)
-                except np.linalg.LinAlgError:
-                    d = -cur_g / scale
-                cands = point[None, :] + STEPS[:, None] * d[None, :]
-                obj, grad, hess = evaluate(cands, delta, True)
-                totals = 0.5 * np.sum(cands[:, :-1] ** 2, axis=1) + C * obj
-                best = int(np.argmin(totals))
-                improved = cur_obj - totals[best]
-                if STEPS[best] == 0.0:
-                    # no step length helps: damp the Newton system and try again
-                    mu *= 100.0
-                    if mu > 1e6:
-                        break
-                    continue
-                mu = max(1e-9, mu / 10.0)
-                point = cands[best]
-                cur_obj = totals[best]
-                cur_g = reg * point + C * grad[best]
-                cur_h = np.diag(reg) + C * hess[best]
-                if improved <= tol * max(1.0, abs(cur_obj)):
-                    break
-        return PrimalModel(fmap, point[:-1], float(point[-1]))
+        st = iterate(data, names, init, partial, step)
     finally:
         data.unpersist()
+    return PrimalModel(fmap, st["point"][:-1], float(st["point"][-1]))
 
 
 def predict_frame(df: DataFrame, inputs: Sequence[str], model: PrimalModel, out: str = "decision") -> DataFrame:

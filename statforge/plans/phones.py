@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statforge.operators import inference, metrics
-from statforge.session import read_table, scratch_path
+from statforge.operators.iterate import iterate
+from statforge.session import cached_for_iterations, read_table, scratch_path
 from statforge.sources.csv import write_table
 from statforge.sources.lines import parse_lines
 
@@ -93,7 +94,7 @@ def _report(train_rows: int, scored: DataFrame) -> DataFrame:
 
 def logistic_job(train_lines: DataFrame, test_lines: DataFrame) -> DataFrame:
     """L2 logistic regression without intercept, penalty on standardised weights."""
-    train = labelled_rows(train_lines).cache()
+    train, _ = cached_for_iterations(labelled_rows(train_lines))
     try:
         sd = train.agg(*[F.stddev_samp(f).alias(f) for f in FEATURES]).first()
         scale = np.array([float(sd[f]) if sd[f] is not None else 0.0 for f in FEATURES])
@@ -114,30 +115,30 @@ def phone_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_weights(train: DataFrame, reg: float = SVM_REG, steps: int = SVM_STEPS, tol: float = SVM_TOL) -> tuple[np.ndarray, int]:
-    """Linear SVM by full-batch subgradient steps, one aggregation per step."""
-    xs = [F.col(f).cast("double") for f in FEATURES]
-    yp = F.col("y").cast("double") * 2.0 - 1.0
-    n = train.count()
-    w = np.zeros(len(FEATURES))
-    for t in range(1, steps + 1):
-        dot = None
-        for wj, x in zip(w, xs):
-            part = F.lit(float(wj)) * x
-            dot = part if dot is None else dot + part
-        active = yp * dot < 1.0
-        row = train.agg(*[F.sum(F.when(active, -yp * x).otherwise(F.lit(0.0))).alias(f"g{j}") for j, x in enumerate(xs)]).first()
-        g = np.array([float(row[f"g{j}"]) for j in range(len(xs))]) / n
+    """Linear SVM by full-batch subgradient steps w <- w (1 - reg s) - s g, s = 1 / sqrt(t)."""
+    d = len(FEATURES)
+
+    def partial(a, st):
+        x = np.stack([a[f] for f in FEATURES], axis=1) if len(a["y"]) else np.zeros((0, d))
+        yp = a["y"] * 2.0 - 1.0
+        active = yp * (x @ st["w"]) < 1.0
+        return {"g": -(x[active] * yp[active][:, None]).sum(axis=0), "n": np.array(len(yp))}
+
+    def step(st, sums):
+        t = st["t"] + 1
+        n = float(sums["n"])
+        g = sums["g"] / n if n else np.zeros(d)
         s = 1.0 / math.sqrt(t)
-        w_new = w * (1.0 - reg * s) - s * g
-        done = t >= 2 and np.linalg.norm(w_new - w) < tol * max(np.linalg.norm(w_new), 1.0)
-        w = w_new
-        if done:
-            break
-    return w, n
+        w_new = st["w"] * (1.0 - reg * s) - s * g
+        done = (t >= 2 and np.linalg.norm(w_new - st["w"]) < tol * max(np.linalg.norm(w_new), 1.0)) or t >= steps
+        return {"w": w_new, "t": t, "n": n}, done
+
+    st = iterate(train, FEATURES + ["y"], {"w": np.zeros(d), "t": 0, "n": 0.0}, partial, step, max_steps=steps)
+    return st["w"], int(st["n"])
 
 
 def svm_job(train_lines: DataFrame, test_lines: DataFrame) -> DataFrame:
-    train = labelled_rows(train_lines).cache()
+    train, _ = cached_for_iterations(labelled_rows(train_lines))
     try:
         w, n = svm_weights(train)
     finally:
