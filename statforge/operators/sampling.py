@@ -63,10 +63,15 @@ def systematic_start(n_units: int, n: int, seed: int, salt: str = "systematic")
 
 
 def sample_systematic(
-    indexed: DataFrame, n_units: int, n: int, seed: int, position: str = "position", salt: str = "systematic"
+    indexed: DataFrame, n_units: int, n: int, seed: int, position: str = "position", salt: str = "systematic",
+    start: int | None = None,
 ) -> DataFrame:
-    """Every k-th unit from a random start in 1..k, positions past N left out (R3)."""
-    k, start = systematic_start(n_units, n, seed, salt)
+    """Every k-th unit from a random start in 1..k, positions past N left out (R3).
+
+    ``start`` fixes the start instead of drawing it from the seed.
+    """
+    k, drawn = systematic_start(n_units, n, seed, salt)
+    start = drawn if start is None else start
     last = start + (n - 1) * k
     pos = F.col(position)
     return indexed.where(
@@ -116,7 +121,7 @@ def inclusion_probabilities(df: DataFrame, size: str, n: int, out: str = "inclus
 
 def sample_pps_systematic(
     df: DataFrame, size: str, n: int, order_by: Sequence[str], seed: int, salt: str = "pps_systematic",
-    out: str = "inclusion_prob",
+    out: str = "inclusion_prob", u: float | None = None,
 ) -> DataFrame:
     """Systematic sampling with unequal probabilities (R5).
 
@@ -124,7 +129,7 @@ def sample_pps_systematic(
     running sum of the capped probabilities in ``order_by`` order and u one
     uniform number.  The running sums are kept as exact integers,
     c_i = (closed_i * s + m * open_size_i) / s, so no rounding can change the
-    sample.
+    sample.  ``u`` fixes the uniform number instead of drawing it from the seed.
     """
     p = capping_threshold(df, size, n)
     s, m, t = p["s"], p["m"], p["t"]
@@ -134,7 +139,7 @@ def sample_pps_systematic(
         "_sf_open_a", F.when(closed, F.lit(0)).otherwise(a).cast("long")
     )
     work = running_total(work, list(order_by), ["_sf_closed", "_sf_open_a"], out=["_sf_cc", "_sf_ca"])
-    u = scalar_uniform(seed, salt)
+    u = scalar_uniform(seed, salt) if u is None else u
     if s == 0 or m <= 0:
         sd = 1
         num = F.col("_sf_cc") * F.lit(sd)
