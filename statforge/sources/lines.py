@@ -1,25 +1,46 @@
-"""Raw delimited text lines to typed rows, with a reason for every rejected line (S3, P7)."""
+"""Raw delimited text lines to typed rows, with a reason for every rejected line (S3, P7).
+
+A line is checked against one anchored regular expression built from the
+field kinds (one regex match per line, JIT-friendly), and only then split
+and cast.  Reasons for rejection are 'empty', 'field_count' and
+'not_numeric'.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statforge.functions.scalar import is_finite_decimal, is_whole_number
-
-
-def split_fields(line: Column, sep: str = ",") -> Column:
-    """Fields of a line after dropping one trailing carriage return, each trimmed."""
-    body = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(body, sep, -1), lambda f: F.trim(f))
+# Field patterns: a whole number, a finite decimal, or any text without the
+# separator.  Each is unambiguous and atomic, so a line that fails late is
+# rejected in linear time instead of retrying every split of its digits.
+WHOLE = r"(?>[+-]?[0-9]++)"
+DECIMAL = r"(?>[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+# Characters Spark's trim removes around a field.
+SPACE = r"[ ]*+"
 
 
 def strip_cr(line: Column) -> Column:
+    """The line without one trailing carriage return."""
     return F.regexp_replace(line, "\r$", "")
 
 
+def line_pattern(names: Sequence[str], kinds: Mapping[str, str], required: Sequence[str], sep: str = ",") -> str:
+    """Anchored pattern of a valid line: every required field parses, others are any text."""
+    s = re.escape(sep)
+    parts = []
+    for name in names:
+        if name in required:
+            body = WHOLE if kinds[name] == "int" else DECIMAL
+            parts.append(f"{SPACE}{body}{SPACE}")
+        else:
+            parts.append(f"[^{s}]*+")
+    return "^" + s.join(parts) + "$"
+
+
 def parse_lines(
     df: DataFrame,
     line: str,
@@ -29,38 +50,42 @@ def parse_lines(
     sep: str = ",",
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Split each line and type its fields by position.
+    """Split each line and type its required fields by position.
 
-    ``kinds`` maps a field name to 'int' (whole number) or 'double' (finite
-    decimal).  A line is valid when it has exactly ``len(names)`` fields and
-    every field in ``required`` (default: all) parses.  Adds the typed fields
-    that are required, ``_valid`` and ``_reason`` ('empty', 'field_count',
-    'not_numeric' or NULL).
+    ``kinds`` maps a field name to 'int' (whole number that fits an INT) or
+    'double' (finite decimal).  Adds the typed required fields, ``_reason``
+    ('empty', 'field_count', 'not_numeric' or NULL) and ``_valid``.
     """
-    required = list(required) if required is not None else list(names)
-    fields = split_fields(F.col(line), sep)
-    work = df.select(*keep, F.col(line), fields.alias("_sf_f"))
-    arity_ok = F.size("_sf_f") == len(names)
-    checks = []
+    names = list(names)
+    required = list(required) if required is not None else names
+    body = strip_cr(F.col(line))
+    work = df.select(*keep, F.col(line), body.alias("_sf_body"))
+    fields = F.split(F.col("_sf_body"), re.escape(sep), -1)
+    shaped = F.col("_sf_body").rlike(line_pattern(names, kinds, required, sep))
+    # typed values only matter on lines that match the pattern, so they do not
+    # test the match again (a filter on validity is pushed into the scan with
+    # every alias expanded)
     typed = []
     for name in required:
-        i = list(names).index(name)
-        text = F.get(F.col("_sf_f"), i)
-        if kinds[name] == "int":
-            checks.append(is_whole_number(text))
-            typed.append(F.when(arity_ok, text.try_cast("int")).alias(name))
-        else:
-            checks.append(is_finite_decimal(text))
-            typed.append(F.when(arity_ok, text.try_cast("double")).alias(name))
-    parsed_ok = F.lit(True)
-    for c in checks:
-        parsed_ok = parsed_ok & F.coalesce(c, F.lit(False))
-    empty = strip_cr(F.col(line)) == ""
-    reason = (
-        F.when(empty, F.lit("empty"))
-        .when(~arity_ok, F.lit("field_count"))
-        .when(~parsed_ok, F.lit("not_numeric"))
+        text = F.trim(F.get(fields, names.index(name)))
+        v = text.try_cast("int") if kinds[name] == "int" else text.try_cast("double")
+        typed.append(v.alias(name))
+    # a whole number too large for an INT, or a decimal too large for a DOUBLE;
+    # one pass over the split array, so the line is split once even when this
+    # test is pushed into a filter
+    as_int = F.array(*[F.lit(n in required and kinds[n] == "int") for n in names])
+    as_dbl = F.array(*[F.lit(n in required and kinds[n] != "int") for n in names])
+    checks = F.transform(
+        fields,
+        lambda x, i: F.when(F.get(as_int, i), F.trim(x).try_cast("int").isNull())
+        .when(F.get(as_dbl, i), F.abs(F.trim(x).try_cast("double")) == F.lit(float("inf")))
+        .otherwise(F.lit(False)),
     )
-    return work.select(*keep, F.col(line), *typed, reason.alias("_reason")).withColumn(
-        "_valid", F.col("_reason").isNull()
+    overflow = F.exists(checks, lambda b: b)
+    reason = (
+        F.when(F.col("_sf_body") == "", F.lit("empty"))
+        .when(F.size(fields) != len(names), F.lit("field_count"))
+        .when(~shaped | overflow, F.lit("not_numeric"))
     )
+    out = work.select(*keep, F.col(line), *typed, reason.alias("_reason"))
+    return out.withColumn("_valid", F.col("_reason").isNull())
