@@ -176,9 +176,13 @@ def fit_primal(
         grad = np.zeros((m, k))
         hess = np.zeros((m, k, k))
         if len(a["_sf_y"]):
-            x = np.stack([a[f"_sf_x{i}"] for i in range(n_in)], axis=1)
             y, wt = a["_sf_y"], a["_sf_w"]
-            z = np.concatenate([fmap(x), np.ones((len(y), 1))], axis=1)
+            z = a.get("_sf_z")
+            if z is None:
+                # mapped once per task: the rows stay the same across steps
+                x = np.stack([a[f"_sf_x{i}"] for i in range(n_in)], axis=1)
+                z = np.concatenate([fmap(x), np.ones((len(y), 1))], axis=1)
+                a["_sf_z"] = z
             f = z @ points.T
             for j in range(m):
                 if mode == "sq":
