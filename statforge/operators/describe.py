@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statforge.operators.joins import join_per_key
 from statforge.operators.ordering import running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -243,7 +244,7 @@ def quantiles(
     for i, p in enumerate(probs):
         r1, r2, f = _rank_plan(F.col("n"), p, method)
         plan = plan.withColumn(f"_r1_{i}", r1).withColumn(f"_r2_{i}", r2).withColumn(f"_f_{i}", f)
-    joined = vc.join(plan, on=by, how="inner")
+    joined = join_per_key(vc, plan, by)
     aggs = [F.first("n").alias("n")]
     for i in range(len(probs)):
         aggs += [
@@ -282,7 +283,7 @@ def box_stats(
     fences = q.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumn(
         "_lo", F.col("q1") - F.lit(coef) * F.col("_iqr")
     ).withColumn("_hi", F.col("q3") + F.lit(coef) * F.col("_iqr"))
-    joined = vc.join(fences.select(*by, "_lo", "_hi"), on=by, how="inner")
+    joined = join_per_key(vc, fences.select(*by, "_lo", "_hi"), by)
     whiskers = joined.groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("low_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("high_whisker"),
@@ -311,7 +312,7 @@ def box_outliers(
         st = st.withColumn(ALL, F.lit(0))
     w = st.select(*by, "low_whisker", "high_whisker")
     base = df.where(F.col(value).isNotNull())
-    joined = base.join(w, on=by, how="inner")
+    joined = join_per_key(base, w, by)
     side = F.when(F.col(value) < F.col("low_whisker"), "low").when(
         F.col(value) > F.col("high_whisker"), "high"
     )
@@ -381,7 +382,7 @@ def kernel_density(
         "_bw", F.lit(0.9) * base * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     ).withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1)))
     p = params.select(*by, "n", "_bw", "_lo", "_step")
-    joined = vc.join(p, on=by, how="inner")
+    joined = join_per_key(vc, p, by)
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
     contrib = joined.select(
         *by,

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statforge.operators.joins import join_per_key
 from statforge.operators.ordering import bucket_of, default_buckets, range_boundaries, row_index, small_input
 
 
@@ -119,7 +120,7 @@ def nearest_join(
         best["_sf_rv"].alias(prefix + "value"),
     )
     cond = [F.col(left_value).cast("double") == F.col("_sf_lv")] + [left[b] == answers[b] for b in by]
-    joined = left.join(answers, cond, "left")
+    joined = join_per_key(left, answers, cond, "left")
     for b in by:
         joined = joined.drop(answers[b])
     return joined.drop("_sf_lv")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statforge.functions.keyed import keyed_uniform, scalar_uniform
+from statforge.operators.joins import join_per_key
 from statforge.operators.ordering import row_index, running_total
 
 
@@ -198,7 +199,7 @@ def smallest_per_stratum(
     alloc = allocation.select(
         strata, size, F.least(F.lit(1.0), (a + F.lit(6.0) * F.sqrt(a) + F.lit(20.0)) / F.col(units)).alias("_sf_tau")
     ).where(F.col(size) > 0)
-    cand = df.join(alloc, strata, "inner").where(F.col(u) < F.col("_sf_tau"))
+    cand = join_per_key(df, alloc, [strata]).where(F.col(u) < F.col("_sf_tau"))
     short = (
         cand.groupBy(strata).agg(F.count(F.lit(1)).alias("_sf_got"))
         .join(alloc, strata, "right")
@@ -209,7 +210,7 @@ def smallest_per_stratum(
     if short_rows:
         redo = [r[0] for r in short_rows]
         cand = cand.where(~F.col(strata).isin(redo)).unionByName(
-            df.join(alloc, strata, "inner").where(F.col(strata).isin(redo))
+            join_per_key(df.where(F.col(strata).isin(redo)), alloc, [strata])
         )
     w = Window.partitionBy(strata).orderBy(F.col(u), *[F.col(k) for k in key])
     return cand.withColumn("_sf_r", F.row_number().over(w)).where(F.col("_sf_r") <= F.col(size)).drop(
@@ -229,7 +230,7 @@ def sample_stratified(
     work = df.withColumn("_sf_u", keyed_uniform(seed, salt, *key))
     chosen = smallest_per_stratum(work, strata, allocation, "_sf_u", key)
     probs = allocation.select(strata, (F.col("allocation") / F.col("n_units")).alias(out))
-    return chosen.drop("_sf_u", "allocation").join(probs, strata, "inner")
+    return join_per_key(chosen.drop("_sf_u", "allocation"), probs, [strata])
 
 
 def bootstrap_means(

@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from statforge.functions.scalar import euclidean_distance, map_values, round_half_away, triangle_area_points
 from statforge.operators import describe, metrics
+from statforge.operators.joins import join_per_key
 from statforge.operators.nearest import knn_mean_by_value, nearest_join
 from statforge.operators.ordering import distinct_in_order
 from statforge.operators.regression import bootstrap_forest_predictions, fit_polynomials, tree_predictions
@@ -176,7 +177,7 @@ def krk_polynomial_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT
 
 def knn_sweep(train: DataFrame, test: DataFrame) -> DataFrame:
     preds = knn_mean_by_value(train, test, "area", "true_value", "line_no", max(KNN_KS))
-    joined = test.select(F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
+    joined = join_per_key(test.select(F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
     return joined.groupBy("k").agg(metrics.rmse("true_value", "prediction").alias("rmse")).select(
         F.col("k").cast("int"), "rmse"
     )
@@ -189,7 +190,7 @@ def krk_knn_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 def tree_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
     preds = tree_predictions(train, test, "area", "true_value")
-    joined = test.select(F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
+    joined = join_per_key(test.select(F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
     return joined.agg(metrics.rmse("true_value", "prediction").alias("rmse"))
 
 
@@ -200,7 +201,7 @@ def krk_tree_regression(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 def forest_sweep(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     preds = bootstrap_forest_predictions(train, test, "area", "true_value", "line_no", FOREST_SIZES, seed)
-    joined = test.select(F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
+    joined = join_per_key(test.select(F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
     return joined.groupBy("n_trees").agg(metrics.rmse("true_value", "prediction").alias("rmse"))
 
 

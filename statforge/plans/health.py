@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statforge.operators.joins import join_per_key
 from statforge.operators.sampling import allocate_proportional, smallest_per_stratum
 from statforge.operators.upsert import latest_per_key, merge_latest, read_current
 from statforge.functions.keyed import keyed_uniform
@@ -69,7 +70,7 @@ def health_survey_state_stratified_sample(spark: SparkSession, data_dir: str, se
     work = cur.withColumn("_sf_u", keyed_uniform(seed, "state_sample", "respondent_id"))
     chosen = smallest_per_stratum(work, "state_code", alloc, "_sf_u", ["respondent_id"])
     probs = alloc.select("state_code", (F.col("allocation") / F.col("n_units")).alias("inclusion_prob"))
-    return chosen.select("respondent_id", "state_code").join(probs, "state_code").select(
+    return join_per_key(chosen.select("respondent_id", "state_code"), probs, ["state_code"]).select(
         "respondent_id", "state_code", "inclusion_prob"
     )
 
