@@ -34,13 +34,19 @@ SCHEMA_DDL = (
 )
 
 
-def current_records(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of every respondent, all columns unchanged."""
-    return latest_per_key(deliveries.select(*COLUMNS), KEY, ORDER).select(*COLUMNS)
+def current_records(deliveries: DataFrame, columns=None) -> DataFrame:
+    """The latest delivery of every respondent, all columns (or the ones named) unchanged.
 
+    Rows equal in (respondent_id, loaded_at) are copies, so carrying only the
+    needed columns through the reduction picks the same delivery and lets
+    the scan read only those columns.
+    """
+    cols = list(COLUMNS) if columns is None else [c for c in COLUMNS if c in set(columns) | {*KEY, ORDER}]
+    return latest_per_key(deliveries.select(*cols), KEY, ORDER).select(*cols)
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_records(read_table(spark, data_dir, "health_survey"))
+
+def current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    return current_records(read_table(spark, data_dir, "health_survey"), columns)
 
 
 def health_survey_latest_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -53,7 +59,7 @@ def health_survey_latest_upsert(spark: SparkSession, data_dir: str, table: str |
 
 def health_survey_state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents, arthritis rate, mean weight and exercise share per state."""
-    cur = current(spark, data_dir)
+    cur = current(spark, data_dir, ["state_code", "arthritis", "weight_kg", "exercise"])
     return cur.groupBy("state_code").agg(
         F.count(F.lit(1)).alias("n_respondents"),
         F.avg(F.col("arthritis").cast("double")).alias("arthritis_rate"),
@@ -64,7 +70,7 @@ def health_survey_state_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def health_survey_state_stratified_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """10,000 current respondents, allocated to states in proportion to size, without replacement."""
-    cur = current(spark, data_dir).select("respondent_id", "state_code")
+    cur = current(spark, data_dir, ["state_code"]).select("respondent_id", "state_code")
     counts = cur.groupBy("state_code").agg(F.count(F.lit(1)).alias("n_units"))
     alloc = allocate_proportional(counts, "state_code", "n_units", SAMPLE_SIZE).cache()
     work = cur.withColumn("_sf_u", keyed_uniform(seed, "state_sample", "respondent_id"))
@@ -77,7 +83,7 @@ def health_survey_state_stratified_sample(spark: SparkSession, data_dir: str, se
 
 def health_survey_approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate weight quartiles per state, rank error far below 1% of n."""
-    cur = current(spark, data_dir).where(F.col("weight_kg").isNotNull())
+    cur = current(spark, data_dir, ["state_code", "weight_kg"]).where(F.col("weight_kg").isNotNull())
     q = F.percentile_approx("weight_kg", [0.25, 0.5, 0.75], 10000)
     agg = cur.groupBy("state_code").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select(

@@ -158,3 +158,9 @@ def countries_by_income_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranked = row_index(work, ["_k1", "_k2", "_k3", "Country"], out="position")
     return ranked.select("position", "Country", "IncomeClass", "income_label", "Stunting")
+
+
+def malnutrition_income_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries per income group and their share: the sizes of the income strata."""
+    ca = read_table(spark, data_dir, "country_averages").withColumn("income_label", income_label())
+    return describe.frequency_table(ca, "income_label").select("income_label", "n", "share")

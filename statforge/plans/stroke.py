@@ -185,3 +185,27 @@ def ingest_patients_csv(spark: SparkSession, csv_path: str, out_path: str) -> Da
     """Read patients from CSV with a header ('N/A' and empty as null), store as a table."""
     df = read_csv_inferred(spark, csv_path, null_value="N/A", types=STROKE_TYPES)
     return write_table(df.select(*STROKE_TYPES), out_path)
+
+
+def sample_analysis_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Analysis rows of the seeded 1,000-patient clean sample."""
+    sample = clean_sample(read_table(spark, data_dir, "stroke_patients"), SAMPLE_SIZE, seed)
+    return with_numeric(sample).where(F.col("bmi_n").isNotNull() & F.col("glucose").isNotNull())
+
+
+def stroke_sample_inference_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The inference report of the same model fitted on the 1,000-patient sample only.
+
+    This is the study's original design: a small random sample, fitted and
+    judged in-sample.  Comparing it with the full-table report shows how far
+    a 1,000-row sample moves the estimates.
+    """
+    fit = inference.logistic_newton(sample_analysis_rows(spark, data_dir, seed), "stroke", model_features())
+    return inference.coefficient_table(spark, fit)
+
+
+def stroke_sample_roc_auc(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """In-sample AUC of the sample-fitted model, as the study reports it."""
+    rows = sample_analysis_rows(spark, data_dir, seed)
+    fit = inference.logistic_newton(rows, "stroke", model_features())
+    return metrics.roc_auc(rows.select("stroke", fit.probability().alias("probability")), "stroke", "probability")
