@@ -3,10 +3,11 @@
 Many operators attach per-group numbers (fences, allocations, likelihoods,
 per-value answers) to the rows of a large table.  When a key is hot (one
 state, one value or one year holding a third of the rows), a shuffle join
-sends all of its rows to one task.  :func:`join_per_key` counts the
-per-key side first and broadcasts it only when that count is within a
-stated bound, which fixes the broadcast size; above the bound it falls back
-to a shuffle join, where adaptive execution splits skewed partitions.
+sends all of its rows to one task.  :func:`join_per_key` broadcasts the
+per-key side when Catalyst's size estimate for it (an upper bound for the
+aggregated tables used here, computed without running a job) is within a
+stated byte bound.  Above the bound it is a shuffle join, which adaptive
+execution re-plans with measured sizes and whose skewed partitions it splits.
 """
 
 from __future__ import annotations
@@ -16,8 +17,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a per-key table that may be broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# Planned size of a per-key table that may be broadcast to every task.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def planned_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes, or None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def join_per_key(
@@ -25,9 +34,9 @@ def join_per_key(
     per_key: DataFrame,
     on: Sequence[str] | Column | list,
     how: str = "inner",
-    max_rows: int = BROADCAST_ROWS,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``big`` to ``per_key``, broadcasting ``per_key`` when it has at most ``max_rows`` rows."""
-    n = per_key.count()
-    side = F.broadcast(per_key) if n <= max_rows else per_key
+    """Join ``big`` to ``per_key``, broadcasting ``per_key`` when its planned size is within ``max_bytes``."""
+    size = planned_bytes(per_key)
+    side = F.broadcast(per_key) if size is not None and size <= max_bytes else per_key
     return big.join(side, on, how)

@@ -78,6 +78,66 @@ def asof_lookup(
     return res
 
 
+def neighbours(
+    keys: DataFrame,
+    right: DataFrame,
+    value: str,
+    payload: Sequence[str],
+    by: Sequence[str] = (),
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """For each (by, value) of ``keys``: the right row with the largest value at or
+    below it (``lo``) and the one with the smallest value strictly above it (``hi``).
+
+    One window scan gives both: the same (group, range) partitions and order
+    serve a frame looking back and a frame looking forward.  ``right`` has
+    one row per (by, value).
+    """
+    by = list(by)
+    fields = [value, *payload]
+    ptype = right.select(F.struct(*fields)).schema[0].dataType
+    left = keys.select(*by, F.col(value).cast("double").alias("_sf_v"), F.lit(1).alias("_sf_side"),
+                       F.lit(None).cast(ptype).alias("_sf_p"))
+    rt = right.select(*by, F.col(value).cast("double").alias("_sf_v"), F.lit(0).alias("_sf_side"),
+                      F.struct(*[F.col(c) for c in fields]).alias("_sf_p"))
+    both = left.unionByName(rt)
+    nb = n_buckets if n_buckets is not None else default_buckets(both)
+    if nb <= 1 or (n_buckets is None and small_input(both)):
+        both = both.withColumn("_sf_b", F.lit(0))
+    else:
+        bounds = range_boundaries(both, "_sf_v", nb)
+        both = both.withColumn("_sf_b", bucket_of(F.col("_sf_v"), bounds))
+    w = Window.partitionBy(*by, "_sf_b").orderBy(F.col("_sf_v").asc(), F.col("_sf_side").asc())
+    scanned = both.select(
+        *by, "_sf_b", "_sf_v", "_sf_side",
+        F.last("_sf_p", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sf_lo"),
+        F.first("_sf_p", ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_sf_hi"),
+    )
+    lefts = scanned.where(F.col("_sf_side") == 1)
+    edges = (
+        both.where(F.col("_sf_side") == 0)
+        .groupBy(*by, "_sf_b")
+        .agg(F.max_by("_sf_p", "_sf_v").alias("_sf_top"), F.min_by("_sf_p", "_sf_v").alias("_sf_bottom"))
+    )
+    # every (group, range) holding a left row takes the nearest right rows of the
+    # ranges before and after it, across empty ranges too
+    marks = lefts.select(*by, "_sf_b").distinct().unionByName(edges.select(*by, "_sf_b")).distinct()
+    marks = marks.join(edges, [*by, "_sf_b"], "left")
+    wb = Window.partitionBy(*by).orderBy("_sf_b")
+    carry = marks.select(
+        *by, "_sf_b",
+        F.last("_sf_top", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_sf_clo"),
+        F.first("_sf_bottom", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("_sf_chi"),
+    )
+    out = lefts.join(carry, [*by, "_sf_b"], "left")
+    return out.select(
+        *by,
+        F.col("_sf_v").alias(value),
+        F.coalesce("_sf_lo", "_sf_clo").alias("lo"),
+        F.coalesce("_sf_hi", "_sf_chi").alias("hi"),
+    )
+
+
 def nearest_join(
     left: DataFrame,
     right: DataFrame,
@@ -99,20 +159,17 @@ def nearest_join(
         F.min(right_key).alias("_sf_rk")
     )
     keys = left.where(F.col(left_value).isNotNull()).select(*by, F.col(left_value).cast("double").alias("_sf_rv")).distinct()
-    back = asof_lookup(keys, red, "_sf_rv", ["_sf_rk"], by, "backward", "_sf_lo")
-    fwd = asof_lookup(keys, red, "_sf_rv", ["_sf_rk"], by, "forward", "_sf_hi")
-    both = back.join(fwd, [*by, "_sf_rv"], "inner")
+    both = neighbours(keys, red, "_sf_rv", ["_sf_rk"], by)
     v = F.col("_sf_rv")
-    dlo = v - F.col("_sf_lo._sf_rv")
-    dhi = F.col("_sf_hi._sf_rv") - v
+    dlo = v - F.col("lo._sf_rv")
+    dhi = F.col("hi._sf_rv") - v
     if tie == "lower":
-        take_lo = F.col("_sf_hi").isNull() | (F.col("_sf_lo").isNotNull() & (dlo <= dhi))
+        take_lo = F.col("hi").isNull() | (F.col("lo").isNotNull() & (dlo <= dhi))
     else:
-        take_lo = F.col("_sf_hi").isNull() | (
-            F.col("_sf_lo").isNotNull()
-            & ((dlo < dhi) | ((dlo == dhi) & (F.col("_sf_lo._sf_rk") <= F.col("_sf_hi._sf_rk"))))
+        take_lo = F.col("hi").isNull() | (
+            F.col("lo").isNotNull() & ((dlo < dhi) | ((dlo == dhi) & (F.col("lo._sf_rk") <= F.col("hi._sf_rk"))))
         )
-    best = F.when(take_lo, F.col("_sf_lo")).otherwise(F.col("_sf_hi"))
+    best = F.when(take_lo, F.col("lo")).otherwise(F.col("hi"))
     answers = both.select(
         *by,
         F.col("_sf_rv").alias("_sf_lv"),

@@ -62,11 +62,10 @@ SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
 def small_input(df: DataFrame) -> bool:
     """True when Catalyst's size estimate of ``df`` is small (no job is run)."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(str(size)) < SMALL_INPUT_BYTES
-    except Exception:
-        return False
+    from statforge.operators.joins import planned_bytes
+
+    size = planned_bytes(df)
+    return size is not None and size < SMALL_INPUT_BYTES
 
 
 def sort_proxy(df: DataFrame, col: str) -> Column:
