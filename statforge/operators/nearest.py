@@ -208,7 +208,7 @@ def knn_mean_by_value(
         .drop("_sf_r")
     )
     below = row_index(trimmed.withColumn("_sf_nk", -F.col("_sf_k")), ["_sf_x", "_sf_nk"], out="_sf_pa").drop("_sf_nk")
-    indexed = row_index(below, ["_sf_x", "_sf_k"], out="_sf_pb").cache()
+    indexed = row_index(below, ["_sf_x", "_sf_k"], out="_sf_pb")
     cum = indexed.groupBy("_sf_x").agg(F.max("_sf_pb").alias("_sf_c"))
     qv = queries.select(F.col(value).cast("double").alias("_sf_x")).where(F.col("_sf_x").isNotNull()).distinct()
     found = asof_lookup(qv, cum, "_sf_x", ["_sf_c"], direction="backward", out="_sf_m")

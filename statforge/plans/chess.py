@@ -142,7 +142,8 @@ def krk_area_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Regression rows with ``split`` 'train' (floor(n / 2) rows) or 'test'."""
     rows = regression_rows(spark, data_dir).select("line_no", "area", "true_value")
-    rows = rows.checkpoint(eager=True) if checkpoint_dir(spark) else rows
+    checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
     n = rows.count()
     return exact_split(rows, ["line_no"], [("train", n // 2), ("test", n - n // 2)], seed, salt="krk_split")
 

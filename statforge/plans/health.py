@@ -72,7 +72,7 @@ def health_survey_state_stratified_sample(spark: SparkSession, data_dir: str, se
     """10,000 current respondents, allocated to states in proportion to size, without replacement."""
     cur = current(spark, data_dir, ["state_code"]).select("respondent_id", "state_code")
     counts = cur.groupBy("state_code").agg(F.count(F.lit(1)).alias("n_units"))
-    alloc = allocate_proportional(counts, "state_code", "n_units", SAMPLE_SIZE).cache()
+    alloc = allocate_proportional(counts, "state_code", "n_units", SAMPLE_SIZE)
     work = cur.withColumn("_sf_u", keyed_uniform(seed, "state_sample", "respondent_id"))
     chosen = smallest_per_stratum(work, "state_code", alloc, "_sf_u", ["respondent_id"])
     probs = alloc.select("state_code", (F.col("allocation") / F.col("n_units")).alias("inclusion_prob"))

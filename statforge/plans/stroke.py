@@ -168,7 +168,9 @@ def clean_sample(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED)
 
 def export_sample(df: DataFrame, out_path: str, n: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw the clean sample and write it as CSV with a header and id row names."""
-    sample = clean_sample(df, n, seed).cache()
+    # the sample is a pure function of the seed and the rows, so the rows
+    # returned are the rows written
+    sample = clean_sample(df, n, seed)
     write_csv(sample, out_path, header=True, row_names="id", single_file=True)
     return sample
 

@@ -32,7 +32,7 @@ def stunting_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stunting_sample_srswr(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """20 draws with replacement from the frame, as a multiplicity per drawn unit."""
-    frame = stunting_frame(spark, data_dir).cache()
+    frame = stunting_frame(spark, data_dir)
     n_units = frame.count()
     out = sampling.sample_with_replacement(frame, n_units, SAMPLE_SIZE, seed)
     return out.select("Idx", "Stunting", "multiplicity")
@@ -40,7 +40,7 @@ def stunting_sample_srswr(spark: SparkSession, data_dir: str, seed: int = DEFAUL
 
 def stunting_sample_systematic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every k-th unit in Idx order from a random start, k = ceil(N / 20)."""
-    frame = stunting_frame(spark, data_dir).cache()
+    frame = stunting_frame(spark, data_dir)
     n_units = frame.count()
     out = sampling.sample_systematic(frame, n_units, SAMPLE_SIZE, seed)
     return out.select("Idx", "position", "Stunting")
@@ -55,7 +55,7 @@ def population_inclusion_probabilities(spark: SparkSession, data_dir: str) -> Da
 
 def stunting_sample_pps_systematic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Systematic unequal-probability sample in Idx order from one random number."""
-    frame = stunting_frame(spark, data_dir).cache()
+    frame = stunting_frame(spark, data_dir)
     out = sampling.sample_pps_systematic(frame, "IncomeClass", SAMPLE_SIZE, ["Idx"], seed)
     return out.select("Idx", "Stunting", "inclusion_prob")
 
@@ -73,15 +73,15 @@ def income_proportional_allocation(spark: SparkSession, data_dir: str) -> DataFr
 
 def stunting_sample_stratified(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Stratified sample without replacement by income class, proportional sizes."""
-    frame = stunting_frame(spark, data_dir).cache()
-    alloc = income_allocation(frame).cache()
+    frame = stunting_frame(spark, data_dir)
+    alloc = income_allocation(frame)
     out = sampling.sample_stratified(frame, "IncomeClass", alloc, ["Idx"], seed)
     return out.select("Idx", "IncomeClass", "Stunting", "inclusion_prob")
 
 
 def sampling_designs_comparison(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Box statistics of stunting for the frame and four sample designs, side by side."""
-    frame = stunting_frame(spark, data_dir).cache()
+    frame = stunting_frame(spark, data_dir)
     sets = [
         frame.select(F.lit("population").alias("design"), "Stunting"),
         stunting_sample_srswr(spark, data_dir, seed).select(F.lit("simple_random").alias("design"), "Stunting"),
