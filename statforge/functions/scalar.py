@@ -104,3 +104,22 @@ def round_half_away(col, digits: int) -> Column:
     scale = F.lit(10.0**digits)
     x = _c(col)
     return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale
+
+
+def is_triangle(a, b, c) -> Column:
+    """Strict triangle inequality on three side lengths, all three of them."""
+    a, b, c = _c(a), _c(b), _c(c)
+    return (a + b > c) & (a + c > b) & (b + c > a)
+
+
+def triangle_area_sides(a, b, c) -> Column:
+    """Heron's formula on three side lengths; NULL when they form no triangle."""
+    a, b, c = _c(a).cast("double"), _c(b).cast("double"), _c(c).cast("double")
+    s = (a + b + c) / F.lit(2.0)
+    inner = s * (s - a) * (s - b) * (s - c)
+    return F.when(is_triangle(a, b, c) & (inner > 0), F.sqrt(inner))
+
+
+def format_label(template: str, *cols) -> Column:
+    """Text labels from a printf-style template, e.g. ('%s (n = %d)', name, n)."""
+    return F.format_string(template, *[_c(x) for x in cols])
