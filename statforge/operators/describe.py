@@ -48,7 +48,7 @@ def to_long(
     value: str = "value",
     drop_nulls: bool = False,
 ) -> DataFrame:
-    """One row per (ids, measure), the measure name in ``name`` (P9)."""
+    """One row per (ids, measure), the measure name in ``name``."""
     out = df.select(
         *ids, *[F.col(m).cast("double").alias(m) for m in measures]
     ).unpivot(list(ids), list(measures), name, value)
@@ -61,7 +61,7 @@ def to_long(
 
 
 def column_means(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count of non-null values and mean of each column, one row per column (A1)."""
+    """Count of non-null values and mean of each column, one row per column."""
     long = to_long(df, list(by), cols, drop_nulls=False)
     return long.groupBy(*by, "measure").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean")
@@ -71,7 +71,7 @@ def column_means(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
 def group_mean(
     df: DataFrame, by: Sequence[str], cols: Sequence[str], skip_nulls: bool = True
 ) -> DataFrame:
-    """Mean per group; with ``skip_nulls=False`` one missing value voids the group (A2)."""
+    """Mean per group; with ``skip_nulls=False`` one missing value voids the group."""
     long = to_long(df, list(by), cols)
     agg = long.groupBy(*by, "measure").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -87,7 +87,7 @@ def group_mean(
 
 
 def mean_sd(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """n, mean and sample standard deviation per column, skipping nulls (A6)."""
+    """n, mean and sample standard deviation per column, skipping nulls."""
     long = to_long(df, list(by), cols, drop_nulls=True)
     return long.groupBy(*by, "measure").agg(
         F.count("value").alias("n"),
@@ -97,7 +97,7 @@ def mean_sd(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataF
 
 
 def skew_direction(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Population skewness m3 / m2^1.5 and its sign per column (A14)."""
+    """Population skewness m3 / m2^1.5 and its sign per column."""
     long = to_long(df, list(by), cols, drop_nulls=True)
     agg = long.groupBy(*by, "measure").agg(
         F.count("value").alias("n"),
@@ -115,7 +115,7 @@ def skew_direction(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
 
 
 def pearson(x, y) -> Column:
-    """Sample Pearson correlation over rows where both are non-null (A11).
+    """Sample Pearson correlation over rows where both are non-null.
 
     NULL when fewer than two complete pairs or either variance is 0; clamped
     to [-1, 1] against rounding.
@@ -138,7 +138,7 @@ def complete_pairs(x, y) -> Column:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Every pair (a, b), a before b in ``cols``, with n and r, in one pass (A12)."""
+    """Every pair (a, b), a before b in ``cols``, with n and r, in one pass."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
     aggs = []
     for i, (a, b) in enumerate(pairs):
@@ -161,7 +161,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def frequency_table(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count and share of each non-null level (A3)."""
+    """Count and share of each non-null level."""
     counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -171,7 +171,7 @@ def frequency_table(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFram
 
 def scatter_grid(df: DataFrame, x: str, y: str, wx: float, wy: float,
                  names=("x_low", "y_low")) -> DataFrame:
-    """Counts per 2-D cell [low, low + width) of two measures (A13)."""
+    """Counts per 2-D cell [low, low + width) of two measures."""
     return (
         df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
         .groupBy(
@@ -227,7 +227,7 @@ def quantiles(
     names: Sequence[str] | None = None,
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Exact quantiles per group under one of three rules (D3).
+    """Exact quantiles per group under one of three rules.
 
     ``linear``: position 1 + (n - 1) p (Spark's ``percentile``).  ``hazen``:
     position n p + 0.5 clamped to [1, n].  ``hinges``: Tukey's hinges, the
@@ -271,7 +271,7 @@ def box_stats(
     method: str = "linear",
     coef: float = 1.5,
 ) -> DataFrame:
-    """Box-plot numbers per group: quartiles, whiskers and outlier count (A7).
+    """Box-plot numbers per group: quartiles, whiskers and outlier count.
 
     The low whisker is the smallest value at or above q1 - coef * IQR, the high
     whisker the largest at or below q3 + coef * IQR; values beyond them are
@@ -305,7 +305,7 @@ def box_outliers(
     coef: float = 1.5,
     stats: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows beyond their group's whiskers, with ``side`` 'low' or 'high' (A8)."""
+    """The rows beyond their group's whiskers, with ``side`` 'low' or 'high'."""
     st = stats if stats is not None else box_stats(df, value, by, method, coef)
     df, by, added = _grouped(df, by)
     if added:
@@ -332,7 +332,7 @@ def histogram_density(
     by: Sequence[str] = (),
     limits: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Density histogram with right-closed bins centred on multiples of ``width`` (A9).
+    """Density histogram with right-closed bins centred on multiples of ``width``.
 
     Nulls, and values outside ``limits`` when given, are dropped before the
     densities are computed, so densities times width sum to 1 per group.
@@ -358,7 +358,7 @@ def kernel_density(
     by: Sequence[str] = (),
     points: int = 512,
 ) -> DataFrame:
-    """Gaussian kernel density on an evenly spaced grid, rule-of-thumb bandwidth (A10).
+    """Gaussian kernel density on an evenly spaced grid, rule-of-thumb bandwidth.
 
     bw = 0.9 * min(sd, IQR / 1.34) * n^(-1/5), falling back to sd and then 1
     when the minimum is 0.  The grid spans the smallest to the largest value.

@@ -178,7 +178,7 @@ def chi2_upper_tail(x: float, df: int) -> float:
 
 
 def coefficient_table(spark: SparkSession, fit: LogisticFit, alpha: float = 0.05) -> DataFrame:
-    """Estimate, standard error, Wald z, two-sided p and odds ratios per term (I2, I5)."""
+    """Estimate, standard error, Wald z, two-sided p and odds ratios per term."""
     se = fit.std_errors()
     rows = []
     for name, b, s in zip(fit.terms, fit.coef, se):
@@ -198,7 +198,7 @@ def coefficient_table(spark: SparkSession, fit: LogisticFit, alpha: float = 0.05
 
 
 def covariance_long(spark: SparkSession, fit: LogisticFit) -> DataFrame:
-    """inverse(X'WX) as (row_term, col_term, covariance) rows (I3)."""
+    """inverse(X'WX) as (row_term, col_term, covariance) rows."""
     cov = fit.covariance()
     rows = [
         (a, b, float(cov[i, j])) for i, a in enumerate(fit.terms) for j, b in enumerate(fit.terms)
@@ -207,7 +207,7 @@ def covariance_long(spark: SparkSession, fit: LogisticFit) -> DataFrame:
 
 
 def wald_test(spark: SparkSession, fit: LogisticFit, terms: Sequence[str], alpha: float = 0.05) -> DataFrame:
-    """Joint Wald test that the listed coefficients are all zero (I4)."""
+    """Joint Wald test that the listed coefficients are all zero."""
     idx = [fit.terms.index(t) for t in terms]
     b = fit.coef[idx]
     v = fit.covariance()[np.ix_(idx, idx)]

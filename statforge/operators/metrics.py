@@ -9,7 +9,7 @@ from statforge.operators.ordering import running_total
 
 
 def confusion_counts(df: DataFrame, label: str, pred: str) -> DataFrame:
-    """TP, TN, FP, FN in one pass, class 1 positive (E1)."""
+    """TP, TN, FP, FN in one pass, class 1 positive."""
     y, p = F.col(label), F.col(pred)
     return df.agg(
         F.count_if((y == 1) & (p == 1)).alias("tp"),
@@ -24,7 +24,7 @@ def _ratio(a: Column, b: Column) -> Column:
 
 
 def with_prf1(counts: DataFrame) -> DataFrame:
-    """Add precision, recall and F1, each 0 when its denominator is 0 (E2)."""
+    """Add precision, recall and F1, each 0 when its denominator is 0."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     out = counts.withColumn("precision", _ratio(tp, tp + fp)).withColumn("recall", _ratio(tp, tp + fn))
     pr, rc = F.col("precision"), F.col("recall")
@@ -40,19 +40,19 @@ def classification_summary(df: DataFrame, label: str, pred: str) -> DataFrame:
 
 
 def accuracy(label: str, pred: str) -> Column:
-    """Share of rows whose prediction equals the label (E3)."""
+    """Share of rows whose prediction equals the label."""
     return F.avg(F.when(F.col(label) == F.col(pred), F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 def log_loss(label: str, prob: str, eps: float = 1e-7) -> Column:
-    """Mean binary cross-entropy with probabilities clipped to [eps, 1 - eps] (E4)."""
+    """Mean binary cross-entropy with probabilities clipped to [eps, 1 - eps]."""
     p = F.least(F.lit(1.0 - eps), F.greatest(F.lit(eps), F.col(prob)))
     y = F.col(label).cast("double")
     return F.avg(-(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p)))
 
 
 def rmse(label: str, pred: str) -> Column:
-    """Root mean squared error (E5)."""
+    """Root mean squared error."""
     e = F.col(label) - F.col(pred)
     return F.sqrt(F.avg(e * e))
 
@@ -65,7 +65,7 @@ def _score_table(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
-    """tpr and fpr at every distinct score, a higher score meaning positive (E6).
+    """tpr and fpr at every distinct score, a higher score meaning positive.
 
     Scores are reduced to one row each with positive and negative counts,
     then summed from the top in parallel ranges.  One extra row with a null
@@ -86,7 +86,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Area under the ROC curve, tied scores counting half (E7)."""
+    """Area under the ROC curve, tied scores counting half."""
     scored = df.where(F.col(score).isNotNull())
     tab = _score_table(scored, label, score)
     cum = running_total(tab, ["threshold"], ["_pos"], out=["_cp"], descending=True)

@@ -148,7 +148,7 @@ def nearest_join(
     tie: str = "key",
     prefix: str = "match_",
 ) -> DataFrame:
-    """Join each left row to the right row with the nearest value (J1).
+    """Join each left row to the right row with the nearest value.
 
     Ties in distance go to the smaller ``right_key`` (``tie='key'``) or to the
     lower value (``tie='lower'``).  Adds ``{prefix}{right_key}`` and
@@ -191,7 +191,7 @@ def knn_mean_by_value(
     key: str,
     max_k: int,
 ) -> DataFrame:
-    """Mean target of the k nearest training rows, for k = 1..max_k (M8).
+    """Mean target of the k nearest training rows, for k = 1..max_k.
 
     Neighbours are ranked by |query - training value|, ties by the smaller
     ``key``.  The answer depends only on the query value, so the distinct

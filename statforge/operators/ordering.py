@@ -163,14 +163,14 @@ def row_index(
     partition_by: Sequence[str] = (),
     n_buckets: int | None = None,
 ) -> DataFrame:
-    """Gap-free 1-based positions in ``order_by`` order (W1)."""
+    """Gap-free 1-based positions in ``order_by`` order."""
     return running_total(
         df, order_by, None, partition_by=partition_by, out=[out], n_buckets=n_buckets
     )
 
 
 def distinct_in_order(df: DataFrame, col: str, order_by: str) -> DataFrame:
-    """Distinct values of ``col`` in order of first appearance (A4)."""
+    """Distinct values of ``col`` in order of first appearance."""
     firsts = df.groupBy(col).agg(
         F.min(order_by).alias("first_" + order_by), F.count(F.lit(1)).alias("n")
     )
@@ -178,18 +178,18 @@ def distinct_in_order(df: DataFrame, col: str, order_by: str) -> DataFrame:
 
 
 def order_by_levels(df: DataFrame, col: str, levels: Sequence) -> Column:
-    """Sort key placing ``col`` in a caller-defined level order, others last (O2)."""
+    """Sort key placing ``col`` in a caller-defined level order, others last."""
     pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
     return F.when(pos > 0, pos).otherwise(F.lit(len(levels) + 1))
 
 
 def head(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows in a stated order (O3); a top-n report, not a cap."""
+    """The first ``n`` rows in a stated order; a top-n report, not a cap."""
     return df.orderBy(*order_by).limit(n)
 
 
 def previous_level(levels: DataFrame, col: str, order_col: str) -> DataFrame:
-    """Each distinct level with its predecessor in ``order_col`` order (W2)."""
+    """Each distinct level with its predecessor in ``order_col`` order."""
     ranked = row_index(levels, [order_col], out="_rank")
     prev = ranked.select(
         (F.col("_rank") + 1).alias("_rank"), F.col(col).alias("previous_" + col)

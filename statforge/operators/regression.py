@@ -55,7 +55,7 @@ class PolynomialFits:
 
 
 def fit_polynomials(train: DataFrame, x: str, y: str, degrees: Sequence[int]) -> PolynomialFits:
-    """Fit every degree with one pass over the training rows (M7)."""
+    """Fit every degree with one pass over the training rows."""
     top = max(degrees)
     bounds = train.agg(
         F.min(x).alias("lo"), F.max(x).alias("hi"), F.count_distinct(x).alias("nd"), F.count(F.lit(1)).alias("n")
@@ -80,7 +80,7 @@ def fit_polynomials(train: DataFrame, x: str, y: str, degrees: Sequence[int]) ->
 
 
 def tree_predictions(train: DataFrame, queries: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """Fully grown one-feature regression tree: (by, x, prediction) per distinct query value (M9)."""
+    """Fully grown one-feature regression tree: (by, x, prediction) per distinct query value."""
     by = list(by)
     leaves = train.groupBy(*by, F.col(x).cast("double").alias("_sf_leaf")).agg(F.avg(y).alias("_sf_mean"))
     qv = queries.select(*by, F.col(x).cast("double").alias(x)).where(F.col(x).isNotNull()).distinct()
@@ -94,7 +94,7 @@ def tree_predictions(train: DataFrame, queries: DataFrame, x: str, y: str, by: S
 def bootstrap_forest_predictions(
     train: DataFrame, queries: DataFrame, x: str, y: str, key: str, n_trees: int, seed: int, salt: str = "forest"
 ) -> DataFrame:
-    """Predictions of forests of 1..n_trees bootstrapped trees: (x, n_trees, prediction) (M10).
+    """Predictions of forests of 1..n_trees bootstrapped trees: (x, n_trees, prediction).
 
     Tree t draws n training rows with replacement, n being the training size;
     its leaves are the resample's means per value.  The forest of the first t

@@ -35,7 +35,7 @@ def index_copies(df: DataFrame, out: str = "copy") -> DataFrame:
 
 
 def sample_exact(df: DataFrame, n: int, key: Sequence[str], seed: int, salt: str = "sample") -> DataFrame:
-    """Exactly min(n, rows) rows without replacement, all subsets equally likely (R1).
+    """Exactly min(n, rows) rows without replacement, all subsets equally likely.
 
     ``key`` must identify rows; use :func:`index_copies` first for repeats.
     Spark runs ``orderBy().limit()`` as a per-partition top-n and a merge.
@@ -47,7 +47,7 @@ def sample_exact(df: DataFrame, n: int, key: Sequence[str], seed: int, salt: str
 def sample_with_replacement(
     indexed: DataFrame, n_units: int, n: int, seed: int, position: str = "position", salt: str = "srswr"
 ) -> DataFrame:
-    """n independent uniform draws of units numbered 1..N, as a multiplicity per unit (R2)."""
+    """n independent uniform draws of units numbered 1..N, as a multiplicity per unit."""
     spark = indexed.sparkSession
     draws = spark.range(1, n + 1).select(
         (F.floor(keyed_uniform(seed, salt, F.col("id")) * F.lit(n_units)) + 1).cast("long").alias(position)
@@ -67,7 +67,7 @@ def sample_systematic(
     indexed: DataFrame, n_units: int, n: int, seed: int, position: str = "position", salt: str = "systematic",
     start: int | None = None,
 ) -> DataFrame:
-    """Every k-th unit from a random start in 1..k, positions past N left out (R3).
+    """Every k-th unit from a random start in 1..k, positions past N left out.
 
     ``start`` fixes the start instead of drawing it from the seed.
     """
@@ -81,7 +81,7 @@ def sample_systematic(
 
 
 def capping_threshold(sizes: DataFrame, size: str, n: int) -> dict:
-    """Iterative capping of size-proportional probabilities at 1 (R4).
+    """Iterative capping of size-proportional probabilities at 1.
 
     Works on the table of distinct sizes with their counts.  Returns the
     number of capped units' smallest size ``t`` (units with size >= t have
@@ -112,7 +112,7 @@ def capping_threshold(sizes: DataFrame, size: str, n: int) -> dict:
 
 
 def inclusion_probabilities(df: DataFrame, size: str, n: int, out: str = "inclusion_prob") -> DataFrame:
-    """Probabilities n * a / sum(a), capped at 1 with the excess shared out again (R4)."""
+    """Probabilities n * a / sum(a), capped at 1 with the excess shared out again."""
     p = capping_threshold(df, size, n)
     a = F.col(size).cast("long")
     closed = F.lit(False) if p["t"] is None else a >= F.lit(p["t"])
@@ -124,7 +124,7 @@ def sample_pps_systematic(
     df: DataFrame, size: str, n: int, order_by: Sequence[str], seed: int, salt: str = "pps_systematic",
     out: str = "inclusion_prob", u: float | None = None,
 ) -> DataFrame:
-    """Systematic sampling with unequal probabilities (R5).
+    """Systematic sampling with unequal probabilities.
 
     Unit i is chosen when floor(c_i - u) > floor(c_(i-1) - u), c being the
     running sum of the capped probabilities in ``order_by`` order and u one
@@ -161,7 +161,7 @@ def sample_pps_systematic(
 
 
 def allocate_proportional(strata_counts: DataFrame, strata: str, count: str, n: int) -> DataFrame:
-    """floor(n * N_h / N) per stratum, the rest to the largest remainders (R6).
+    """floor(n * N_h / N) per stratum, the rest to the largest remainders.
 
     Remainders are compared as exact integers (n * N_h mod N); ties go to the
     lower stratum.  ``strata_counts`` has one row per stratum.
@@ -222,7 +222,7 @@ def sample_stratified(
     df: DataFrame, strata: str, allocation: DataFrame, key: Sequence[str], seed: int, salt: str = "stratified",
     out: str = "inclusion_prob",
 ) -> DataFrame:
-    """Exact per-stratum simple random samples without replacement (R7).
+    """Exact per-stratum simple random samples without replacement.
 
     ``allocation`` holds (strata, n_units, allocation); each sampled row gets
     ``inclusion_prob = allocation / n_units``.
@@ -237,7 +237,7 @@ def bootstrap_means(
     values: DataFrame, value: str, key: Sequence[str], sizes: Sequence[int], replicates: int, seed: int,
     salt: str = "bootstrap",
 ) -> DataFrame:
-    """Means of resamples drawn with replacement from a column's values (R8).
+    """Means of resamples drawn with replacement from a column's values.
 
     The values are numbered 1..m by ``key``; a draw table with one row per
     (size, replicate, draw) picks positions by keyed uniforms and is joined
@@ -262,7 +262,7 @@ def bootstrap_means(
 
 
 def sampling_distribution(means: DataFrame) -> DataFrame:
-    """Count, mean and sample SD of replicate means per sample size (R9)."""
+    """Count, mean and sample SD of replicate means per sample size."""
     return means.groupBy("sample_size").agg(
         F.count(F.lit(1)).alias("replicates"),
         F.avg("mean").alias("mean_of_means"),
@@ -274,7 +274,7 @@ def exact_split(
     df: DataFrame, key: Sequence[str], sizes: Sequence[tuple[str, int]], seed: int, salt: str = "split",
     out: str = "split",
 ) -> DataFrame:
-    """Assign rows to named parts of exact sizes, uniformly at random (R11, R12).
+    """Assign rows to named parts of exact sizes, uniformly at random.
 
     Rows are ranked by their keyed uniform number; the first ``sizes[0][1]``
     ranks take the first name, and so on.  ``key`` must identify rows.

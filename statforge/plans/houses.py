@@ -29,7 +29,7 @@ SVC_C = 1.0
 
 
 def minmax_scale(df: DataFrame, cols, fit_on: DataFrame | None = None) -> DataFrame:
-    """Scale each column to [0, 1] by its min and max over ``fit_on`` (M2).
+    """Scale each column to [0, 1] by its min and max over ``fit_on``.
 
     A constant column becomes 0; NULL stays NULL.  Only the 2 x columns
     extremes travel to the driver.

@@ -1,4 +1,4 @@
-"""CSV data sets in and out, and tables written as parquet (S1, S2, S4, P1)."""
+"""CSV data sets in and out, and tables written as parquet."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def read_csv_inferred(
     null_value: str | None = None,
     types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a CSV data set with a header, inferring types (S1).
+    """Read a CSV data set with a header, inferring types.
 
     Empty unquoted fields are NULL; ``null_value`` (such as 'N/A') is read as
     NULL too, before inference.  ``types`` optionally casts inferred columns
@@ -35,7 +35,7 @@ def read_csv_inferred(
 
 
 def read_csv_named(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a headerless CSV data set with caller-named, caller-typed columns (S2)."""
+    """Read a headerless CSV data set with caller-named, caller-typed columns."""
     return (
         spark.read.schema(schema)
         .option("header", False)
@@ -46,7 +46,7 @@ def read_csv_named(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace every column name by position (P1)."""
+    """Replace every column name by position."""
     if len(names) != len(df.columns):
         raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
     return df.toDF(*names)
@@ -59,7 +59,7 @@ def write_csv(
     row_names: str | None = None,
     single_file: bool = False,
 ) -> None:
-    """Write a CSV data set; ``row_names`` adds a leading unnamed column from that column (S4).
+    """Write a CSV data set; ``row_names`` adds a leading unnamed column from that column.
 
     ``single_file`` writes one part file and is meant for bounded outputs
     such as a fixed-size sample.

@@ -1,4 +1,4 @@
-"""Raw delimited text lines to typed rows, with a reason for every rejected line (S3, P7).
+"""Raw delimited text lines to typed rows, with a reason for every rejected line.
 
 A line is checked against one anchored regular expression built from the
 field kinds (one regex match per line, JIT-friendly), and only then split
