@@ -174,6 +174,16 @@ def test_naive_bayes_matches_pandas(spark):
         assert got[row.k] == pytest.approx(want, rel=1e-9)
 
 
+def test_naive_bayes_class_without_values(spark):
+    # class 1 never has a value of c in training: its factor is 1 / V
+    train = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, None, 1), (4, None, 1)], "k long, c string, y int")
+    test = spark.createDataFrame([(9, "a", 0)], "k long, c string, y int")
+    got = bayes.fit_score(train, test, "k", "y", ["c"], []).first()["p_arthritis"]
+    l0 = math.log(0.5) + math.log((1 + 1) / (2 + 2))
+    l1 = math.log(0.5) + math.log((0 + 1) / (0 + 2))
+    assert got == pytest.approx(1 / (1 + math.exp(l0 - l1)))
+
+
 # ------------------------------------------------------------------ chess
 
 
