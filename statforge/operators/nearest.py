@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from statforge.operators.joins import join_per_key
 from statforge.operators.ordering import bucket_of, default_buckets, range_boundaries, row_index, small_input
+from statforge.session import checkpoint_dir
 
 
 def asof_lookup(
@@ -208,7 +209,9 @@ def knn_mean_by_value(
         .drop("_sf_r")
     )
     below = row_index(trimmed.withColumn("_sf_nk", -F.col("_sf_k")), ["_sf_x", "_sf_nk"], out="_sf_pa").drop("_sf_nk")
-    indexed = row_index(below, ["_sf_x", "_sf_k"], out="_sf_pb")
+    # the numbered rows feed three branches; a reliable checkpoint computes them once
+    checkpoint_dir(train.sparkSession)
+    indexed = row_index(below, ["_sf_x", "_sf_k"], out="_sf_pb").checkpoint(eager=True)
     cum = indexed.groupBy("_sf_x").agg(F.max("_sf_pb").alias("_sf_c"))
     qv = queries.select(F.col(value).cast("double").alias("_sf_x")).where(F.col("_sf_x").isNotNull()).distinct()
     found = asof_lookup(qv, cum, "_sf_x", ["_sf_c"], direction="backward", out="_sf_m")
