@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from statforge.functions.keyed import keyed_uniform
 from statforge.operators.nearest import nearest_join
 from statforge.operators.ordering import row_index
+from statforge.session import checkpoint_dir
 
 
 def _cheb(z: Column, m: int) -> Column:
@@ -82,7 +83,9 @@ def fit_polynomials(train: DataFrame, x: str, y: str, degrees: Sequence[int]) ->
 def tree_predictions(train: DataFrame, queries: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Fully grown one-feature regression tree: (by, x, prediction) per distinct query value."""
     by = list(by)
-    leaves = train.groupBy(*by, F.col(x).cast("double").alias("_sf_leaf")).agg(F.avg(y).alias("_sf_mean"))
+    # leaves feed the nearest-leaf search and the lookup of its mean; a reliable checkpoint computes them once
+    checkpoint_dir(train.sparkSession)
+    leaves = train.groupBy(*by, F.col(x).cast("double").alias("_sf_leaf")).agg(F.avg(y).alias("_sf_mean")).checkpoint(eager=True)
     qv = queries.select(*by, F.col(x).cast("double").alias(x)).where(F.col(x).isNotNull()).distinct()
     matched = nearest_join(qv, leaves, x, "_sf_leaf", "_sf_leaf", by=by, tie="lower", prefix="_sf_m")
     out = matched.join(
