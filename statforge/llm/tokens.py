@@ -5,7 +5,7 @@ A first pass over the texts gathers the distinct words, and each is encoded once
 The ids then come back to the places of the words.  Most places hold one of a few
 frequent words; their part of the table has a fixed length and goes to every task.
 The other words travel: each text sends its own once, they meet the table, and
-their ids return to the text.
+their ids return to the text, which meanwhile is a row of word numbers.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from hashlib import blake2b
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statforge.llm.tables import saved
+from statforge.llm.tables import stored
 from statforge.session import read_table
 
 # Words of the table that go to every task: the most frequent ones.
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 300_000
+# Texts that a task handles at once.
+ROWS = 256
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -76,11 +79,11 @@ def word_table(docs: DataFrame, text: str, model: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, found = splitter(special), Counter()
         for batch in batches:
-            for t in batch.column(0).to_pylist():
-                found.update(words(t))
-            if len(found) > 300_000:
-                yield told(found)
-                found = Counter()
+            for t in batch.column(0):
+                found.update(words(t.as_py()))
+                if len(found) > 400_000:
+                    yield told(found)
+                    found = Counter()
         yield told(found)
 
     def told(found: Counter) -> pa.RecordBatch:
@@ -93,7 +96,7 @@ def word_table(docs: DataFrame, text: str, model: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["word", "n", "ids"])
 
     counts = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return saved(counts.mapInArrow(encode, "word string, n bigint, ids binary"))
+    return stored(counts.mapInArrow(encode, "word string, n bigint, ids binary"))
 
 
 def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -107,45 +110,51 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", f
     table = word_table(docs, text, model)
     special = [t.content for t in _loaded(model).get_added_tokens_decoder().values()]
     top = table.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "ids").toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist())))
+    ranks = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(top.column(0).to_pylist())})
+    ranked_ids = docs.sparkSession.sparkContext.broadcast(top.column(1).to_pylist())
 
-    def named(t: str) -> bytes:
-        return blake2b(t.encode(), digest_size=16).digest()
+    def named(t: str) -> int:
+        return int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "little", signed=True)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The less frequent words of each text, once each, in order of appearance."""
-        words, known = splitter(special), frequent.value
+        words, known = splitter(special), ranks.value
         for batch in batches:
-            of, place, word = [], [], []
-            for t in batch.column(0).to_pylist():
-                new = [w for w in dict.fromkeys(words(t)) if w not in known]
-                of += [named(t)] * len(new)
-                place += range(len(new))
-                word += new
-            yield pa.RecordBatch.from_arrays([pa.array(of, pa.binary()), pa.array(place, pa.int32()), pa.array(word, pa.string())], ["of", "place", "word"])
-
-    def packed(texts: pa.Array) -> pa.Array:
-        press = zstandard.ZstdCompressor(level=3)
-        rows = [{"of": named(t), "text": press.compress(t.encode())} for t in (t or "" for t in texts.to_pylist())]
-        return pa.array(rows, pa.struct([("of", pa.binary()), ("text", pa.binary())]))
-
-    def joined(texts: pa.Array, rest: pa.Array) -> pa.Array:
-        words, known, unpack = splitter(special), frequent.value, zstandard.ZstdDecompressor()
+            for start in range(0, batch.num_rows, ROWS):
+                of, place, word = [], [], []
+                for t in batch.column(0).slice(start, ROWS).to_pylist():
+                    new = [w for w in dict.fromkeys(words(t)) if w not in known]
+                    of += [named(t)] * len(new)
+                    place += range(len(new))
+                    word += new
+                yield pa.RecordBatch.from_arrays([pa.array(of, pa.int64()), pa.array(place, pa.int32()), pa.array(word, pa.string())], ["of", "place", "word"])
+
+    def numbered(texts: pa.Array) -> pa.Array:
+        """Each text as the ranks of its words; its own less frequent ones count down from -1 in order of appearance."""
+        words, known, press = splitter(special), ranks.value, zstandard.ZstdCompressor(level=3)
         out = []
-        for t, ids in zip(texts.to_pylist(), rest.to_pylist()):
-            row = words(unpack.decompress(t).decode())
-            if ids:
-                own = dict(zip((w for w in dict.fromkeys(row) if w not in known), ids))
-                out.append(b"".join([known[w] if w in known else own[w] for w in row]))
-            else:
-                out.append(b"".join(map(known.__getitem__, row)))
+        for t in texts:
+            t = t.as_py() or ""
+            row = words(t)
+            own = {w: -1 - i for i, w in enumerate(w for w in dict.fromkeys(row) if w not in known)}
+            numbers = np.array([known[w] if w in known else own[w] for w in row], "<i4")
+            # Equal bytes of all numbers stand together, which packs them best.
+            out.append({"of": named(t), "numbers": press.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())})
+        return pa.array(out, pa.struct([("of", pa.int64()), ("numbers", pa.binary())]))
+
+    def joined(packed: pa.Array, rest: pa.Array) -> pa.Array:
+        known, unpack, out = ranked_ids.value, zstandard.ZstdDecompressor(), []
+        for numbers, own in zip(packed, rest):
+            row = np.frombuffer(unpack.decompress(numbers.as_py()), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel().tolist()
+            own = own.as_py()
+            out.append(b"".join([known[i] if i >= 0 else own[-1 - i] for i in row]))
         return pa.array(out, pa.binary())
 
-    sent = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(others, "of binary, place int, word string")
+    sent = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(others, "of bigint, place int, word string")
     back = sent.join(table.select("word", "ids"), "word").groupBy("of").agg(F.collect_set(F.struct("place", "ids")).alias("ids"))
     back = back.select(F.col("of").alias("__of"), F.transform(F.array_sort("ids"), lambda x: x["ids"]).alias("__rest"))
-    rows = docs.withColumn("__packed", F.arrow_udf(packed, "of binary, text binary")(F.col(text))).drop(*{text, into})
-    ids = F.arrow_udf(joined, "binary")(F.col("__packed.text"), F.col("__rest"))
+    rows = docs.withColumn("__packed", F.arrow_udf(numbered, "of bigint, numbers binary")(F.col(text))).drop(*{text, into})
+    ids = F.arrow_udf(joined, "binary")(F.col("__packed.numbers"), F.col("__rest"))
     return rows.join(back, F.col("__packed.of") == F.col("__of"), "left").withColumn(into, ids).drop("__packed", "__of", "__rest")
 
 
@@ -159,7 +168,7 @@ def decode(rows: DataFrame, model: str, ids: str = "ids", into: str = "text") ->
 
     def texts(column: pa.Array) -> pa.Array:
         piece = table.value.__getitem__
-        return pa.array([None if b is None else b"".join(map(piece, memoryview(b).cast("I"))).decode("utf-8", "replace") for b in column.to_pylist()], pa.string())
+        return pa.array([None if b is None else b"".join(map(piece, memoryview(b).cast("I"))).decode("utf-8", "replace") for b in (x.as_py() for x in column)], pa.string())
 
     return rows.withColumn(into, F.arrow_udf(texts, "string")(F.col(ids)))
 
