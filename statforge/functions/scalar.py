@@ -20,9 +20,14 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def trimmed(text) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(_c(text), F.lit(" \t\n\r\f\v"))
+
+
 def is_finite_decimal(text) -> Column:
     """True when trimmed text is a finite decimal number."""
-    t = F.trim(_c(text))
+    t = trimmed(text)
     v = t.try_cast("double")
     return (
         t.rlike(DECIMAL_PATTERN)
@@ -34,13 +39,13 @@ def is_finite_decimal(text) -> Column:
 
 def is_whole_number(text) -> Column:
     """True when trimmed text is a whole number that fits in an INT."""
-    t = F.trim(_c(text))
+    t = trimmed(text)
     return t.rlike(WHOLE_PATTERN) & t.try_cast("int").isNotNull()
 
 
 def to_numeric(text) -> Column:
     """Trimmed text as DOUBLE; NULL when it is not a finite decimal number."""
-    t = F.trim(_c(text))
+    t = trimmed(text)
     return F.when(is_finite_decimal(t), t.try_cast("double"))
 
 

@@ -88,7 +88,9 @@ def logistic_newton(
         y = a["_y"]
         p = 1.0 / (1.0 + np.exp(-(x @ st["beta"])))
         w = p * (1.0 - p)
-        return {"h": (x * w[:, None]).T @ x, "g": x.T @ (y - p), "n": np.array(len(y)), "s": np.array(y.sum())}
+        margin = np.where(y > 0.5, 1.0, -1.0) * (x @ st["beta"])
+        loss = np.logaddexp(0.0, -margin).sum()
+        return {"h": (x * w[:, None]).T @ x, "g": x.T @ (y - p), "n": np.array(len(y)), "s": np.array(y.sum()), "loss": np.array(loss)}
 
     def step(st, sums):
         st = dict(st)
@@ -99,6 +101,10 @@ def logistic_newton(
         if n == 0 or pos == 0.0 or pos == n:
             st["error"] = "logistic fit needs both classes among the rows"
             return st, True
+        loss = float(sums["loss"]) / n + float(lam @ st["beta"] ** 2)
+        if st.get("near") and loss >= st["loss"]:
+            return st, True  # rounding keeps the estimate from getting any better
+        st["loss"] = loss
         grad = sums["g"] / n - 2.0 * lam * st["beta"]
         hess = sums["h"] / n + 2.0 * np.diag(lam)
         try:
@@ -114,6 +120,7 @@ def logistic_newton(
         if np.max(np.abs(st["beta"])) > 1e6:
             st["error"] = "logistic fit diverged: the classes are separated"
             return st, True
+        st["near"] = bool(np.max(np.abs(delta)) <= 1e-7 * (1.0 + np.max(np.abs(st["beta"]))))
         if np.max(np.abs(delta)) <= tol * (1.0 + np.max(np.abs(st["beta"]))):
             st["final"] = True  # one more pass gives X'WX at the estimate
         elif st["it"] >= max_iter:

@@ -1,17 +1,13 @@
-"""Run an iterative fit over a DataFrame, one pass per step or one task in all.
+"""Run an iterative fit over a DataFrame, one Spark job per step.
 
 A fit is two pure functions: ``partial(arrays, state)`` returns model-sized
 sums (a dict of NumPy arrays) over some rows, and ``step(state, sums)``
 returns the next state and whether the fit is done.  Sums over all rows are
-the sums of the partial sums, so a step can be computed across partitions.
-
-* When the input has several partitions, every step is one Spark job: each
-  task computes its partial sums with NumPy over Arrow batches, and the
-  driver adds them and takes the step.
-* When the input fits one partition (see
-  :func:`statforge.session.cached_for_iterations`), the whole loop runs
-  inside that one task, which saves a job per step; the input is bounded by
-  the partition size, so no large input is ever held by a single task.
+the sums of the partial sums, so rows can be dealt to tasks in any way.
+
+Each task adds up its partial sums Arrow batch by Arrow batch, so it never
+holds more than one batch of rows.  The sums of many tasks are added on the
+executors, ``FAN_IN`` at a time, before the last few reach the driver.
 """
 
 from __future__ import annotations
@@ -26,22 +22,55 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Partial sums that one task, or the driver, adds up.
+FAN_IN = 32
+
 # Task code here is shipped by value, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _arrays(frames: list[pd.DataFrame], names: Sequence[str]) -> dict:
-    if frames:
-        pdf = pd.concat(frames, ignore_index=True)
-    else:
-        pdf = pd.DataFrame({n: pd.Series(dtype=float) for n in names})
+def _arrays(pdf: pd.DataFrame, names: Sequence[str]) -> dict:
     return {n: pdf[n].to_numpy(dtype=float) for n in names}
 
 
 def add_sums(a: dict | None, b: dict) -> dict:
+    """The sums of two sets of rows, from the sums of each."""
     if a is None:
         return {k: np.array(v, dtype=float) for k, v in b.items()}
-    return {k: a[k] + np.asarray(v, dtype=float) for k, v in a.items()}
+    return {k: a[k] + np.asarray(v, dtype=float) for k, v in b.items()}
+
+
+def _added(frames) -> pd.DataFrame:
+    total = None
+    for pdf in frames:
+        for blob in pdf["blob"]:
+            total = add_sums(total, pickle.loads(blob))
+    return pd.DataFrame({"blob": [] if total is None else [pickle.dumps(total)]})
+
+
+def sums_over(source: DataFrame, columns: Sequence[str], partial: Callable[[dict, dict], dict], state: dict) -> dict:
+    """``partial`` summed over all rows of ``source``."""
+    cols = list(columns)
+
+    def part(it):
+        total = None
+        for pdf in it:
+            if len(pdf):
+                total = add_sums(total, partial(_arrays(pdf, cols), state))
+        if total is not None:
+            yield pd.DataFrame({"blob": [pickle.dumps(total)]})
+
+    sums = source.mapInPandas(part, "blob binary")
+    parts = source.rdd.getNumPartitions()
+    while parts > FAN_IN:
+        parts = -(-parts // FAN_IN)
+        sums = sums.repartition(parts).mapInPandas(lambda it: iter([_added(it)]), "blob binary")
+    total = None
+    for r in sums.collect():
+        total = add_sums(total, pickle.loads(r["blob"]))
+    if total is None:
+        total = add_sums(None, partial({n: np.zeros(0) for n in cols}, state))
+    return total
 
 
 def iterate(
@@ -53,34 +82,9 @@ def iterate(
     max_steps: int = 10_000,
 ) -> dict:
     """Run ``step`` until it reports done; returns the final state."""
-    cols = list(columns)
-    source = data.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    if source.rdd.getNumPartitions() == 1:
-
-        def whole(it):
-            arrays = _arrays([pdf for pdf in it], cols)
-            st = state
-            for _ in range(max_steps):
-                st, done = step(st, partial(arrays, st))
-                if done:
-                    break
-            yield pd.DataFrame({"blob": [pickle.dumps(st)]})
-
-        rows = source.mapInPandas(whole, "blob binary").collect()
-        return pickle.loads(rows[0]["blob"])
-
-    st = state
+    source = data.select(*[F.col(c).cast("double").alias(c) for c in columns])
     for _ in range(max_steps):
-        frozen = st
-
-        def part(it):
-            arrays = _arrays([pdf for pdf in it], cols)
-            yield pd.DataFrame({"blob": [pickle.dumps(partial(arrays, frozen))]})
-
-        total = None
-        for r in source.mapInPandas(part, "blob binary").collect():
-            total = add_sums(total, pickle.loads(r["blob"]))
-        st, done = step(st, total)
+        state, done = step(state, sums_over(source, columns, partial, state))
         if done:
             break
-    return st
+    return state

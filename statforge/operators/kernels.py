@@ -18,6 +18,7 @@ adds these model-sized partial sums and keeps the best point.
 
 from __future__ import annotations
 
+import warnings
 import itertools
 import math
 import sys
@@ -149,7 +150,7 @@ def fit_primal(
     eps: float = 0.1,
     weight: str | None = None,
     deltas: Sequence[float] = (1.0, 0.3, 0.1, 0.03, 0.01),
-    max_iter: int = 25,
+    max_iter: int = 200,
     tol: float = 1e-9,
 ) -> PrimalModel:
     """Minimise 0.5 |w|^2 + C * sum(weight * loss) by staged smoothed Newton steps.
@@ -174,15 +175,12 @@ def fit_primal(
         mode, delta = st["mode"], st["delta"]
         obj = np.zeros(m)
         grad = np.zeros((m, k))
-        hess = np.zeros((m, k, k))
+        second = st["phase"] != "line"  # trial points need their objective only
+        hess = np.zeros((m, k, k) if second else 0)
         if len(a["_sf_y"]):
             y, wt = a["_sf_y"], a["_sf_w"]
-            z = a.get("_sf_z")
-            if z is None:
-                # mapped once per task: the rows stay the same across steps
-                x = np.stack([a[f"_sf_x{i}"] for i in range(n_in)], axis=1)
-                z = np.concatenate([fmap(x), np.ones((len(y), 1))], axis=1)
-                a["_sf_z"] = z
+            x = np.stack([a[f"_sf_x{i}"] for i in range(n_in)], axis=1)
+            z = np.concatenate([fmap(x), np.ones((len(y), 1))], axis=1)
             f = z @ points.T
             for j in range(m):
                 if mode == "sq":
@@ -193,6 +191,8 @@ def fit_primal(
                 else:
                     lv, d1, d2 = _hinge_loss(y, f[:, j], delta)
                 obj[j] = np.dot(wt, lv)
+                if not second:
+                    continue
                 grad[j] = z.T @ (wt * d1)
                 band = d2 > 0
                 if band.any():
@@ -221,6 +221,7 @@ def fit_primal(
             st["point"] = -np.linalg.solve(h0 + ridge, C * sums["grad"][0])
             return start_stage(st, 0), False
         if st["phase"] == "stage":
+            # objective, gradient and Hessian at the point reached so far
             p = st["point"]
             st["obj"] = 0.5 * np.dot(p[:-1], p[:-1]) + C * sums["obj"][0]
             st["g"] = reg * p + C * sums["grad"][0]
@@ -236,19 +237,22 @@ def fit_primal(
         if STEPS[best] == 0.0:
             st["mu"] *= 100.0
             finished = st["mu"] > 1e6
+            moved = False
         else:
             improved = st["obj"] - totals[best]
             st["mu"] = max(1e-9, st["mu"] / 10.0)
             st["point"] = cands[best]
-            st["obj"] = totals[best]
-            st["g"] = reg * st["point"] + C * sums["grad"][best]
-            st["h"] = np.diag(reg) + C * sums["hess"][best]
+            moved = True
             finished = improved <= tol * max(1.0, abs(st["obj"]))
         if finished or st["it"] >= max_iter:
+            st["unfinished"] = st.get("unfinished", 0) + (not finished)
             if st["stage"] + 1 >= len(deltas):
                 return st, True
             return start_stage(st, st["stage"] + 1), False
-        st["points"] = direction(st)
+        if moved:
+            st.update(phase="stage", points=st["point"][None, :])
+        else:
+            st["points"] = direction(st)
         return st, False
 
     init = {"phase": "init", "mode": "sq", "delta": 1.0, "points": np.zeros((1, k))}
@@ -256,6 +260,8 @@ def fit_primal(
         st = iterate(data, names, init, partial, step)
     finally:
         data.unpersist()
+    if st.get("unfinished"):
+        warnings.warn(f"kernel fit: {st['unfinished']} of {len(deltas)} stages ended after {max_iter} steps without converging", stacklevel=2)
     return PrimalModel(fmap, st["point"][:-1], float(st["point"][-1]))
 
 

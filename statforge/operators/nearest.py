@@ -90,9 +90,9 @@ def neighbours(
     """For each (by, value) of ``keys``: the right row with the largest value at or
     below it (``lo``) and the one with the smallest value strictly above it (``hi``).
 
-    One window scan gives both: the same (group, range) partitions and order
-    serve a frame looking back and a frame looking forward.  ``right`` has
-    one row per (by, value).
+    Two running frames over the same (group, range) partitions, one in ascending
+    and one in descending order, give both in time proportional to the rows.
+    ``right`` has one row per (by, value).
     """
     by = list(by)
     fields = [value, *payload]
@@ -109,10 +109,11 @@ def neighbours(
         bounds = range_boundaries(both, "_sf_v", nb)
         both = both.withColumn("_sf_b", bucket_of(F.col("_sf_v"), bounds))
     w = Window.partitionBy(*by, "_sf_b").orderBy(F.col("_sf_v").asc(), F.col("_sf_side").asc())
+    down = Window.partitionBy(*by, "_sf_b").orderBy(F.col("_sf_v").desc(), F.col("_sf_side").desc())
     scanned = both.select(
         *by, "_sf_b", "_sf_v", "_sf_side",
         F.last("_sf_p", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sf_lo"),
-        F.first("_sf_p", ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_sf_hi"),
+        F.last("_sf_p", ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sf_hi"),
     )
     lefts = scanned.where(F.col("_sf_side") == 1)
     edges = (
@@ -125,10 +126,11 @@ def neighbours(
     marks = lefts.select(*by, "_sf_b").distinct().unionByName(edges.select(*by, "_sf_b")).distinct()
     marks = marks.join(edges, [*by, "_sf_b"], "left")
     wb = Window.partitionBy(*by).orderBy("_sf_b")
+    wb_down = Window.partitionBy(*by).orderBy(F.desc("_sf_b"))
     carry = marks.select(
         *by, "_sf_b",
         F.last("_sf_top", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_sf_clo"),
-        F.first("_sf_bottom", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("_sf_chi"),
+        F.last("_sf_bottom", ignorenulls=True).over(wb_down.rowsBetween(Window.unboundedPreceding, -1)).alias("_sf_chi"),
     )
     out = lefts.join(carry, [*by, "_sf_b"], "left")
     return out.select(

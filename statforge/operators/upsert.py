@@ -46,30 +46,30 @@ def versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def read_current(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The highest finished version (below ``before`` when given), or None."""
-    vs = [v for v in versions(spark, table) if before is None or v < before]
-    if not vs:
-        return None
-    return spark.read.parquet(f"{table}/version={vs[-1]}")
-
-
-def merge_latest(
-    spark: SparkSession, table: str, deliveries: DataFrame, key: Sequence[str], order: str, version: int | None = None
-) -> int:
-    """Merge deliveries into the table as a new version; returns the version written.
-
-    With an explicit ``version`` (a stream's batch id, say) the merge is
-    idempotent: a version already finished is left alone, and a half-written
-    one is rewritten from the version before it.
-    """
+def next_version(spark: SparkSession, table: str) -> int:
+    """A version number above all that were ever started, finished or not."""
+    fs, p = _fs(spark, table)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return 1 + max([int(n.split("=", 1)[1]) for n in names if n.startswith("version=")], default=0)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The highest finished version, or None."""
     done = versions(spark, table)
-    if version is None:
-        version = (done[-1] + 1) if done else 1
-    elif version in done:
-        return version
-    base = read_current(spark, table, before=version)
+    return spark.read.parquet(f"{table}/version={done[-1]}") if done else None
+
+
+def merge_latest(spark: SparkSession, table: str, deliveries: DataFrame, key: Sequence[str], order: str) -> int:
+    """Merge deliveries into the table as its next version; returns the version written.
+
+    Merging the same deliveries again gives an equal table, so a batch that a
+    stream replays after a failure needs no bookkeeping, and no batch is ever
+    taken for one that the table already holds.
+    """
+    version = next_version(spark, table)
+    base = read_current(spark, table)
     cols = deliveries.columns
     merged = deliveries if base is None else base.select(*cols).unionByName(deliveries.select(*cols))
-    latest_per_key(merged, key, order).write.mode("overwrite").parquet(f"{table}/version={version}")
+    # One exchange and one sort by key serve both halves of the aggregation.
+    latest_per_key(merged.repartition(*key), key, order).write.parquet(f"{table}/version={version}")
     return version

@@ -16,9 +16,9 @@ disc AS (
          CAST(bmi_category AS VARCHAR) AS bmi_category,
          CAST(phone_type AS VARCHAR) AS phone_type,
          CAST(survey_year AS VARCHAR) AS survey_year,
-         CAST(CASE WHEN b.hi_height_cm = b.lo_height_cm THEN CASE WHEN height_cm IS NOT NULL THEN 0 END ELSE least(9, CAST(floor(10 * (height_cm - b.lo_height_cm) / (b.hi_height_cm - b.lo_height_cm)) AS BIGINT)) END AS VARCHAR) AS height_cm,
-         CAST(CASE WHEN b.hi_weight_kg = b.lo_weight_kg THEN CASE WHEN weight_kg IS NOT NULL THEN 0 END ELSE least(9, CAST(floor(10 * (weight_kg - b.lo_weight_kg) / (b.hi_weight_kg - b.lo_weight_kg)) AS BIGINT)) END AS VARCHAR) AS weight_kg,
-         CAST(CASE WHEN b.hi_weight_lb = b.lo_weight_lb THEN CASE WHEN weight_lb IS NOT NULL THEN 0 END ELSE least(9, CAST(floor(10 * (weight_lb - b.lo_weight_lb) / (b.hi_weight_lb - b.lo_weight_lb)) AS BIGINT)) END AS VARCHAR) AS weight_lb
+         CAST(CASE WHEN b.hi_height_cm = b.lo_height_cm AND height_cm IS NOT NULL THEN 0 WHEN height_cm IS NOT NULL THEN least(9, CAST(floor(10 * (height_cm - b.lo_height_cm) / (b.hi_height_cm - b.lo_height_cm)) AS BIGINT)) END AS VARCHAR) AS height_cm,
+         CAST(CASE WHEN b.hi_weight_kg = b.lo_weight_kg AND weight_kg IS NOT NULL THEN 0 WHEN weight_kg IS NOT NULL THEN least(9, CAST(floor(10 * (weight_kg - b.lo_weight_kg) / (b.hi_weight_kg - b.lo_weight_kg)) AS BIGINT)) END AS VARCHAR) AS weight_kg,
+         CAST(CASE WHEN b.hi_weight_lb = b.lo_weight_lb AND weight_lb IS NOT NULL THEN 0 WHEN weight_lb IS NOT NULL THEN least(9, CAST(floor(10 * (weight_lb - b.lo_weight_lb) / (b.hi_weight_lb - b.lo_weight_lb)) AS BIGINT)) END AS VARCHAR) AS weight_lb
   FROM cur, b
 ), long AS (
   SELECT * FROM disc UNPIVOT INCLUDE NULLS (category FOR feature IN (state_code, sex, age_group, general_health, income_group, education, exercise, smoker, depression, diabetes, bmi_category, phone_type, survey_year, height_cm, weight_kg, weight_lb))

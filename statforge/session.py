@@ -52,22 +52,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
 
 
 # Rows per partition for inputs that an iterative fit scans many times.
-ROWS_PER_ITERATION_PARTITION = 250_000
+ROWS_PER_ITERATION_PARTITION = 32_768
 
 
 def cached_for_iterations(df, rows_per_partition: int = ROWS_PER_ITERATION_PARTITION):
     """Cache ``df`` in about one partition per ``rows_per_partition`` rows.
 
-    An iterative fit scans its input once per step; on small inputs the
-    per-task overhead of many tiny partitions dominates, on large ones the
-    rows still spread over every core.  Returns (cached frame, row count).
+    An iterative fit scans its input once per step; many tiny partitions would
+    cost more than their rows.  The number of partitions depends on the number of
+    rows alone.  Returns (cached frame, row count).
     """
     import math
 
-    sc = df.sparkSession.sparkContext
     probe = df.cache()
     n = probe.count()
-    parts = max(1, min(sc.defaultParallelism, math.ceil(n / rows_per_partition)))
+    parts = max(1, math.ceil(n / rows_per_partition))
     if probe.rdd.getNumPartitions() == parts:
         return probe, n
     packed = probe.repartition(parts).cache()

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Keep text exactly as written: Spark trims white space on write by default.
 _KEEP_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -17,18 +17,26 @@ def read_csv_inferred(
     path: str,
     null_value: str | None = None,
     types: Mapping[str, str] | None = None,
+    text: Sequence[str] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV data set with a header, inferring types.
 
     Empty unquoted fields are NULL; ``null_value`` (such as 'N/A') is read as
     NULL too, before inference.  ``types`` optionally casts inferred columns
     to stated types afterwards (inference picks INT for small whole numbers).
+    Columns named in ``text`` stay exactly as written, even if all their values look
+    like numbers.  Set ``multi_line`` only where text can hold line breaks: such
+    files cannot be split between tasks.
     """
     reader = spark.read.option("header", True).option("inferSchema", True).options(**_KEEP_SPACE)
-    reader = reader.option("multiLine", True).option("escape", '"')
+    reader = reader.option("multiLine", multi_line).option("escape", '"')
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     df = reader.csv(path)
+    if text:
+        fields = [StructField(f.name, StringType() if f.name in text else f.dataType) for f in df.schema.fields]
+        df = reader.option("inferSchema", False).schema(StructType(fields)).csv(path)
     if types:
         df = df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
     return df

@@ -5,9 +5,9 @@ keep their progress in a checkpoint folder, so a stopped job resumes with the
 files it has not yet committed and never applies a file twice.
 
 * :func:`ingest_deliveries` merges every micro-batch into the versioned
-  current table (latest ``loaded_at`` per respondent).  The version written
-  is the batch id + 1, and a finished version is never rewritten, so a batch
-  replayed after a failure changes nothing.
+  current table (latest ``loaded_at`` per respondent).  Merging a batch twice
+  gives an equal table, so a batch replayed after a failure changes nothing, and
+  the table may have been filled by other streams or jobs before.
 * :func:`monthly_counts` keeps two stateful streaming aggregations: distinct
   deliveries per interview month (with the late ones counted), and distinct
   respondents per month.  Deduplication state lives in Spark's state store;
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statforge.operators.upsert import merge_latest, read_current, versions
+from statforge.operators.upsert import merge_latest, next_version, read_current
 from statforge.plans.health import COLUMNS, KEY, ORDER, SCHEMA_DDL
 
 LATE_DAYS = 30
@@ -39,7 +39,7 @@ def ingest_deliveries(
     stream = delivery_stream(spark, source_dir, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, table, batch.select(*COLUMNS), KEY, ORDER, version=batch_id + 1)
+        merge_latest(batch.sparkSession, table, batch.select(*COLUMNS), KEY, ORDER)
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -63,10 +63,8 @@ def _late():
 
 def _write_versions(path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id + 1 in versions(spark, path):
-            return
-        batch.write.mode("overwrite").parquet(f"{path}/version={batch_id + 1}")
+        # Every batch holds the complete counts, so the newest version is the whole result.
+        batch.write.parquet(f"{path}/version={next_version(batch.sparkSession, path)}")
 
     return sink
 
