@@ -48,8 +48,8 @@ def _added(frames) -> pd.DataFrame:
     return pd.DataFrame({"blob": [] if total is None else [pickle.dumps(total)]})
 
 
-def sums_over(source: DataFrame, columns: Sequence[str], partial: Callable[[dict, dict], dict], state: dict) -> dict:
-    """``partial`` summed over all rows of ``source``."""
+def sums_over(source: DataFrame, columns: Sequence[str], partial: Callable[[dict, dict], dict], state: dict, parts: int) -> dict:
+    """``partial`` summed over all rows of ``source``, which has ``parts`` partitions."""
     cols = list(columns)
 
     def part(it):
@@ -61,7 +61,6 @@ def sums_over(source: DataFrame, columns: Sequence[str], partial: Callable[[dict
             yield pd.DataFrame({"blob": [pickle.dumps(total)]})
 
     sums = source.mapInPandas(part, "blob binary")
-    parts = source.rdd.getNumPartitions()
     while parts > FAN_IN:
         parts = -(-parts // FAN_IN)
         sums = sums.repartition(parts).mapInPandas(lambda it: iter([_added(it)]), "blob binary")
@@ -83,8 +82,9 @@ def iterate(
 ) -> dict:
     """Run ``step`` until it reports done; returns the final state."""
     source = data.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    parts = source.rdd.getNumPartitions()
     for _ in range(max_steps):
-        state, done = step(state, sums_over(source, columns, partial, state))
+        state, done = step(state, sums_over(source, columns, partial, state, parts))
         if done:
             break
     return state

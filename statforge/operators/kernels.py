@@ -151,7 +151,7 @@ def fit_primal(
     weight: str | None = None,
     deltas: Sequence[float] = (1.0, 0.3, 0.1, 0.03, 0.01),
     max_iter: int = 200,
-    tol: float = 1e-9,
+    tol: float = 1e-7,
 ) -> PrimalModel:
     """Minimise 0.5 |w|^2 + C * sum(weight * loss) by staged smoothed Newton steps.
 
