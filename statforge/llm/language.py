@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from statforge.llm.tables import in_short_batches
 from statforge.session import read_table
 
 DIMENSIONS = 512
@@ -85,7 +86,7 @@ def language_prototypes(labelled: DataFrame, text: str = "text", lang: str = "la
     The texts are drawn by a hash of their content, so the draw is the same for
     every run and layout.  Rows with a null text or language are left out.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    known = in_short_batches(labelled).where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     rates = known.groupBy("lang").count().select("lang", F.least(F.lit(1.0), per_language / F.col("count")).alias("rate"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(2.0**53)
     sample = known.join(F.broadcast(rates), "lang").where(draw < F.col("rate"))
@@ -123,7 +124,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
             yield pd.DataFrame({"lang_pred": [names[i] for i in best], "score": score.astype(float)})
 
     kind = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.withColumn(into, F.pandas_udf(predict, kind)(F.col(text)))
+    return in_short_batches(docs).withColumn(into, F.pandas_udf(predict, kind)(F.col(text)))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from statforge.llm.groups import components, forest, per_group
 from statforge.llm.shingles import mixed, shingle_sets
-from statforge.llm.tables import saved
+from statforge.llm.tables import in_short_batches, saved
 from statforge.session import read_table
 
 THRESHOLD = 0.8
@@ -167,7 +167,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     pairs that share a band of MinHash values: a pair at the threshold is missed
     with a probability of 2 in 10,000, a likelier one less often.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    docs = in_short_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
     every = saved(signatures(docs, "key", "text"))
     classes = saved(every.groupBy("h1", "h2").agg(F.min("key").alias("rep"), F.count(F.lit(1)).alias("copies")))
     reps = saved(classes.join(every, ["h1", "h2"]).where("key = rep").select("rep", "copies", "least").dropDuplicates(["rep"]))

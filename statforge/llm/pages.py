@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statforge.llm.tables import in_short_batches
 from statforge.session import read_table
 
 # About so many pages, drawn by a hash of their content, are read to learn the scores.
@@ -148,7 +149,7 @@ def extract_main_text(pages: DataFrame, scores: dict[str, float], html: str = "h
     def run(column: pa.Array) -> pa.Array:
         return pa.array([main_text(page or "", scores) for page in column.to_pylist()], pa.string())
 
-    return pages.withColumn(into, F.arrow_udf(run, "string")(F.col(html)))
+    return in_short_batches(pages).withColumn(into, F.arrow_udf(run, "string")(F.col(html)))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statforge.llm.tables import in_short_batches
 from statforge.session import read_table
 
 MIN_WORDS = 8
@@ -89,7 +90,7 @@ def remove_repeated_passages(
             out.append({"text": without(t, spans), "spans": [{"start": a, "end": b} for a, b in spans]})
         return pa.array(out, pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 
-    found = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("bigint"), text).mapInArrow(occurrences, "h1 bigint, h2 bigint, key bigint, place int")
+    found = in_short_batches(docs).where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("bigint"), text).mapInArrow(occurrences, "h1 bigint, h2 bigint, key bigint, place int")
     repeated = found.groupBy("h1", "h2").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("h1", "h2", "first")
     late = found.join(repeated, ["h1", "h2"]).where("key > first").groupBy(F.col("key").alias("__key")).agg(F.collect_set("place").alias("__late"))
     kind = "text string, spans array<struct<start: int, end: int>>"

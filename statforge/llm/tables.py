@@ -12,6 +12,9 @@ from statforge.session import checkpoint_dir
 
 # Rows of a per-group table (sources, directories, words) that may be sent to every task.
 SMALL_ROWS = 100_000
+# Rows that a Python worker gets at once: texts can be long, and several workers share an executor.
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -27,6 +30,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_short_batches(df: DataFrame) -> DataFrame:
+    """Let the session hand long rows to Python workers a few hundred at a time, which bounds their memory."""
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    return df
+
+
 def small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Save a table of one row per group and mark it for broadcast if it has at most ``max_rows`` rows.
 

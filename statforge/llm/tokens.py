@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statforge.llm.tables import stored
+from statforge.llm.tables import in_short_batches, stored
 from statforge.session import read_table
 
 # Words of the table that go to every task: the most frequent ones.
@@ -107,7 +107,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", f
     empty texts give no ids.  Equal rows get equal ids; an empty table gives an empty
     table.  A column that is called as ``into`` is replaced.
     """
-    table = word_table(docs, text, model)
+    table = word_table(in_short_batches(docs), text, model)
     special = [t.content for t in _loaded(model).get_added_tokens_decoder().values()]
     top = table.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "ids").toArrow()
     ranks = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(top.column(0).to_pylist())})
@@ -170,7 +170,7 @@ def decode(rows: DataFrame, model: str, ids: str = "ids", into: str = "text") ->
         piece = table.value.__getitem__
         return pa.array([None if b is None else b"".join(map(piece, memoryview(b).cast("I"))).decode("utf-8", "replace") for b in (x.as_py() for x in column)], pa.string())
 
-    return rows.withColumn(into, F.arrow_udf(texts, "string")(F.col(ids)))
+    return in_short_batches(rows).withColumn(into, F.arrow_udf(texts, "string")(F.col(ids)))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
