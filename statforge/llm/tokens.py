@@ -29,7 +29,7 @@ from statforge.llm.tables import in_short_batches, stored
 from statforge.session import read_table
 
 # Words of the table that go to every task: the most frequent ones.
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 200_000
 # Texts that a task handles at once.
 ROWS = 256
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -81,7 +81,7 @@ def word_table(docs: DataFrame, text: str, model: str) -> DataFrame:
         for batch in batches:
             for t in batch.column(0):
                 found.update(words(t.as_py()))
-                if len(found) > 400_000:
+                if len(found) > 200_000:
                     yield told(found)
                     found = Counter()
         yield told(found)
