@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statforge.operators.joins import join_per_key
-from statforge.operators.ordering import bucket_of, default_buckets, range_boundaries, row_index, small_input
+from statforge.operators.ordering import bucket_of, default_buckets, range_boundaries, row_index
 from statforge.session import checkpoint_dir
 
 
@@ -46,7 +46,7 @@ def asof_lookup(
                       F.struct(*[F.col(c) for c in fields]).alias("_sf_p"))
     both = left.unionByName(rt)
     nb = n_buckets if n_buckets is not None else default_buckets(both)
-    if nb <= 1 or (n_buckets is None and small_input(both)):
+    if nb <= 1:
         both = both.withColumn("_sf_b", F.lit(0))
     else:
         bounds = range_boundaries(both, "_sf_v", nb)
@@ -103,7 +103,7 @@ def neighbours(
                       F.struct(*[F.col(c) for c in fields]).alias("_sf_p"))
     both = left.unionByName(rt)
     nb = n_buckets if n_buckets is not None else default_buckets(both)
-    if nb <= 1 or (n_buckets is None and small_input(both)):
+    if nb <= 1:
         both = both.withColumn("_sf_b", F.lit(0))
     else:
         bounds = range_boundaries(both, "_sf_v", nb)

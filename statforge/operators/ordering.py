@@ -10,6 +10,7 @@ running sums, ranks by a random key and cumulative counts all build on it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +35,7 @@ def range_boundaries(df: DataFrame, col: str, n_buckets: int) -> list[float]:
         F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("b")
     ).first()
     values = row["b"] if row is not None and row["b"] is not None else []
-    return sorted({float(v) for v in values if v is not None})
+    return sorted({float(v) for v in values if v is not None and not math.isnan(v)})
 
 
 def bucket_of(x: Column, bounds: Sequence[float]) -> Column:
@@ -55,19 +56,6 @@ def bucket_of(x: Column, bounds: Sequence[float]) -> Column:
     return build(0, len(bounds))
 
 
-# Inputs whose planned size is below this are ranked in one range: cutting
-# them into ranges costs an extra job and buys no parallelism.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-
-
-def small_input(df: DataFrame) -> bool:
-    """True when Catalyst's size estimate of ``df`` is small (no job is run)."""
-    from statforge.operators.joins import planned_bytes
-
-    size = planned_bytes(df)
-    return size is not None and size < SMALL_INPUT_BYTES
-
-
 def sort_proxy(df: DataFrame, col: str) -> Column:
     """A DOUBLE that never decreases as ``col`` increases, for cutting ranges.
 
@@ -111,10 +99,12 @@ def running_total(
     work = df
     first = order_by[0]
     key = sort_proxy(df, first)
-    if nb <= 1 or (n_buckets is None and small_input(df)):
+    if nb <= 1:
         bkt = F.lit(0)
     else:
-        work = work.withColumn("_sf_neg", -key if descending else key)
+        # NaN is the largest number to Spark, so it leads a descending order
+        reverse = F.when(F.isnan(key), F.lit(float("-inf"))).otherwise(-key)
+        work = work.withColumn("_sf_neg", reverse if descending else key)
         bounds = range_boundaries(work, "_sf_neg", nb)
         bkt = bucket_of(F.col("_sf_neg"), bounds)
     if descending:

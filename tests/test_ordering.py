@@ -35,3 +35,12 @@ def test_first_appearance(spark):
     df = spark.createDataFrame([(1, "draw"), (2, "one"), (3, "draw"), (4, "zero"), (5, "one")], "line_no long, result string")
     got = {r["result"]: (r["first_line_no"], r["n"], r["appearance_rank"]) for r in distinct_in_order(df, "result", "line_no").collect()}
     assert got == {"draw": (1, 2, 1), "one": (2, 2, 2), "zero": (4, 1, 3)}
+
+
+def test_positions_with_not_a_number_in_both_directions(spark):
+    values = [3.0, float("nan"), -1.0, 7.5, 0.0, 12.0, -4.0, 5.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    up = running_total(df, ["v"], n_buckets=4).orderBy("position").collect()
+    down = running_total(df, ["v"], n_buckets=4, descending=True).orderBy("position").collect()
+    assert [str(r["v"]) for r in up] == ["-4.0", "-1.0", "0.0", "3.0", "5.0", "7.5", "12.0", "nan"]
+    assert [str(r["v"]) for r in down] == [str(r["v"]) for r in reversed(up)]
