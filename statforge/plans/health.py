@@ -15,10 +15,12 @@ from statforge.operators.joins import join_per_key
 from statforge.operators.sampling import allocate_proportional, smallest_per_stratum
 from statforge.operators.upsert import latest_per_key, merge_latest, read_current
 from statforge.functions.keyed import keyed_uniform
-from statforge.session import read_table, scratch_path
+from statforge.session import checkpoint_dir, read_table, scratch_path
 
 DEFAULT_SEED = 42
 SAMPLE_SIZE = 10_000
+# 97.5% quantile of the standard normal distribution.
+NORMAL_95 = 1.959964
 KEY = ["respondent_id"]
 ORDER = "loaded_at"
 COLUMNS = [
@@ -98,3 +100,35 @@ def health_survey_approx_respondents(spark: SparkSession, data_dir: str) -> Data
         F.count(F.lit(1)).alias("n_deliveries"),
         F.approx_count_distinct("respondent_id", 0.01).alias("approx_respondents"),
     )
+
+
+def health_survey_weighted_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey-weighted arthritis prevalence per state, with design-based standard errors and 95% limits.
+
+    Current records count with the weight of their respondent; those without a weight
+    above 0 are left out.  The variance is that of the sampling units' linearised
+    totals within their strata; a stratum with a single unit adds nothing.
+    """
+    cur = current(spark, data_dir, ["state_code", "arthritis"])
+    weights = read_table(spark, data_dir, "health_survey_weights").where("final_weight > 0").dropDuplicates(KEY)
+    w = F.col("final_weight")
+    units = cur.join(weights, KEY).groupBy("state_code", "stratum", "psu").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("w"), F.sum(w * F.col("arthritis")).alias("wy")
+    )
+    # Both the totals and the deviations from them need the units, which are far fewer than the records.
+    checkpoint_dir(spark)
+    units = units.checkpoint()
+    states = units.groupBy("state_code").agg(
+        F.sum("n").alias("n_records"), F.sum("w").alias("population"), (F.sum("wy") / F.sum("w")).alias("prevalence")
+    )
+    z = (F.col("wy") - F.col("prevalence") * F.col("w")) / F.col("population")
+    m = F.count(F.lit(1))
+    strata = join_per_key(units, states, ["state_code"]).groupBy("state_code", "stratum").agg(
+        F.when(m > 1, m * F.var_samp(z)).otherwise(F.lit(0.0)).alias("variance")
+    )
+    errors = strata.groupBy("state_code").agg(F.sqrt(F.sum("variance")).alias("std_error"))
+    half = F.lit(NORMAL_95) * F.col("std_error")
+    return states.join(errors, "state_code").select(
+        "state_code", "n_records", "population", "prevalence", "std_error",
+        (F.col("prevalence") - half).alias("ci_low"), (F.col("prevalence") + half).alias("ci_high"),
+    )

@@ -164,3 +164,22 @@ def malnutrition_income_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries per income group and their share: the sizes of the income strata."""
     ca = read_table(spark, data_dir, "country_averages").withColumn("income_label", income_label())
     return describe.frequency_table(ca, "income_label").select("income_label", "n", "share")
+
+
+def malnutrition_country_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares change per year of each trend measure in every country, over the estimates that have it.
+
+    Exact repeats count once.  The slope is null where all values fall in one year.
+    """
+    estimates = read_table(spark, data_dir, "survey_estimates").select("Idx", "ISO", "Year", *TREND_MEASURES).distinct()
+
+    def trend(measure: str):
+        year = F.when(F.col(measure).isNotNull(), F.col("Year"))
+        slope = F.when(F.min(year) < F.max(year), F.regr_slope(F.col(measure), F.col("Year")))
+        return F.struct(
+            F.lit(measure).alias("measure"), F.count(measure).alias("n_estimates"),
+            F.min(year).alias("first_year"), F.max(year).alias("last_year"), slope.alias("slope"),
+        )
+
+    trends = estimates.groupBy("ISO").agg(F.array(*[trend(m) for m in TREND_MEASURES]).alias("_trends"))
+    return trends.select("ISO", F.inline("_trends")).where("n_estimates > 0")

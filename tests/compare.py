@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = [
-    "health_survey", "stroke_patients", "krk_positions", "phone_train_lines", "phone_test_lines",
+    "health_survey", "health_survey_weights", "stroke_patients", "krk_positions", "phone_train_lines", "phone_test_lines",
     "house_listings", "survey_estimates", "country_averages",
 ]
 
