@@ -17,7 +17,7 @@ from statforge.functions.scalar import euclidean_distance, map_values, round_hal
 from statforge.operators import describe, metrics
 from statforge.operators.joins import join_per_key
 from statforge.operators.nearest import knn_mean_by_value, nearest_join
-from statforge.operators.ordering import distinct_in_order
+from statforge.operators.ordering import distinct_in_order, previous_level
 from statforge.operators.regression import bootstrap_forest_predictions, fit_polynomials, tree_predictions
 from statforge.operators.sampling import exact_split
 from statforge.session import checkpoint_dir, read_table
@@ -123,6 +123,28 @@ def krk_nearest_draw_area(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def krk_file_order_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each won class with the class before it in the file, and how closely their areas match.
+
+    Every position meets the nearest-area position of the class that appears just
+    before its own.  The first class, ``zero`` and ``one`` have no class before them.
+    """
+    kept = with_geometry(read_table(spark, data_dir, "krk_positions")).where(F.col("area").isNotNull() & (F.col("result") != "draw"))
+    kept = kept.select("line_no", "result", "area")
+    checkpoint_dir(spark)
+    steps = previous_level(distinct_in_order(kept, "result", "line_no"), "result", "first_line_no").select(
+        "result", F.col("appearance_rank").cast("int"), F.when(~F.col("result").isin("zero", "one"), F.col("previous_result")).alias("prev_result")
+    ).checkpoint()
+    followed = steps.where(F.col("prev_result").isNotNull()).select(F.col("result").alias("_cls"), F.col("prev_result").alias("result"))
+    right = join_per_key(kept, followed, ["result"]).select("_cls", F.col("line_no").alias("prev_line_no"), F.col("area").alias("prev_area"))
+    pairs = nearest_join(kept.withColumn("_cls", F.col("result")), right, "area", "prev_area", "prev_line_no", by=["_cls"], prefix="m_")
+    matches = pairs.groupBy("result").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("area").alias("mean_area"),
+        F.avg(F.abs(F.col("area") - F.col("m_value"))).alias("mean_gap"), describe.pearson("area", "m_value").alias("r"),
+    )
+    return steps.join(matches, "result").select("result", "appearance_rank", "prev_result", "n", "mean_area", "mean_gap", "r")
+
+
 def regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return previous_class_target(spark, data_dir).where(F.col("true_value").isNotNull())
 

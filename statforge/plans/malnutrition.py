@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statforge.functions.scalar import decode_ordinal
+from statforge.functions.scalar import decode_ordinal, trimmed
 from statforge.operators import describe
 from statforge.operators.ordering import row_index
 from statforge.session import read_table
@@ -183,3 +183,26 @@ def malnutrition_country_trends(spark: SparkSession, data_dir: str) -> DataFrame
 
     trends = estimates.groupBy("ISO").agg(F.array(*[trend(m) for m in TREND_MEASURES]).alias("_trends"))
     return trends.select("ISO", F.inline("_trends")).where("n_estimates > 0")
+
+
+def malnutrition_country_averages_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every measure over each country's survey estimates, beside its published average.
+
+    Countries match by name, whatever its case and the white space around it.  Exact
+    repeats of an estimate count once.
+    """
+    name = F.lower(trimmed("Country")).alias("_name")
+    estimates = read_table(spark, data_dir, "survey_estimates").select("Idx", "Country", *FIVE_MEASURES).distinct()
+    means = estimates.groupBy(name).agg(
+        *[F.struct(F.count(m).alias("n"), F.avg(m).alias("mean")).alias("_" + m) for m in FIVE_MEASURES]
+    )
+    published = read_table(spark, data_dir, "country_averages").select("Country", name, *FIVE_MEASURES)
+    rows = F.array(*[
+        F.struct(
+            F.lit(m).alias("measure"), F.coalesce(F.col(f"_{m}.n"), F.lit(0)).cast("long").alias("n_estimates"),
+            F.col(f"_{m}.mean").alias("estimated_mean"), F.col(m).alias("published_mean"),
+            (F.col(f"_{m}.mean") - F.col(m)).alias("difference"),
+        )
+        for m in FIVE_MEASURES
+    ])
+    return published.join(means, "_name", "left").select("Country", F.inline(rows))
