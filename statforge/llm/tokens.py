@@ -11,6 +11,8 @@ their ids return to the text, which meanwhile is a row of word numbers.
 from __future__ import annotations
 
 import os
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -33,6 +35,9 @@ FREQUENT_WORDS = 200_000
 # Texts that a task handles at once.
 ROWS = 256
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Letters and digits so new that the tokenizer may not know them yet.  Texts with one are cut at white space only.
+NEW_LETTERS = frozenset(regex.findall(r"[\p{L}\p{N}]", "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")))
+SPACED_WORDS = regex.compile(r"\s*\S+|\s+")
 
 
 def default_tokenizer() -> str:
@@ -42,14 +47,18 @@ def default_tokenizer() -> str:
 
 def splitter(special: list[str]):
     """Function that cuts a text into words; the strings of special tokens are words of their own."""
+
+    def plain(text: str) -> list[str]:
+        return (WORDS if NEW_LETTERS.isdisjoint(text) else SPACED_WORDS).findall(text)
+
     if not special:
-        return WORDS.findall
+        return plain
     apart = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
 
     def words(text: str) -> list[str]:
         if not any(s in text for s in special):
-            return WORDS.findall(text)
-        return list(chain.from_iterable([part] if part in special else WORDS.findall(part) for part in apart.split(text)))
+            return plain(text)
+        return list(chain.from_iterable([part] if part in special else plain(part) for part in apart.split(text)))
 
     return words
 

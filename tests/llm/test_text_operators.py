@@ -184,7 +184,7 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
 
 
 def test_tokens_equal_those_of_the_tokenizer(spark, model):
-    odd = ["it's  a\n\n test\t\tx ", " <|endoftext|>a<|endoftext|><|endoftext|> ", "é́ ½²Ⅷ १२ 😀😀 x\x00y", "a  b　c\x85d", "", "ab " * 500]
+    odd = ["it's  a\n\n test\t\tx ", " <|endoftext|>a<|endoftext|><|endoftext|> ", "é́ ½²Ⅷ १२ 😀😀 x\x00y", "a  b　c\x85d", "", "ab " * 500, "\U0001e6c0're \U0001e6c0!a"]
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     got = tokens.decode(tokens.encode(table(spark, [(i, t, "en", "a") for i, t in enumerate(odd)]), model, frequent_words=3), model)
     for r in got.collect():
