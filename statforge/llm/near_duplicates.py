@@ -68,14 +68,14 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("key"), F.col(text)).mapInArrow(run, "key bigint, h1 bigint, h2 bigint, least binary")
 
 
-def in_blocks(rows: DataFrame, group: str, member: str) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, member: str, block: int | None = None) -> DataFrame:
     """Deal the rows of each ``group`` to the pairs of its blocks (x <= y), for all pairs of rows to meet.
 
-    A group of up to ``BLOCK`` rows is one block.  In a larger one each row goes to
+    A group of up to ``block`` rows (``BLOCK`` if not given) is one block.  In a larger one each row goes to
     as many pairs as there are blocks.  ``side`` tells the block that a row is from.
     """
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-    n = F.ceil(F.col("__n") / BLOCK).cast("int")
+    n = F.ceil(F.col("__n") / (block or BLOCK)).cast("int")
     own = F.pmod(F.xxhash64(member), n).cast("int")
     dealt = rows.join(sizes, group).withColumn("side", own).withColumn("__other", F.explode(F.sequence(F.lit(0), n - 1)))
     return dealt.withColumn("x", F.least("side", "__other")).withColumn("y", F.greatest("side", "__other")).drop("__n", "__other")

@@ -5,10 +5,14 @@ shards overlap.  In each shard every vector is tied to near ones, pruned so that
 none of them is reached better through another (the robust rule of flat graph
 indexes).  The lists of all shards are united.  Then every vector is searched for:
 from the shard's medoid greedily towards it, and around it for as long as vectors
-in range turn up.  Links are verified in double precision and counted, not listed.
+in range turn up.  The links found join vectors into families, across all shards.
+
+Within each family all vectors are compared in double precision, in blocks, so that
+its links are complete however large it is.  They are counted, not listed.
 
 A recall audit compares a sample of vectors with all others exactly.  If it finds too
-few links, the work is repeated with more overlap.
+few links, the work is repeated with more overlap, and in the end without an index:
+then all vectors are compared with each other.
 """
 
 from __future__ import annotations
@@ -31,7 +35,9 @@ NEIGHBOURS, POOL, ALPHA = 24, 96, 1.2
 BEAM, STEPS = 8, 30
 # Vectors this much below the threshold still lead on to others, but are no links.
 SLACK = 0.03
-AUDIT_SAMPLE, LEAST_RECALL = 200, 0.95
+AUDIT_SAMPLE, LEAST_RECALL, MOST_OVERLAP = 200, 0.95, 32
+# Rows of a family that are compared at once with as many others, and rows of one matrix product.
+BLOCK, TILE = 2000, 256
 
 
 def unit_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
@@ -156,9 +162,9 @@ def search(x: np.ndarray, lists: list[np.ndarray], threshold: float) -> tuple[np
 
 
 def _links(reps: DataFrame, overlap: int, threshold: float) -> DataFrame:
-    """Rows (a, b, null) that join linked vectors, and rows (a, null, n) that count a's linked vectors, copies included."""
+    """Rows (a, b) that join vectors linked within a shard."""
     sharded = _sharded(reps, overlap)
-    members = sharded.select("rep", "copies", "unit", "shards", F.explode("shards").alias("shard"))
+    members = sharded.select("rep", "unit", F.explode("shards").alias("shard"))
     blocks = saved(in_blocks(members, "shard", "rep"))
     keys = ["shard", "x", "y"]
 
@@ -175,8 +181,7 @@ def _links(reps: DataFrame, overlap: int, threshold: float) -> DataFrame:
     def walk(table: pa.Table) -> pa.Table | None:
         order = np.argsort(table.column("rep").to_numpy(), kind="stable")
         table = table.take(pa.array(order))
-        reps, copies, side = (table.column(c).to_numpy() for c in ("rep", "copies", "side"))
-        shard, x, y = (table.column(c)[0].as_py() for c in keys)
+        reps = table.column("rep").to_numpy()
         vectors, lists = _matrix(table.column("unit")), []
         for near in table.column("near").to_pylist():
             near = np.array(near or [], np.int64)
@@ -185,27 +190,59 @@ def _links(reps: DataFrame, overlap: int, threshold: float) -> DataFrame:
         a, b = search(vectors, lists, threshold)
         if not len(a):
             return None
-        # A pair that several shards hold is counted in the first of them; one block meets itself where x = y.
-        common = [set(s) for s in table.column("shards").to_pylist()]
-        earlier = np.array([min(common[i] & common[j]) < shard for i, j in zip(a, b)], bool) if any(len(c) > 1 for c in common) else np.zeros(len(a), bool)
-        once = ~earlier & ((x == y) | (side[a] != side[b]))
-        n = np.bincount(a[once], weights=copies[b[once]], minlength=len(reps)).astype(np.int64)
-        some = n > 0
         starts = np.searchsorted(a, np.arange(len(reps) + 1))
         root = forest(len(reps), ((i, (linked := b[starts[i] : starts[i + 1]])[linked < i]) for i in range(len(reps))))
         tied = root != np.arange(len(reps))
+        return pa.table({"a": reps[tied], "b": reps[root[tied]]})
+
+    placed = blocks.join(united, "rep", "left").select(*keys, "rep", "unit", "near")
+    return per_group(placed, keys, walk, "a bigint, b bigint")
+
+
+def _compared(members: DataFrame, threshold: float) -> DataFrame:
+    """All links within each ``family``: rows (a, b, null) join linked vectors, rows (a, null, n) count a's linked vectors, copies included."""
+    keys = ["family", "x", "y"]
+
+    def compare(table: pa.Table) -> pa.Table | None:
+        table = table.take(pa.array(np.lexsort([table.column(c).to_numpy() for c in ("rep", "side")])))
+        reps, copies, side = (table.column(c).to_numpy() for c in ("rep", "copies", "side"))
+        vectors, n = _matrix(table.column("unit")), np.zeros(len(reps))
+        x, y = (table.column(c)[0].as_py() for c in ("x", "y"))
+        # A block meets itself where x = y; else the rows of y meet those of x, which come first.
+        first = 0 if x == y else int(np.searchsorted(side, y))
+        end = len(reps) if x == y else first
+
+        def linked() -> Iterator[tuple[int, np.ndarray]]:
+            for start in range(first, len(reps), TILE):
+                rows = slice(start, start + TILE)
+                near = vectors[rows] @ vectors[:end].T >= threshold
+                if x == y:
+                    near[np.arange(len(near)), np.arange(start, start + len(near))] = False
+                ones = near.astype(np.float64)
+                n[rows] += ones @ copies[:end]
+                if x != y:
+                    n[:end] += copies[rows] @ ones
+                for i, row in enumerate(near, start):
+                    yield i, np.flatnonzero(row[:i])
+
+        root = forest(len(reps), linked())
+        tied, some = root != np.arange(len(reps)), n > 0
         return pa.table({
             "a": np.concatenate([reps[tied], reps[some]]),
             "b": pa.array([*reps[root[tied]].tolist(), *[None] * int(some.sum())], pa.int64()),
-            "n": pa.array([*[None] * int(tied.sum()), *n[some].tolist()], pa.int64()),
+            "n": pa.array([*[None] * int(tied.sum()), *n[some].astype(np.int64).tolist()], pa.int64()),
         })
 
-    placed = blocks.join(united, "rep", "left").select(*keys, "side", "rep", "copies", "unit", "shards", "near")
-    return saved(per_group(placed, keys, walk, "a bigint, b bigint, n bigint"))
+    blocks = in_blocks(members, "family", "rep", BLOCK).select(*keys, "side", "rep", "copies", "unit")
+    return saved(per_group(blocks, keys, compare, "a bigint, b bigint, n bigint"))
 
 
 def recall(reps: DataFrame, counts: DataFrame, threshold: float, sample: int = AUDIT_SAMPLE) -> float:
-    """Share of the exact links that ``counts`` (a, n) holds, over about ``sample`` vectors compared with all others."""
+    """Share of the exact links that ``counts`` (a, n) holds, over about ``sample`` vectors compared with all others.
+
+    The share is taken over all links, as a mean over linked vectors, and as a mean in
+    which each group of near vectors weighs about the same; the least of the three counts.
+    """
     drawn = reps.orderBy(F.xxhash64("rep")).limit(sample).select("rep", "unit").collect()
     wanted: dict[int, list] = {}
     for r in drawn:
@@ -223,8 +260,10 @@ def recall(reps: DataFrame, counts: DataFrame, threshold: float, sample: int = A
         yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int64()), pa.array([*total.values()], pa.int64())], ["a", "exact"])
 
     exact = reps.select("rep", "copies", "unit").mapInArrow(compare, "a bigint, exact bigint").groupBy("a").agg(F.sum("exact").alias("exact"))
-    both = exact.join(counts, "a", "left").agg(F.sum(F.least("exact", F.coalesce("n", F.lit(0)))).alias("found"), F.sum("exact").alias("all")).first()
-    return both["found"] / both["all"] if both["all"] else 1.0
+    share = F.least("exact", F.coalesce("n", F.lit(0))) / F.col("exact")
+    weights = [F.col("exact"), F.lit(1), 1 / (F.col("exact") + 1)]
+    means = exact.where("exact > 0").join(counts, "a", "left").agg(*[F.sum(share * w) / F.sum(w) for w in weights]).first()
+    return 1.0 if means[0] is None else min(means)
 
 
 def near_vector_classes(table: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = THRESHOLD, overlap: int = 4) -> DataFrame:
@@ -240,12 +279,19 @@ def near_vector_classes(table: DataFrame, key: str = "vec_id", vector: str = "em
     classes = saved(units.groupBy("h1", "h2").agg(F.min("key").alias("rep"), F.count(F.lit(1)).alias("copies")))
     reps = saved(classes.join(units, ["h1", "h2"]).where("key = rep").select("rep", "copies", "unit", F.octet_length("unit").alias("length")).dropDuplicates(["rep"]))
     while True:
-        found = _links(reps, overlap, threshold)
+        indexed = overlap <= MOST_OVERLAP
+        if indexed:
+            labels = saved(components(_links(reps, overlap, threshold)))
+            members = reps.join(labels, F.col("rep") == F.col("node")).withColumnRenamed("component", "family")
+        else:
+            members = reps.withColumn("family", F.col("length").cast("bigint"))
+        found = _compared(members, threshold)
         counts = saved(found.where("b is null").groupBy("a").agg(F.sum("n").alias("n")))
-        if overlap >= 32 or recall(reps, counts, threshold) >= LEAST_RECALL:
+        if not indexed:
+            labels = components(found.where("b is not null").select("a", "b"))
+        if not indexed or recall(reps, counts, threshold) >= LEAST_RECALL:
             break
         overlap *= 2
-    labels = components(found.where("b is not null").select("a", "b"))
     named = classes.join(labels, F.col("rep") == F.col("node"), "left").join(counts, F.col("rep") == F.col("a"), "left").select(
         "h1", "h2", F.coalesce("component", "rep").alias("component_id"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )

@@ -41,6 +41,32 @@ def test_near_vectors_find_nine_links_in_ten(spark):
     assert near_vectors.near_vector_classes(df.where("false")).collect() == []
 
 
+def near_groups(spark, group=900, pairs=60):
+    """One large group of near vectors and many pairs, with the exact number of links of each."""
+    rng = np.random.default_rng(4)
+    pair = rng.normal(size=(pairs, 32))
+    x = np.vstack([rng.normal(size=32) + 0.1 * rng.normal(size=(group, 32)), pair, pair + 0.05 * rng.normal(size=pair.shape)])
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    df = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(x)], "vec_id bigint, embedding array<double>")
+    return df, (unit @ unit.T >= 0.95).sum(axis=1) - 1
+
+
+def test_links_of_a_large_group_are_complete_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD", 60)  # so that the group lies in many shards
+    monkeypatch.setattr(near_vectors, "BLOCK", 250)
+    df, exact = near_groups(spark)
+    got = near_vectors.near_vector_classes(df).toPandas().set_index("vec_id").sort_index()
+    assert (got.n_links.to_numpy() == exact).all()
+
+
+def test_all_vectors_are_compared_if_the_index_finds_too_few_links(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "_links", lambda reps, *_: spark.createDataFrame([], "a bigint, b bigint"))
+    df, exact = near_groups(spark, 100)
+    got = near_vectors.near_vector_classes(df, overlap=32).toPandas().set_index("vec_id").sort_index()
+    assert (got.n_links.to_numpy() == exact).all()
+    assert got.component_id[219] == 159 and got.kept.sum() == 61
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, tmp_path):
     rng = np.random.default_rng(3)
     words = ["bara", "keto", "lumi", "sora", "niva", "tole", "mika", "rusa"]
