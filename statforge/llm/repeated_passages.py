@@ -1,12 +1,13 @@
-"""Remove passages that repeat across documents, sentence by sentence.
+"""Remove passages that repeat across documents, line by line and sentence by sentence.
 
-Every text is cut into units: lines, and within lines sentences.  Units are
-normalised to their lower-case words and hashed.  Over all documents the
-earliest occurrence of each hash stays, and all later ones are removed.
+Every text is cut into units: lines, and within lines sentences.  Lines and units are
+normalised to their lower-case words and hashed.  Over all documents the earliest
+occurrence of each hash stays, and all later ones are removed.
 
-Short sentences and common lines repeat by chance.  A unit of fewer than eight
-words therefore counts together with the one before and the one after it, and
-units go only where the repeated ones in a row hold at least 20 words.
+Short units repeat by chance.  Those of fewer than eight words therefore count only
+together with as many neighbours as make up eight.  Whole lines of that many words go
+wherever they repeat; sentences within a line that is otherwise new go only where the
+repeated ones in a row hold at least 20 words.
 """
 
 from __future__ import annotations
@@ -29,16 +30,52 @@ WORD = re.compile(r"[^\W_]+")
 SPACE = re.compile(r"\s*")
 
 
-def units(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, bytes | None]]:
-    """Start, end, words and digest of each unit; a short one without neighbours that make up for it has no digest."""
+def passages(text: str, min_words: int = MIN_WORDS) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, str, bool]]]:
+    """Units as (start, end, words), and passages of at least ``min_words`` words as (first unit, last unit, words, whether they are whole lines)."""
     spans = [m.span() for m in UNIT.finditer(text)]
-    words = [WORD.findall(text[a:b].lower()) for a, b in spans]
-    out = []
-    for i, (a, b) in enumerate(spans):
-        told = words[i] if len(words[i]) >= min_words else [*(words[i - 1] if i else []), "|", *words[i], "|", *(words[i + 1] if i + 1 < len(words) else [])]
-        digest = blake2b(" ".join(told).encode(), digest_size=16).digest() if len(told) >= min_words + 2 * (told is not words[i]) else None
-        out.append((a, b, len(words[i]), digest))
-    return out
+    words = [" ".join(WORD.findall(text[a:b].lower())) for a, b in spans]
+    n = [w.count(" ") + 1 if w else 0 for w in words]
+    opens = [i == 0 or "\n" in text[spans[i - 1][1] : a] for i, (a, _) in enumerate(spans)] + [True]
+    told = [i for i, size in enumerate(n) if size]
+    found = {(i, i) for i in told if n[i] >= min_words}
+    for at, i in enumerate(told):
+        if n[i] >= min_words:
+            continue
+        for step in (1, -1):
+            total, end = n[i], at
+            while total < min_words and 0 <= end + step < len(told):
+                end += step
+                total += n[told[end]]
+            if total >= min_words:
+                found.add((min(i, told[end]), max(i, told[end])))
+    # Units without words, such as rules, go with what stands on both sides of them.
+    found.update((i, j) for i, j in zip(told, told[1:]) if j > i + 1 and n[i] + n[j] >= min_words)
+    heads = [i for i, first in enumerate(opens) if first]
+    found.update((i, j - 1) for i, j in zip(heads, heads[1:]) if sum(n[i:j]) >= min_words)
+    return [(a, b, size) for (a, b), size in zip(spans, n)], [(i, j, words[i] if i == j else "|".join(words[i : j + 1]), opens[i] and opens[j + 1]) for i, j in sorted(found)]
+
+
+def repeated_spans(text: str, late: set[int], min_words: int = MIN_WORDS, min_stretch: int = MIN_STRETCH) -> list[tuple[int, int]]:
+    """Start and end of the units to remove; ``late`` has the places of passages that an earlier text holds."""
+    units, found = passages(text, min_words)
+    repeated, whole, last = set(), set(), {}
+    for place, (i, j, told, lines) in enumerate(found):
+        if place in late or told in last:
+            # What overlaps the first occurrence in the same text belongs to that.
+            again = range(i if place in late else max(i, last[told] + 1), j + 1)
+            repeated.update(again)
+            if lines:
+                whole.update(again)
+        last.setdefault(told, j)
+    if not repeated:
+        return []
+    stretches = [[]]
+    for i in range(len(units)):
+        if i in repeated:
+            stretches[-1].append(i)
+        elif stretches[-1]:
+            stretches.append([])
+    return [units[i][:2] for s in stretches for long in [sum(units[i][2] for i in s) >= min_stretch] for i in s if long or i in whole]
 
 
 def without(text: str | None, spans: list[tuple[int, int]]) -> str | None:
@@ -68,9 +105,9 @@ def remove_repeated_passages(
             rows = []
             for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 first = {}
-                for place, (_, _, _, digest) in enumerate(units(t, min_words)):
-                    if digest:
-                        first.setdefault(digest, place)
+                for place, (_, _, told, _) in enumerate(passages(t, min_words)[1]):
+                    first.setdefault(told, place)
+                first = {blake2b(told.encode(), digest_size=16).digest(): place for told, place in first.items()}
                 rows += [(int.from_bytes(d[:8], "little", signed=True), int.from_bytes(d[8:], "little", signed=True), k, place) for d, place in first.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32()))], ["h1", "h2", "key", "place"])
@@ -78,15 +115,7 @@ def remove_repeated_passages(
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         out = []
         for t, late in zip(texts.to_pylist(), places.to_pylist()):
-            late, seen, stretches = set(late or ()), set(), [[]]
-            for place, (start, end, n, digest) in enumerate(units(t or "", min_words)):
-                if place in late or digest in seen:
-                    stretches[-1].append((start, end, n))
-                elif stretches[-1]:
-                    stretches.append([])
-                if digest:
-                    seen.add(digest)
-            spans = [(a, b) for s in stretches if sum(n for *_, n in s) >= min_stretch for a, b, _ in s]
+            spans = repeated_spans(t or "", set(late or ()), min_words, min_stretch)
             out.append({"text": without(t, spans), "spans": [{"start": a, "end": b} for a, b in spans]})
         return pa.array(out, pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 

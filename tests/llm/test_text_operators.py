@@ -149,6 +149,22 @@ def test_repeated_passage_stays_in_its_first_document_only(spark):
         assert "".join(own[i][s["start"] : s["end"]] for s in got[i]["removed"]) == "".join(re.findall(r"[A-Z][^.]*\.", shared))
 
 
+def test_repeated_lines_and_lists_of_short_lines_go_from_later_documents(spark):
+    header = "This page was made for all readers of ours"
+    items = "\n".join(prose(i + 400, 2)[:-1] for i in range(30))
+    rows = [(i, f"{prose(i + 100)}\n{header}\n{prose(i + 200)}\n{items}\n{prose(i + 300)}", "en", "a") for i in range(3)]
+    got = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(table(spark, rows)).collect()}
+    assert got[0] == rows[0][1]
+    for i in (1, 2):
+        assert got[i] == f"{prose(i + 100)}\n{prose(i + 200)}\n{prose(i + 300)}"
+
+
+def test_first_of_equal_passages_in_one_text_stays():
+    line = "one two three four five six seven eight"
+    assert repeated_passages.repeated_spans(f"{line}\n{line}\nother words", set()) == [(len(line) + 1, 2 * len(line) + 1)]
+    assert len(repeated_passages.repeated_spans("a b\n" * 20, set())) == 16
+
+
 def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
     files = [
         ("r/LICENSE", licenses.NOTICES[3][1]), ("r/a/x.py", "import os"), ("r/a/b/COPYING.txt", "This work is licensed under the GNU General Public License, version 3."),
