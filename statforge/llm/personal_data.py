@@ -20,12 +20,13 @@ from statforge.session import read_table
 KEY_SETTING = "spark.statforge.pseudonym.key"
 
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-SECRET = r"\bAKIA[0-9A-Z]{16}\b|\b(?:token|secret|api_key|password|passwd)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{12,128}"
+SECRET = r"\bAKIA[0-9A-Z]{16}\b|(?<![\p{L}\p{N}])(?i:token|secret|api[_-]?key|password|passwd)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{12,}+(?:\.[A-Za-z0-9+/_-]++)*+"
 ADDRESS = r"\b(?:\d{1,3}\.){3}\d{1,3}\b(?!\.\d)"
-DATE = r"\b\d{4}-\d{2}-\d{2}\b|\b\d{2}([./])\d{2}\1\d{4}\b"
+DATE = r"\b\d{4}-\d{2}-\d{2}(?=\b|T\d)|\b\d{2}([./])\d{2}\1\d{4}\b"
 SOCIAL = r"\b\d{3}-\d{2}-\d{4}\b"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}\b|\(\d{3}\) ?\d{3}-\d{4}\b|\b\d{3}-\d{3}-\d{4}\b"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# A run of digit groups, which may hold other numbers beside a card; it ends where a date, social or phone number starts.
+CARD = r"(?<!\d)\d(?:\d|[ -](?!\d{4}-\d{2}-\d{2}(?!\d)|\d{3}-\d{2,3}-\d{4}(?!\d))\d){12,}+"
 PERSONAL = "|".join([MAIL, SECRET, ADDRESS, DATE, SOCIAL, PHONE, CARD])
 # A text without any of these characters holds nothing that the patterns find.
 HINT = "[0-9@=:]"
@@ -96,25 +97,63 @@ def _refilled(form: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(form)), char), "")
 
 
+def _is_card(digits: Column) -> Column:
+    return F.when(F.length(digits).between(13, 19), card_sum(digits) % 10 == 0).otherwise(F.lit(False))
+
+
+def card_pieces(run: Column) -> Column:
+    """A run of digit groups cut into cards, other groups and what separates them.
+
+    A run that is no card as a whole may hold cards made of whole groups.  Where
+    such overlap, 16 digits go before other lengths, then the first and longest.
+    """
+    def cut(parts: Column) -> Column:
+        n = F.size(parts)
+
+        def ends(i: Column) -> Column:
+            return F.transform(F.sequence(i, F.least(n, i + 36), F.lit(2)), lambda j: F.struct(i.alias("i"), j.alias("j"), _digits(F.array_join(F.slice(parts, i, j - i + 1), "")).alias("digits")))
+
+        def ranked(c: Column) -> Column:
+            return F.struct((F.length(c["digits"]) != 16).alias("rare"), c["i"].alias("i"), (-c["j"]).alias("end"))
+
+        cards = F.array_sort(F.transform(F.filter(F.flatten(F.transform(F.sequence(F.lit(1), n, F.lit(2)), ends)), lambda c: _is_card(c["digits"])), ranked))
+        none = F.filter(cards, lambda c: F.lit(False))
+        apart = F.aggregate(cards, none, lambda kept, c: F.when(F.exists(kept, lambda k: (k["i"] <= -c["end"]) & (c["i"] <= -k["end"])), kept).otherwise(F.concat(kept, F.array(c))))
+
+        def piece(kept: Column) -> Column:
+            def at(place: Column) -> Column:
+                card = F.filter(kept, lambda k: place.between(k["i"], -k["end"]))
+                return F.when(F.size(card) == 0, parts[place - 1]).when(card[0]["i"] == place, F.array_join(F.slice(parts, place, -card[0]["end"] - place + 1), "")).otherwise("")
+
+            return F.filter(F.transform(F.sequence(F.lit(1), n), at), lambda p: p != "")
+
+        return let(apart, piece)
+
+    return F.when(_is_card(_digits(run)), F.array(run)).otherwise(let(F.regexp_extract_all(run, F.lit(r"\d+|\D"), F.lit(0)), cut))
+
+
 def _card(found: Column, key: str) -> Column:
     digits = _digits(found)
     body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     check = let(body, lambda b: F.concat(b, F.pmod(-card_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
-    return F.when((F.length(digits) <= 19) & (card_sum(digits) % 10 == 0), let(check, lambda c: _refilled(found, c))).otherwise(found)
+    return F.when(_is_card(digits), let(check, lambda c: _refilled(found, c))).otherwise(found)
 
 
 def _date(found: Column, key: str) -> Column:
-    day_first = found.rlike(r"^\d{2}\D")
+    year_last = found.rlike(r"^\d{2}\D")
     split = F.substring(found, 3, 1)
-    iso = F.when(day_first, F.concat_ws("-", F.substring(found, 7, 4), F.substring(found, 4, 2), F.substring(found, 1, 2))).otherwise(found)
+    # The day comes first, or the month where only that makes a date.
+    month_first = year_last & F.concat_ws("-", F.substring(found, 7, 4), F.substring(found, 4, 2), F.substring(found, 1, 2)).try_cast("date").isNull()
+    day, month = F.when(month_first, F.substring(found, 4, 2)).otherwise(F.substring(found, 1, 2)), F.when(month_first, F.substring(found, 1, 2)).otherwise(F.substring(found, 4, 2))
+    iso = F.when(year_last, F.concat_ws("-", F.substring(found, 7, 4), month, day)).otherwise(found)
     first = F.lit(FIRST_DAY).cast("date")
     number = F.datediff(iso.try_cast("date"), first)
     a, b = (F.lit(x).cast("bigint") for x in DAY_HALVES)
 
     def shown(n: Column) -> Column:
         other = F.date_add(first, n.cast("int")).cast("string")
-        turned = F.concat(F.substring(other, 9, 2), split, F.substring(other, 6, 2), split, F.substring(other, 1, 4))
-        return F.when(day_first, turned).otherwise(other)
+        day, month, year = F.substring(other, 9, 2), F.substring(other, 6, 2), F.substring(other, 1, 4)
+        return F.when(month_first, F.concat(month, split, day, split, year)).when(year_last, F.concat(day, split, month, split, year)).otherwise(other)
 
     known = number.between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1)
     return F.when(known, let(permuted(number.cast("bigint"), a, b, key, "date"), shown)).otherwise(found)
@@ -143,9 +182,10 @@ def _mail(found: Column, key: str) -> Column:
 
 
 def _secret(found: Column, key: str) -> Column:
-    value = F.regexp_extract(found, r"[A-Za-z0-9+/_-]+$", 0)
+    value = F.regexp_extract(found, r"[A-Za-z0-9+/_.-]+$", 0)
     digest = _keyed(key, F.lit("secret"), value)
-    other = F.substring(F.concat(digest, F.reverse(digest)), F.lit(1), F.length(value))
+    both = F.concat(digest, F.reverse(digest))
+    other = F.substring(F.repeat(both, F.ceil(F.length(value) / 128).cast("int")), F.lit(1), F.length(value))
     kept = F.substring(found, F.lit(1), F.length(found) - F.length(value))
     return F.when(found.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(digest, 1, 16)))).otherwise(F.concat(kept, other))
 
@@ -172,15 +212,19 @@ def hide_personal_data(docs: DataFrame, key: str, text: str = "text", into: str
     table gives an empty table.  A column that is called as ``into`` is replaced.
     """
     source = F.col(text)
-    found = F.regexp_extract_all(source, F.lit(PERSONAL), F.lit(0))
-    between = F.split(source, PERSONAL)
+    matches = F.regexp_extract_all(source, F.lit(PERSONAL), F.lit(0))
+    pieces = F.transform(matches, lambda m: F.when(m.rlike(r"^\d[\d -]{12,}$") & ~m.rlike(r"^(\d{3}-){2}\d{4}$"), card_pieces(m)).otherwise(F.array(m)))
 
     def joined(pair: Column) -> Column:
         pieces = F.zip_with(pair["between"], pair["new"], lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
         changed = F.size(F.filter(F.zip_with(pair["found"], pair["new"], lambda a, b: a != b), lambda x: x))
         return F.struct(F.array_join(pieces, "").alias("text"), changed.alias("n"))
 
-    parts = let(found, lambda f: F.struct(f.alias("found"), F.transform(f, lambda m: pseudonym(m, key)).alias("new"), between.alias("between")))
+    def between(pieces: Column) -> Column:
+        """What stands before each piece and after the last: nothing between pieces of one match."""
+        return F.flatten(F.zip_with(F.split(source, PERSONAL), pieces, lambda b, p: F.concat(F.array(b), F.array_repeat(F.lit(""), F.coalesce(F.size(p), F.lit(1)) - 1))))
+
+    parts = let(pieces, lambda p: let(F.flatten(p), lambda f: F.struct(f.alias("found"), F.transform(f, lambda m: pseudonym(m, key)).alias("new"), between(p).alias("between"))))
     done = F.when(source.rlike(HINT), let(parts, joined)).otherwise(F.struct(source.alias("text"), F.lit(0).alias("n")))
     out = docs.withColumn("__hidden", done)
     columns = [F.col("__hidden.text").alias(text) if c == text else docs[c] for c in docs.columns if c != into]

@@ -138,6 +138,21 @@ def test_personal_data_keeps_its_format_and_links(spark):
     assert rows[1]["text"] == f"x {card} y"
 
 
+def test_personal_data_is_found_beside_other_numbers_and_in_other_forms(spark):
+    card, long = "4111 1111 1111 1111", "Ab1" * 60  # all values are made up for this test
+    texts = [
+        f"{card} 12/27", f"{card} 123", "order 12 4111111111111111", f"1234 {card} 12", f"{card} {card}", f"Password: {long}", f"API_KEY={long}",
+        "1985-03-14T09:30", "03/14/1985", "7 1985-03-14 1234 5678",
+    ]
+    rows = personal_data.hide_personal_data(table(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]), "k").orderBy("doc_id").collect()
+    new = [r["text"] for r in rows]
+    assert [r["n_hidden"] for r in rows] == [1, 1, 1, 1, 2, 1, 1, 1, 1, 1]
+    other = new[0][: len(card)]
+    assert other != card and new[:5] == [f"{other} 12/27", f"{other} 123", f"order 12 {other.replace(' ', '')}", f"1234 {other} 12", f"{other} {other}"]
+    assert new[5].startswith("Password: ") and new[6].startswith("API_KEY=") and not any("Ab1" in t for t in new[5:7]) and list(map(len, new)) == list(map(len, texts))
+    assert new[7].endswith("T09:30") and not any("1985" in t for t in new[7:])
+
+
 def test_repeated_passage_stays_in_its_first_document_only(spark):
     shared = " ".join(prose(s, 12).capitalize() for s in range(50, 56))
     rows = [(i, f"{prose(i + 100)}\nAb c{i}. {shared} {prose(i + 200)}", "en", "a") for i in range(6)] + [(9, prose(300), "en", "a")]
