@@ -29,12 +29,13 @@ LABELLED_PAGES = 5000
 ASIDE = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea", "iframe", "svg", "canvas", "object", "audio", "video", "dialog", "menu"}
 # Elements whose content is no markup and ends at their own end tag.
 RAW = "script|style|textarea|title|noscript|iframe|xmp"
-# Words in class names, ids and roles that mark menus, notices, adverts, comments and the like.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promotion|recommended|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Words in class names, ids and roles that mark menus, notices, adverts, comments and the like, and words that may stand beside them.
+ASIDE_WORD = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promotion|recommended|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)"
 )
+BESIDE = r"(?:site|area|list|section)"
+ASIDE_NAME = re.compile(rf"(?:{BESIDE}[_-]+)*{ASIDE_WORD}(?:[_-]+(?:{ASIDE_WORD}|{BESIDE}))*", re.IGNORECASE)
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header",
     "hgroup", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
@@ -42,7 +43,16 @@ BLOCKS = {
 SPACES = {"br", "td", "th", "option", "img", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>", re.DOTALL | re.IGNORECASE)
-ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+# Elements that end where others start, unless one of the limits stands between them.
+LIMITS = {"table", "caption", "td", "th", "button", "object", "template"}
+PARAGRAPH = ({"p"}, LIMITS)
+SECTIONS = LIMITS | {"ul", "ol", "menu", "dl", "section", "article", "main", "aside", "nav", "blockquote", "form"}
+ENDED_BY = {tag: [PARAGRAPH] for tag in (BLOCKS | {"aside", "dialog", "footer", "form", "menu", "nav"}) - {"body", "caption", "html", "tbody", "tfoot", "thead", "tr"}} | {
+    "li": [({"li"}, SECTIONS), PARAGRAPH],
+    "dt": [({"dt", "dd"}, SECTIONS), PARAGRAPH],
+    "dd": [({"dt", "dd"}, SECTIONS), PARAGRAPH],
+}
 SPACE = re.compile(r"\s+")
 
 
@@ -52,21 +62,60 @@ def _set_apart(tag: str, attributes: str, within: bool) -> bool:
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
     for name, value in ATTRIBUTE.findall(attributes):
-        value = value.strip("\"'")
-        if name.lower() in ("class", "id", "role"):
-            if ASIDE_NAMES.search(value):
+        name, value = name.lower(), value.strip("\"'")
+        if name in ("class", "id", "role"):
+            if any(ASIDE_NAME.fullmatch(word) for word in value.split()):
                 return True
-        elif name.lower() == "hidden" or value.lower() == "true" or re.search(r"display\s*:\s*none", value, re.IGNORECASE):
+        elif name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and re.search(r"display\s*:\s*none", value, re.IGNORECASE):
             return True
     return False
 
 
+def _end_before(open_tags: list[tuple], tag: str) -> None:
+    """Close the elements that HTML ends where ``tag`` starts."""
+    for ended, limits in ENDED_BY.get(tag, ()):
+        for i in range(len(open_tags) - 1, -1, -1):
+            if open_tags[i][0] in ended:
+                del open_tags[i:]
+                break
+            if open_tags[i][0] in limits:
+                break
+
+
+def _end(open_tags: list[tuple], tag: str) -> None:
+    at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
+    if at is not None:
+        del open_tags[at:]
+
+
+def _around_main_text(html: str) -> set[int]:
+    """Where the elements start that contain the page's first ``main`` or first ``article``."""
+    wanted = {tag for tag in ("main", "article") if re.search(f"<{tag}\\b", html, re.IGNORECASE)}
+    open_tags: list[tuple[str, int]] = []
+    around: set[int] = set()
+    for m in TOKEN.finditer(html) if wanted else ():
+        tag = (m[3] or "").lower()
+        if m[2]:
+            _end(open_tags, tag)
+        elif tag:
+            _end_before(open_tags, tag)
+            if tag in wanted:
+                around.update(start for _, start in open_tags)
+                wanted.remove(tag)
+                if not wanted:
+                    break
+            if tag not in VOID and not m[4].endswith("/"):
+                open_tags.append((tag, m.start()))
+    return around
+
+
 def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
     """The page as (tag, text, marked): a tag with an empty text, or a text with an empty tag.
 
     ``marked`` tells whether the page itself marks the place as main text.  What is set apart is left out.
     """
     open_tags: list[tuple[str, bool, bool]] = []
+    around = _around_main_text(html)
     end = 0
 
     def state() -> tuple[bool, bool]:
@@ -81,14 +130,14 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
         if not tag:
             continue
         if m[2]:
-            at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if at is not None:
-                del open_tags[at:]
+            _end(open_tags, tag)
             apart = apart and state()[0]
             if not apart:
                 yield tag, "", marked and state()[1]
         else:
-            apart = apart or _set_apart(tag, m[4], marked)
+            _end_before(open_tags, tag)
+            apart, marked = state()
+            apart = apart or m.start() not in around and _set_apart(tag, m[4], marked)
             if not apart:
                 yield tag, "", marked
             if tag not in VOID and not m[4].endswith("/"):

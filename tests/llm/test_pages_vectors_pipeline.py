@@ -22,6 +22,15 @@ def test_main_text_without_menus_adverts_and_comments(spark):
     assert pages.extract_main_text(df.where("false"), pages.learned_scores(df.where("false"))).collect() == []
 
 
+def test_main_text_stays_in_spite_of_names_and_open_paragraphs():
+    scores = {"": 1.0}
+    for name in ("content-sidebar-wrap", "no-sidebar", "sidebar"):
+        assert pages.main_text(f'<div class="{name}"><main><p>All of the words stay here.</main></div>', scores) == "All of the words stay here."
+    assert pages.main_text('<p>Walk to <a href="/hidden-lake">the lake</a> and <b data-hidden="false">swim</b> there.', scores) == "Walk to the lake and swim there."
+    assert pages.main_text('<p class="notice">Not this.<p>But these words here.<ul><li class="ad">Buy<li>One more item</ul>', scores) == "But these words here.\nOne more item"
+    assert pages.main_text('<p>Some words of text.</p><div class="site-footer">Imprint</div><div hidden>Unseen</div>', scores) == "Some words of text."
+
+
 def test_near_vectors_find_nine_links_in_ten(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(300, 32))
