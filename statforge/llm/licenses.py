@@ -32,7 +32,30 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    *[
+        (name, text)
+        for name, work, title, version, date in [
+            ("GPL-2.0", "program", "GNU General Public License", "2", "June 1991"),
+            ("GPL-3.0", "program", "GNU General Public License", "3", "29 June 2007"),
+            ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1", "February 1999"),
+            ("LGPL-3.0", "library", "GNU Lesser General Public License", "3", "29 June 2007"),
+            ("AGPL-3.0", "program", "GNU Affero General Public License", "3", "19 November 2007"),
+        ]
+        for text in [
+            f"Licensed under the {title}, version {version}",
+            f"{title} Version {version}, {date}",
+            f"This {work} is free software; you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version",
+        ]
+    ],
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
 ]
+# The BSD licences begin alike.  The one of two clauses has the clause on binary forms, but none on the use of names.
+BINARY_CLAUSE, NAMES_CLAUSE = r"(?i)redistributions\W+in\W+binary\W+form", r"(?i)endorse\W+or\W+promote"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 THRESHOLD = 0.75
 
@@ -103,10 +126,12 @@ def find_licenses(
     anchor = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(_anchors(vectors, threshold)) + r")(?![\p{L}\p{N}])"
     source, name = F.col(text), F.substring_index(F.col(path), "/", -1)
     whole = F.when(F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)), F.array(source)).otherwise(F.array().cast("array<string>"))
-    stretches = F.concat(F.split(source, r"\n"), F.split(source, r"\n\s*\n"), whole)
+    stretches = F.concat(F.split(source, r"\n"), F.split(source, r"\n[^\p{L}\p{N}\n]*\n"), whole)
     near = F.array_max(F.transform(F.filter(stretches, lambda u: u.rlike(anchor)), score))
+    two_clauses = (F.col("__own.name") == "BSD-3-Clause") & source.rlike(BINARY_CLAUSE) & ~source.rlike(NAMES_CLAUSE)
     own = F.when(source.rlike(anchor), near)
     stated = files.withColumn("__own", own).withColumn("__own", F.when(F.col("__own.score") >= threshold, F.col("__own")))
+    stated = stated.withColumn("__own", F.when(two_clauses, F.col("__own").withField("name", F.lit("BSD-2-Clause"))).otherwise(F.col("__own")))
     directory = F.when(F.col(path).contains("/"), F.regexp_replace(path, r"/[^/]*$", "")).otherwise(F.when(F.col(path).isNotNull(), F.lit("")))
     stated = stated.withColumn("__directory", directory)
 

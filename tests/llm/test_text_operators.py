@@ -192,6 +192,19 @@ def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_standard_headers_get_their_own_names(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:\n * 1. Redistributions of source code must retain the above copyright notice,\n *    this list of conditions and the following disclaimer.\n * 2. Redistributions in binary form must reproduce the above copyright notice,\n *    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+    headers = {
+        "GPL-2.0": gnu.format("program", "", 2), "GPL-3.0": gnu.format("program", "", 3), "LGPL-2.1": gnu.format("library", "Lesser ", 2.1), "LGPL-3.0": gnu.format("library", "Lesser ", 3),
+        "AGPL-3.0": gnu.format("program", "Affero ", 3), "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + "\n * 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or\n *    promote products derived from this software without specific prior written permission.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted, provided that the above\n * copyright notice and this permission notice appear in all copies.",
+    }
+    files = [(name, f"/*\n * Copyright (C) 2020 Jo Doe\n *\n * {text}\n *\n * This comes without any warranty.\n */\nint x;") for name, text in headers.items()]
+    got = {r["path"]: r["license"]["name"] for r in licenses.find_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {name: name for name in headers}
+
+
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)  # so that groups are cut into blocks
     base = prose(7, 200).split()
