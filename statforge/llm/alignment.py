@@ -5,7 +5,8 @@ byte, everything before it is settled, so these common ends cut both rows of ids
 groups that cover the same bytes.  Within a group, tokens whose bytes overlap are linked.
 Over a whole corpus the links tell which token of one vocabulary stands for which of the other.
 
-Links are counted once per text and pair of ids before they leave a task.  The most frequent
+No token of either tokenizer reaches across a lone blank, so texts are lined up word by word, and
+a task remembers the words that it has met.  Links are counted once per text and pair of ids before they leave a task.  The most frequent
 pairs have a table of fixed length that goes to every task; the others meet the full table in
 a join.
 """
@@ -13,9 +14,10 @@ a join.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +33,10 @@ from statforge.session import read_table
 
 # Pairs of ids whose counts go to every task: the most frequent ones.
 FREQUENT_PAIRS = 500_000
+# Words that a task remembers between batches of texts, the longest one worth it, and how many are encoded at once.
+KNOWN_WORDS, LONGEST_WORD, WORDS_AT_ONCE = 200_000, 40, 1000
+# A blank between other characters, which is the start of a new word.
+LONE_BLANK = re.compile(r"(?<! ) (?! |\Z)")
 PAIRS = ArrayType(StructType([StructField("a", IntegerType()), StructField("b", IntegerType()), StructField("n", IntegerType())]))
 ALIGNED = StructType([StructField(c, LongType()) for c in ("n_a", "n_b", "n_groups", "n_links")] + [StructField("groups", StringType()), StructField("links", PAIRS)])
 
@@ -58,30 +64,80 @@ def piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def token_links(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[list[str], list[int]]:
-    """The groups of two token rows over the same bytes, and their links.
+def token_links(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[str], list[int], np.ndarray]:
+    """The groups of two token rows over the same bytes, and their links, each with the bytes where it ends.
 
-    ``size_a`` and ``size_b`` give the bytes of each id.  A group is written as the ids of
-    both rows, ``a1,a2|b1``.  A link is one number, ``a << 32 | b``, for every two tokens whose bytes overlap.
+    ``ends_a`` and ``ends_b`` say where the tokens end.  A group is written as the ids of both
+    rows, ``a1,a2|b1``.  A link is one number, ``a << 32 | b``, for every two tokens whose bytes overlap.
     """
-    ends_a, ends_b = list(accumulate(map(size_a.__getitem__, a))), list(accumulate(map(size_b.__getitem__, b)))
-    at_a, at_b = dict(zip(ends_a, range(1, len(a) + 1))), dict(zip(ends_b, range(1, len(b) + 1)))
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        k, m = at_a[end], at_b[end]
-        if k - i == 1 == m - j:
-            x, y = a[i], b[j]
-            links.append(x << 32 | y)
-            groups.append(f"{x}|{y}")
-        else:
-            x, y = i, j
-            while x < k:
-                links.append(a[x] << 32 | b[y])
-                # The token that ends first has no more links; two that end together close the group.
-                x, y = x + (ends_a[x] <= ends_b[y]), y + (ends_b[y] <= ends_a[x])
-            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-        i, j = k, m
-    return groups, links
+    at_a, at_b = dict(zip(ends_a.tolist(), range(1, len(a) + 1))), dict(zip(ends_b.tolist(), range(1, len(b) + 1)))
+    common = sorted(at_a.keys() & at_b.keys())
+    cuts_a, cuts_b = [0, *map(at_a.__getitem__, common)], [0, *map(at_b.__getitem__, common)]
+    names_a, names_b = [*map(str, a.tolist())], [*map(str, b.tolist())]
+    slices = zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
+    groups = [f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}" for i, k, j, m in slices]
+    # Between two neighbouring ends of either row lies the overlap of exactly one pair of tokens.
+    ends = np.union1d(ends_a, ends_b)
+    links = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
+    return common, groups, ends.tolist(), links
+
+
+class Aligner:
+    """Lines up the tokens of texts, from the contents of both tokenizers' files."""
+
+    def __init__(self, byte_model: str, piece_model_file: bytes):
+        self.first, self.second = byte_bpe(byte_model, special=False), piece_model(piece_model_file)
+        self.size_a, self.size_b = (np.array([*map(len, model.bytes_of)]) for model in (self.first, self.second))
+        self.cut = not any(re.search(b"[^ ] ", piece) for piece in self.second.bytes_of)
+        # Of a blank and the word after it: numbers of tokens and groups, the groups, the links.  None if a tokenizer changes it.
+        self.known: dict[str, tuple | None] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Line up words that are not known yet; all are encoded at once where lone blanks can part them."""
+        text = " " + " ".join(words)
+        a, b = self.first.ids(text), np.array(self.second.processor.encode(text[1:], num_threads=1), np.int64)
+        if any(b"".join(map(model.bytes_of.__getitem__, ids.tolist())) != text.encode() for model, ids in ((self.first, a), (self.second, b))):
+            if len(words) == 1:
+                self.known[words[0]] = None
+            else:
+                for half in (words[: len(words) // 2], words[len(words) // 2 :]):
+                    self.learn(half)
+            return
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        group_ends, groups, link_ends, links = token_links(a, b, ends_a, ends_b)
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        upto = np.stack([np.searchsorted(x, ends, "right") for x in (ends_a, ends_b, group_ends, link_ends)], axis=1)
+        sizes = np.diff(upto, axis=0, prepend=0)[:, :3].tolist()
+        links, g, k = links.tobytes(), 0, 0
+        for word, size, (h, m) in zip(words, sizes, upto[:, 2:].tolist()):
+            self.known[word] = *size, ";".join(groups[g:h]), links[8 * k : 8 * m]
+            g, k = h, m
+
+    def texts(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """The same for whole texts; zeros and nothing if a text is empty or changed by a tokenizer."""
+        parts = []
+        for text in texts:
+            start, *words = LONE_BLANK.split(" " + text) if self.cut else ["", text]
+            parts.append([start[1:], *words] if start else words)
+        new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.known]
+        plain = [word for word in new if self.cut and word and word[0] != " " != word[-1]]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            self.learn(plain[at : at + WORDS_AT_ONCE])
+        for word in new:
+            if word not in self.known:
+                self.learn([word])
+        for text, words in zip(texts, parts):
+            found = [*map(self.known.__getitem__, words)]
+            if not text or None in found:
+                yield 0, 0, 0, "", np.empty(0, np.int64)
+            else:
+                n_a, n_b, n_groups, groups, links = zip(*found)
+                yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del self.known[word]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
 
 
 def align(docs: DataFrame, byte_model: str, piece_model_file: bytes, text: str = "text") -> DataFrame:
@@ -98,21 +154,13 @@ def align(docs: DataFrame, byte_model: str, piece_model_file: bytes, text: str =
     kept = [c for c in docs.columns if c not in {text, *ALIGNED.names}]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = byte_bpe(byte_model, special=False), piece_model(piece_model_file)
-        bytes_a, bytes_b = first.bytes_of, second.bytes_of
-        size_a, size_b = [*map(len, bytes_a)], [*map(len, bytes_b)]
+        aligner = Aligner(byte_model, piece_model_file)
         for batch in batches:
             counts, named, keys, times, ends = [], [], [], [], [0]
-            for value in batch.column(len(kept)):
-                t = value.as_py() or ""
-                whole = (" " + t).encode()
-                a, b = (first.ids(" " + t).tolist(), second.processor.encode(t, num_threads=1)) if t else ([], [])
-                if b"".join(map(bytes_a.__getitem__, a)) != whole or b"".join(map(bytes_b.__getitem__, b)) != whole:
-                    a, b = [], []
-                groups, links = token_links(a, b, size_a, size_b)
-                pairs, n = np.unique(np.array(links, np.int64), return_counts=True)
-                counts.append((len(a), len(b), len(groups), len(links)))
-                named.append(";".join(groups))
+            for *numbers, groups, links in aligner.texts([t or "" for t in batch.column(len(kept)).to_pylist()]):
+                pairs, n = np.unique(links, return_counts=True)
+                counts.append((*numbers, len(links)))
+                named.append(groups)
                 keys.append(pairs)
                 times.append(n)
                 ends.append(ends[-1] + len(pairs))
