@@ -96,7 +96,8 @@ class Aligner:
         """Line up words that are not known yet; all are encoded at once where lone blanks can part them."""
         text = " " + " ".join(words)
         a, b = self.first.ids(text), np.array(self.second.processor.encode(text[1:], num_threads=1), np.int64)
-        if any(b"".join(map(model.bytes_of.__getitem__, ids.tolist())) != text.encode() for model, ids in ((self.first, a), (self.second, b))):
+        whole = text.encode()
+        if any(b"".join(map(model.bytes_of.__getitem__, ids.tolist())) != whole for model, ids in ((self.first, a), (self.second, b))):
             if len(words) == 1:
                 self.known[words[0]] = None
             else:
@@ -117,6 +118,9 @@ class Aligner:
         """The same for whole texts; zeros and nothing if a text is empty or changed by a tokenizer."""
         parts = []
         for text in texts:
+            if self.cut and "  " not in f" {text} ":  # every blank is a lone one
+                parts.append(text.split(" "))
+                continue
             start, *words = LONE_BLANK.split(" " + text) if self.cut else ["", text]
             parts.append([start[1:], *words] if start else words)
         new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.known]
