@@ -70,12 +70,19 @@ def phone_lines_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     return quarantine_lines(tagged_lines(spark, data_dir), f"{base}/valid", f"{base}/quarantine")
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its numeric features and price class, and whether it is valid for the classifiers."""
+    return parse_lines(lines, "line", FIELDS, NUMERIC_KINDS, required=FEATURES + [LABEL])
+
+
+def high_price():
+    """1 when the price class is at least 1, else 0."""
+    return F.when(F.col(LABEL) >= 1, F.lit(1)).otherwise(F.lit(0))
+
+
 def labelled_rows(lines: DataFrame) -> DataFrame:
     """Valid lines as (features..., y) with y = 1 when price_range >= 1."""
-    parsed = parse_lines(lines, "line", FIELDS, NUMERIC_KINDS, required=FEATURES + [LABEL])
-    return parsed.where("_valid").select(
-        *FEATURES, F.when(F.col(LABEL) >= 1, F.lit(1)).otherwise(F.lit(0)).alias("y")
-    )
+    return parsed_lines(lines).where("_valid").select(*FEATURES, high_price().alias("y"))
 
 
 def _score(test: DataFrame, score) -> DataFrame:
@@ -92,21 +99,24 @@ def _report(train_rows: int, scored: DataFrame) -> DataFrame:
     )
 
 
-def logistic_job(train_lines: DataFrame, test_lines: DataFrame) -> DataFrame:
+def logistic_fit(train_lines: DataFrame) -> inference.LogisticFit:
     """L2 logistic regression without intercept, penalty on standardised weights."""
     train, _ = cached_for_iterations(labelled_rows(train_lines))
     try:
         sd = train.agg(*[F.stddev_samp(f).alias(f) for f in FEATURES]).first()
         scale = np.array([float(sd[f]) if sd[f] is not None else 0.0 for f in FEATURES])
         penalty = (LOGISTIC_REG / 2.0) * scale**2
-        fit = inference.logistic_newton(
+        return inference.logistic_newton(
             train, "y", {f: F.col(f) for f in FEATURES}, intercept=False, penalty=penalty, tol=1e-13
         )
-        n_train = fit.n
     finally:
         train.unpersist()
-    test = labelled_rows(test_lines)
-    return _report(n_train, _score(test, fit.linear_predictor()))
+
+
+def logistic_job(train_lines: DataFrame, test_lines: DataFrame) -> DataFrame:
+    """Train on one set of lines and report precision, recall and F1 on the other."""
+    fit = logistic_fit(train_lines)
+    return _report(fit.n, _score(labelled_rows(test_lines), fit.linear_predictor()))
 
 
 def phone_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ SPACE = r"[ ]*+"
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def line_pattern(names: Sequence[str], kinds: Mapping[str, str], required: Sequence[str], sep: str = ",") -> str:
