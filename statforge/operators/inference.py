@@ -140,6 +140,58 @@ def logistic_newton(
     return LogisticFit(names, st["beta"], h, int(st["n"]), st["it"], design)
 
 
+def logistic_without_folds(
+    df: DataFrame, label: str, features: Mapping[str, Column], fold: str, n_folds: int, max_iter: int = 100, tol: float = 1e-7
+) -> np.ndarray:
+    """Unpenalised logistic coefficients for each fold, fitted on the rows outside it.
+
+    ``fold`` holds 1 to ``n_folds``.  All fits share every pass over the rows: a step is one Spark
+    job whose state has one coefficient vector per fold, however many folds there are.  Returns one
+    row per fold, intercept first.  Raises as :func:`logistic_newton` does.
+    """
+    design = _design(features, True)
+    k, folds = len(design), np.arange(1, n_folds + 1)
+    data, _ = cached_for_iterations(
+        df.select(*[c.alias(f"_x{i}") for i, c in enumerate(design.values())], F.col(label).cast("double").alias("_y"), F.col(fold).cast("double").alias("_f"))
+    )
+
+    def partial(a, st):
+        x, y = np.stack([a[f"_x{i}"] for i in range(k)], axis=1), a["_y"][:, None]
+        used = a["_f"][:, None] != folds
+        p = 1.0 / (1.0 + np.exp(-(x @ st["beta"].T)))
+        squares = (x[:, :, None] * x[:, None, :]).reshape(len(x), k * k)
+        return {"g": (used * (y - p)).T @ x, "h": (used * p * (1.0 - p)).T @ squares, "n": used.sum(axis=0), "s": (used * y).sum(axis=0)}
+
+    def step(st, sums):
+        if np.any((sums["s"] == 0) | (sums["s"] == sums["n"])):
+            return st | {"error": "logistic fit needs both classes among the rows outside each fold"}, True
+        hessian = sums["h"].reshape(-1, k, k)
+        if np.any(np.linalg.cond(hessian) > 1e15):
+            return st | {"error": "singular design matrix in logistic fit"}, True
+        delta = np.linalg.solve(hessian, sums["g"][:, :, None])[:, :, 0]
+        beta = st["beta"] + delta
+        if not np.all(np.abs(beta) < 1e6) or st["it"] >= max_iter:
+            return st | {"error": "logistic fit diverged; the classes may be separated"}, True
+        # Newton steps square the error, so after one as small as tol the estimate is as exact as it gets.
+        return {"beta": beta, "it": st["it"] + 1}, bool(np.all(np.abs(delta) <= tol * (1.0 + np.abs(beta))))
+
+    try:
+        st = iterate(data, [*(f"_x{i}" for i in range(k)), "_y", "_f"], {"beta": np.zeros((n_folds, k)), "it": 0}, partial, step)
+    finally:
+        data.unpersist()
+    if "error" in st:
+        raise ValueError(st["error"])
+    return st["beta"]
+
+
+def fold_probability(features: Mapping[str, Column], beta: np.ndarray, fold: str) -> Column:
+    """The probability that the model of a row's own fold gives to label 1."""
+    eta = F.lit(0.0)
+    for x, per_fold in zip(_design(features, True).values(), beta.T):
+        eta += F.get(F.array(*[F.lit(float(b)) for b in per_fold]), F.col(fold) - 1) * x
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+
+
 def normal_two_sided_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,8 @@ def rmse(label: str, pred: str) -> Column:
     return F.sqrt(F.avg(e * e))
 
 
-def _score_table(df: DataFrame, label: str, score: str) -> DataFrame:
-    return df.groupBy(F.col(score).cast("double").alias("threshold")).agg(
+def _score_table(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    return df.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("_neg"),
     )
@@ -85,18 +87,19 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     return curve.unionByName(origin)
 
 
-def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Area under the ROC curve, tied scores counting half."""
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Area under the ROC curve, tied scores counting half; one row, or one per group of ``by``."""
     scored = df.where(F.col(score).isNotNull())
-    tab = _score_table(scored, label, score)
-    cum = running_total(tab, ["threshold"], ["_pos"], out=["_cp"], descending=True)
+    tab = _score_table(scored, label, score, by)
+    cum = running_total(tab, ["threshold"], ["_pos"], partition_by=by, out=["_cp"], descending=True)
     above = F.col("_cp") - F.col("_pos")
-    agg = cum.agg(
+    agg = cum.groupBy(*by).agg(
         F.sum("_pos").alias("n_pos"),
         F.sum("_neg").alias("n_neg"),
         F.sum(F.col("_neg").cast("double") * (above.cast("double") + F.lit(0.5) * F.col("_pos"))).alias("_u"),
     )
     return agg.select(
+        *by,
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("long").alias("n_neg"),
         F.when(

@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statforge.functions.keyed import keyed_uniform
 from statforge.functions.scalar import indicator, recode, to_numeric
 from statforge.operators import describe, inference, metrics
+from statforge.operators.ordering import row_index
 from statforge.operators.sampling import index_copies, sample_exact
-from statforge.session import read_table
+from statforge.session import checkpoint_dir, read_table
 from statforge.sources.csv import read_csv_inferred, write_csv, write_table
 
 DEFAULT_SEED = 42
 SAMPLE_SIZE = 1000
+FOLDS = 10
 # Readable labels of the work types; any other value counts as private work.
 WORK_LABELS = {
     "children": "Children",
@@ -211,3 +214,26 @@ def stroke_sample_roc_auc(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     rows = sample_analysis_rows(spark, data_dir, seed)
     fit = inference.logistic_newton(rows, "stroke", model_features())
     return metrics.roc_auc(rows.select("stroke", fit.probability().alias("probability")), "stroke", "probability")
+
+
+def patient_folds(rows: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``fold``, 1 to ``folds``: a random fold for each distinct id, as equal in size as can be."""
+    ids = rows.select("id").distinct().withColumn("_u", keyed_uniform(seed, "stroke_folds", "id"))
+    placed = row_index(ids, ["_u", "id"], out="_place")
+    return rows.join(placed.select("id", (F.pmod(F.col("_place") - 1, F.lit(folds)) + 1).cast("int").alias("fold")), "id")
+
+
+def stroke_cross_validation(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Ten-fold cross-validation: AUC and log loss of the stroke model on patients it was not fitted on."""
+    checkpoint_dir(spark)
+    rows = patient_folds(analysis_rows(spark, data_dir), FOLDS, seed).checkpoint()
+    beta = inference.logistic_without_folds(rows, "stroke", model_features(), "fold", FOLDS)
+    scored = rows.select("fold", "stroke", inference.fold_probability(model_features(), beta, "fold").alias("p"))
+    observed = F.when(F.col("stroke") == 1, F.col("p")).otherwise(1 - F.col("p"))
+    tests = scored.groupBy("fold").agg(F.count("*").alias("n_test"), F.avg(-F.log(observed)).alias("log_loss"))
+    area = metrics.roc_auc(scored, "stroke", "p", by=["fold"]).select("fold", "n_pos", "auc")
+    every = spark.range(1, FOLDS + 1).select(F.col("id").cast("int").alias("fold"))
+    n_test, n_pos = (F.coalesce(c, F.lit(0)).cast("long") for c in ("n_test", "n_pos"))
+    return every.join(tests, "fold", "left").join(area, "fold", "left").select(
+        "fold", (F.lit(rows.count()) - n_test).alias("n_train"), n_test.alias("n_test"), n_pos.alias("n_pos"), "auc", "log_loss"
+    )

@@ -77,3 +77,23 @@ def test_penalised_fit_matches_numpy(spark):
         h = (x * (p * (1 - p))[:, None]).T @ x / 300 + 2 * np.diag(lam)
         w -= np.linalg.solve(h, g)
     assert fit.coef == pytest.approx(w, abs=1e-10)
+
+
+def test_fits_outside_folds_equal_separate_fits(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(600, 2))
+    y = (rng.random(600) < 1 / (1 + np.exp(-(x @ np.array([1.0, -0.7]) - 0.5)))).astype(int)
+    df = spark.createDataFrame([(float(a), float(b), int(c), i % 4 + 1) for i, ((a, b), c) in enumerate(zip(x, y))], "a double, b double, y int, fold int")
+    features = {"a": F.col("a"), "b": F.col("b")}
+    beta = inference.logistic_without_folds(df, "y", features, "fold", 4)
+    for fold in range(1, 5):
+        alone = inference.logistic_newton(df.where(F.col("fold") != fold), "y", features)
+        assert beta[fold - 1] == pytest.approx(alone.coef, abs=1e-9)
+        own = df.where(F.col("fold") == fold).select(alone.probability().alias("p"), inference.fold_probability(features, beta, "fold").alias("q"))
+        assert all(r["p"] == pytest.approx(r["q"], abs=1e-9) for r in own.collect())
+
+
+def test_folds_without_one_class_are_an_error(spark):
+    df = spark.createDataFrame([(float(i), int(i == 3), i % 2 + 1) for i in range(10)], "x double, y int, fold int")
+    with pytest.raises(ValueError):
+        inference.logistic_without_folds(df, "y", {"x": F.col("x")}, "fold", 2)
