@@ -26,6 +26,7 @@ from statforge.session import checkpoint_dir
 
 
 def _cheb(z: Column, m: int) -> Column:
+    """The Chebyshev polynomial of degree ``m`` for ``z`` from -1 to 1."""
     zc = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), z))
     if m == 0:
         return F.lit(1.0)
@@ -46,12 +47,10 @@ class PolynomialFits:
         return (x - F.lit(self.lo)) * F.lit(2.0 / (self.hi - self.lo)) - F.lit(1.0)
 
     def predict(self, x: Column, degree: int) -> Column:
-        z = self.scaled(x)
-        c = self.coefs[degree]
-        expr = None
-        for j, cj in enumerate(c):
-            part = F.lit(float(cj)) * _cheb(z, j)
-            expr = part if expr is None else expr + part
+        z, expr = self.scaled(x), F.lit(0.0)
+        # Powers of z also hold outside the training range, where z leaves [-1, 1].
+        for power in reversed(np.polynomial.chebyshev.cheb2poly(self.coefs[degree])):
+            expr = expr * z + F.lit(float(power))
         return expr
 
 

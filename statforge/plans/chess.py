@@ -9,6 +9,9 @@ Five regressor families are then compared on one seeded 50/50 split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -163,7 +166,7 @@ def krk_area_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Regression rows with ``split`` 'train' (floor(n / 2) rows) or 'test'."""
-    rows = regression_rows(spark, data_dir).select("line_no", "area", "true_value")
+    rows = regression_rows(spark, data_dir).select("line_no", "result", "area", "true_value")
     checkpoint_dir(spark)
     rows = rows.checkpoint(eager=True)
     n = rows.count()
@@ -181,16 +184,16 @@ def _shared_split(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFr
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
-def polynomial_sweep(train: DataFrame, test: DataFrame) -> DataFrame:
+def polynomial_sweep(train: DataFrame, test: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     fits = fit_polynomials(train, "area", "true_value", POLY_DEGREES)
     x = F.col("area").cast("double")
     aggs = [
         F.sqrt(F.avg(F.pow(F.col("true_value") - fits.predict(x, d), 2))).alias(f"r{d}") for d in POLY_DEGREES
     ]
-    row = test.agg(*aggs)
+    row = test.groupBy(*by).agg(*aggs)
     return row.select(
-        F.explode(F.array(*[F.struct(F.lit(d).alias("degree"), F.col(f"r{d}").alias("rmse")) for d in POLY_DEGREES])).alias("s")
-    ).select("s.*")
+        *by, F.explode(F.array(*[F.struct(F.lit(d).alias("degree"), F.col(f"r{d}").alias("rmse")) for d in POLY_DEGREES])).alias("s")
+    ).select(*by, "s.*")
 
 
 def krk_polynomial_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -198,11 +201,11 @@ def krk_polynomial_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     return polynomial_sweep(*_shared_split(spark, data_dir, seed))
 
 
-def knn_sweep(train: DataFrame, test: DataFrame) -> DataFrame:
+def knn_sweep(train: DataFrame, test: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     preds = knn_mean_by_value(train, test, "area", "true_value", "line_no", max(KNN_KS))
-    joined = join_per_key(test.select(F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
-    return joined.groupBy("k").agg(metrics.rmse("true_value", "prediction").alias("rmse")).select(
-        F.col("k").cast("int"), "rmse"
+    joined = join_per_key(test.select(*by, F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
+    return joined.groupBy(*by, "k").agg(metrics.rmse("true_value", "prediction").alias("rmse")).select(
+        *by, F.col("k").cast("int"), "rmse"
     )
 
 
@@ -211,10 +214,10 @@ def krk_knn_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return knn_sweep(*_shared_split(spark, data_dir, seed))
 
 
-def tree_rmse(train: DataFrame, test: DataFrame) -> DataFrame:
+def tree_rmse(train: DataFrame, test: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     preds = tree_predictions(train, test, "area", "true_value")
-    joined = join_per_key(test.select(F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
-    return joined.agg(metrics.rmse("true_value", "prediction").alias("rmse"))
+    joined = join_per_key(test.select(*by, F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
+    return joined.groupBy(*by).agg(metrics.rmse("true_value", "prediction").alias("rmse"))
 
 
 def krk_tree_regression(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -222,10 +225,10 @@ def krk_tree_regression(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return tree_rmse(*_shared_split(spark, data_dir, seed))
 
 
-def forest_sweep(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def forest_sweep(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED, by: Sequence[str] = ()) -> DataFrame:
     preds = bootstrap_forest_predictions(train, test, "area", "true_value", "line_no", FOREST_SIZES, seed)
-    joined = join_per_key(test.select(F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
-    return joined.groupBy("n_trees").agg(metrics.rmse("true_value", "prediction").alias("rmse"))
+    joined = join_per_key(test.select(*by, F.col("area").cast("double").alias("area"), "true_value"), preds, ["area"])
+    return joined.groupBy(*by, "n_trees").agg(metrics.rmse("true_value", "prediction").alias("rmse"))
 
 
 def krk_forest_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -251,7 +254,7 @@ def _svr_maps():
     return [("rbf", RbfMap1D(gamma=0.1)), ("linear", LinearMap(1)), ("poly", PolyMap1D(degree=3, coef0=1.0))]
 
 
-def svr_comparison(train: DataFrame, test: DataFrame) -> DataFrame:
+def svr_comparison(train: DataFrame, test: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     from statforge.operators.kernels import fit_primal, predict_frame
 
     # identical (area, target) pairs carry the same loss, so they are fitted once with a count
@@ -263,8 +266,8 @@ def svr_comparison(train: DataFrame, test: DataFrame) -> DataFrame:
     for name, fmap in _svr_maps():
         model = fit_primal(pairs, ["area"], "true_value", fmap, "eps", SVR_C, SVR_EPSILON, weight="n")
         preds = predict_frame(queries, ["area"], model, out="prediction")
-        joined = test.select(F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
-        r = joined.agg(metrics.rmse("true_value", "prediction").alias("rmse")).select(F.lit(name).alias("kernel"), "rmse")
+        joined = test.select(*by, F.col("area").cast("double").alias("area"), "true_value").join(preds, "area", "inner")
+        r = joined.groupBy(*by).agg(metrics.rmse("true_value", "prediction").alias("rmse")).select(*by, F.lit(name).alias("kernel"), "rmse")
         out = r if out is None else out.unionByName(r)
     return out
 
@@ -274,25 +277,32 @@ def krk_svr_comparison(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return svr_comparison(*_shared_split(spark, data_dir, seed))
 
 
-def regressor_leaderboard(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    kernels = {"rbf": 0, "linear": 1, "poly": 2}
-    kernel_order = F.create_map(*[x for k, v in kernels.items() for x in (F.lit(k), F.lit(v))])
-    parts = [
-        polynomial_sweep(train, test).select(F.lit("Polynomial").alias("family"), F.col("degree").cast("string").alias("param"),
-                                             F.col("degree").cast("int").alias("ord"), "rmse"),
-        knn_sweep(train, test).select(F.lit("K-Neighbour").alias("family"), F.col("k").cast("string").alias("param"),
-                                      F.col("k").cast("int").alias("ord"), "rmse"),
-        tree_rmse(train, test).select(F.lit("Decision Tree").alias("family"), F.lit("-").alias("param"),
-                                      F.lit(0).alias("ord"), "rmse"),
-        forest_sweep(train, test, seed).select(F.lit("Random Forest").alias("family"), F.col("n_trees").cast("string").alias("param"),
-                                               F.col("n_trees").cast("int").alias("ord"), "rmse"),
-        svr_comparison(train, test).select(F.lit("Support Vector").alias("family"), F.col("kernel").alias("param"),
-                                           kernel_order[F.col("kernel")].cast("int").alias("ord"), "rmse"),
+def class_errors(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout RMSE of every candidate of the five regressor families by the class of the position.
+
+    ``ord`` orders the candidates of a family, and ``n_test`` counts the test rows of the class.
+    """
+    kernels = {name: i for i, (name, _) in enumerate(_svr_maps())}
+    kernel_order = F.create_map(*[F.lit(x) for pair in kernels.items() for x in pair])
+    by = ["result"]
+    sweeps = {
+        "Polynomial": (polynomial_sweep(train, test, by), F.col("degree"), F.col("degree")),
+        "K-Neighbour": (knn_sweep(train, test, by), F.col("k"), F.col("k")),
+        "Decision Tree": (tree_rmse(train, test, by), F.lit("-"), F.lit(0)),
+        "Random Forest": (forest_sweep(train, test, seed, by), F.col("n_trees"), F.col("n_trees")),
+        "Support Vector": (svr_comparison(train, test, by), F.col("kernel"), kernel_order[F.col("kernel")]),
+    }
+    rows = [
+        sweep.select(F.lit(family).alias("family"), "result", param.cast("string").alias("param"), order.cast("int").alias("ord"), "rmse")
+        for family, (sweep, param, order) in sweeps.items()
     ]
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    agg = allrows.groupBy("family").agg(
+    return reduce(DataFrame.unionByName, rows).join(test.groupBy("result").agg(F.count("*").alias("n_test")), "result")
+
+
+def regressor_leaderboard(errors: DataFrame) -> DataFrame:
+    """Candidates, mean RMSE and best candidate of each family, from the errors by class."""
+    whole = F.sqrt(F.sum(F.col("n_test") * F.col("rmse") * F.col("rmse")) / F.sum("n_test"))
+    agg = errors.groupBy("family", "param", "ord").agg(whole.alias("rmse")).groupBy("family").agg(
         F.count(F.lit(1)).cast("int").alias("n_candidates"),
         F.avg("rmse").alias("_avg"),
         F.min(F.struct("rmse", "ord", "param")).alias("_best"),
@@ -303,6 +313,13 @@ def regressor_leaderboard(train: DataFrame, test: DataFrame, seed: int = DEFAULT
     )
 
 
+def krk_split_rmse_by_class(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout RMSE of each family's best candidate for positions won in two, three and four moves."""
+    errors = class_errors(*_shared_split(spark, data_dir, seed), seed).checkpoint()
+    best = regressor_leaderboard(errors).select("family", F.col("best_param").alias("param"))
+    return errors.join(best, ["family", "param"]).select("family", "result", F.col("param").alias("best_param"), "n_test", "rmse")
+
+
 def krk_regressor_leaderboard(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mean holdout RMSE and best parameter of each of five regressor families."""
-    return regressor_leaderboard(*_shared_split(spark, data_dir, seed), seed)
+    return regressor_leaderboard(class_errors(*_shared_split(spark, data_dir, seed), seed))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statforge.operators.kernels import HomogeneousPolyMap, LinearMap, PolyMap1D, RbfMap1D, fit_primal
+from statforge.plans import chess
 from statforge.operators.regression import bootstrap_forest_predictions, fit_polynomials, tree_predictions
 
 
@@ -80,3 +81,21 @@ def test_hinge_svm_separates_planted_classes(spark):
     model = fit_primal(df, ["a", "b"], "y", LinearMap(2), "hinge", 10.0, deltas=(0.5, 0.1, 0.02))
     acc = np.mean(np.sign(model.decision(x)) == y)
     assert acc >= 0.97
+
+
+def test_polynomial_holds_outside_the_training_range(spark):
+    train = spark.createDataFrame([(float(x), float(x**3 - 5 * x)) for x in range(11)], "x double, y double")
+    fits = fit_polynomials(train, "x", "y", [3])
+    found = spark.createDataFrame([(-4.0,), (12.0,)], "x double").select(fits.predict(F.col("x"), 3)).collect()
+    assert [r[0] for r in found] == pytest.approx([-44.0, 1668.0], rel=1e-9)
+
+
+def test_best_regressors_by_class_add_up_to_the_leaderboard(spark, sf001):
+    errors = chess.class_errors(*chess._shared_split(spark, sf001, 42)).checkpoint()
+    board = chess.regressor_leaderboard(errors).toPandas().set_index("family")
+    assert board["n_candidates"].to_dict() == {"Polynomial": 5, "K-Neighbour": 9, "Decision Tree": 1, "Random Forest": 9, "Support Vector": 3}
+    rows = chess.krk_split_rmse_by_class(spark, sf001).toPandas()
+    assert set(rows["result"]) == {"two", "three", "four"} and rows.groupby("family")["n_test"].sum().nunique() == 1
+    for family, own in rows.groupby("family"):
+        assert set(own["best_param"]) == {board.loc[family, "best_param"]}
+        assert (own["rmse"] ** 2 * own["n_test"]).sum() / own["n_test"].sum() == pytest.approx(board.loc[family, "best_rmse"] ** 2, rel=1e-6)
