@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -35,8 +35,8 @@ from statforge.session import read_table
 FREQUENT_PAIRS = 500_000
 # Words that a task remembers between batches of texts, the longest one worth it, and how many are encoded at once.
 KNOWN_WORDS, LONGEST_WORD, WORDS_AT_ONCE = 200_000, 40, 1000
-# A blank between other characters, which is the start of a new word.
-LONE_BLANK = re.compile(r"(?<! ) (?! |\Z)")
+# A blank that starts a new word: no blank stands before it and no white space after it.
+LONE_BLANK, OTHER_BLANK = re.compile(r"(?<! ) (?=\S)"), re.compile(r" \s")
 PAIRS = ArrayType(StructType([StructField("a", IntegerType()), StructField("b", IntegerType()), StructField("n", IntegerType())]))
 ALIGNED = StructType([StructField(c, LongType()) for c in ("n_a", "n_b", "n_groups", "n_links")] + [StructField("groups", StringType()), StructField("links", PAIRS)])
 
@@ -114,17 +114,17 @@ class Aligner:
             self.known[word] = *size, ";".join(groups[g:h]), links[8 * k : 8 * m]
             g, k = h, m
 
-    def texts(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+    def texts(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """The same for whole texts; zeros and nothing if a text is empty or changed by a tokenizer."""
         parts = []
         for text in texts:
-            if self.cut and "  " not in f" {text} ":  # every blank is a lone one
+            if self.cut and not OTHER_BLANK.search(f" {text} "):  # every blank starts a word
                 parts.append(text.split(" "))
                 continue
             start, *words = LONE_BLANK.split(" " + text) if self.cut else ["", text]
             parts.append([start[1:], *words] if start else words)
         new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.known]
-        plain = [word for word in new if self.cut and word and word[0] != " " != word[-1]]
+        plain = [word for word in new if self.cut and word and not word[0].isspace() and word[-1] != " "]
         for at in range(0, len(plain), WORDS_AT_ONCE):
             self.learn(plain[at : at + WORDS_AT_ONCE])
         for word in new:

@@ -36,7 +36,11 @@ FREQUENT_WORDS = 200_000
 ROWS = 256
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Letters and digits so new that the tokenizer may not know them yet.  Texts with one are cut at white space only.
-NEW_LETTERS = frozenset(regex.findall(r"[\p{L}\p{N}]", "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")))
+# They are looked for in short runs of code points, as every Python worker does this.
+NEW_LETTERS = frozenset(
+    c for start in range(0, sys.maxunicode, 4096)
+    for c in regex.findall(r"[\p{L}\p{N}]", "".join(c for c in map(chr, range(start, start + 4096)) if unicodedata.category(c) == "Cn"))
+)
 SPACED_WORDS = regex.compile(r"\s*\S+|\s+")
 
 

@@ -148,6 +148,16 @@ def test_alignment_equals_all_pairs_of_tokens(spark, byte_file, frequent):
         assert row["n_best"] == sum(counts[x] == highest[x[1]] for x in links) and row["count_sum"] == sum(counts[x] for x in links)
 
 
+def test_words_are_aligned_as_in_their_whole_text(byte_file):
+    aligner = alignment.Aligner(byte_file, Path(alignment.default_piece_file()).read_bytes())
+    assert aligner.cut
+    draw = random.Random(2)
+    texts = ["".join(draw.choice(["a", "b", "'s", "7", ",", " ", " ", "\n", "\t", "\u00a0", "é", "🙂"]) for _ in range(draw.randint(0, 25))) for _ in range(3000)]
+    by_word = [(*found, links.tolist()) for *found, links in aligner.texts(texts)]
+    aligner.cut, aligner.known = False, {}
+    assert by_word == [(*found, links.tolist()) for *found, links in aligner.texts(texts)]
+
+
 def test_alignment_of_no_texts(docs, byte_file):
     aligned = alignment.align(docs.limit(0), byte_file, Path(alignment.default_piece_file()).read_bytes())
     assert alignment.score_links(aligned).count() == 0
