@@ -1,22 +1,29 @@
 """Global order without a single partition.
 
 Spark tables have no row order, and a window with no ``partitionBy`` moves
-every row into one task.  :func:`running_total` instead cuts the first order
-column into ranges at approximate quantiles (a small list of literals), ranks
-or sums inside each range in parallel, and adds each range's offset, taken
-from a table with one row per range.  Row positions (:func:`row_index`),
+every row into one task.  :func:`running_total` instead cuts the order into
+ranges at approximate quantiles (a small list of literals), ranks or sums
+inside each range in parallel, and adds each range's offset, taken from a table
+with one row per range.  The cuts follow the first order column; a value that
+fills several ranges by itself is cut further by the next column.  Row positions (:func:`row_index`),
 running sums, ranks by a random key and cumulative counts all build on it.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Runs of six bytes of a text that can part it from others.
+TEXT_PARTS = 4
+
+
 def default_buckets(df: DataFrame) -> int:
     spark = df.sparkSession
     try:
@@ -56,21 +63,82 @@ def bucket_of(x: Column, bounds: Sequence[float]) -> Column:
     return build(0, len(bounds))
 
 
-def sort_proxy(df: DataFrame, col: str) -> Column:
+def sort_proxy(df: DataFrame, col: str, part: int = 0) -> Column:
     """A DOUBLE that never decreases as ``col`` increases, for cutting ranges.
 
     Numbers are used as they are; text uses its first six UTF-8 bytes read
-    as a big-endian number, which follows Spark's binary string order.
+    as a big-endian number, which follows Spark's binary string order.  Later
+    ``part`` numbers stand for the six bytes after those of the part before.
     """
     dtype = df.schema[col].dataType.simpleString()
     if dtype == "string":
-        head = F.hex(F.substring(F.encode(F.col(col), "UTF-8"), 1, 6))
+        head = F.hex(F.substring(F.encode(F.col(col), "UTF-8"), 1 + 6 * part, 6))
         return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
     if dtype in ("date", "timestamp", "timestamp_ntz"):
         return F.unix_micros(F.col(col).cast("timestamp")).cast("double")
     return F.col(col).cast("double")
 
 
+def ordered_range(df: DataFrame, order_by: Sequence[str], n_ranges: int, descending: bool = False) -> Column:
+    """Number of the range that holds a row: about ``n_ranges`` of similar size, in ``order_by`` order.
+
+    Costs one job for the first column, and one more for each further column that is needed to
+    cut frequent values.  Rows equal in all order columns stay together.
+    """
+    if n_ranges <= 1:
+        return F.lit(0)
+    keys, parts = [], [(c, part) for c in order_by for part in range(TEXT_PARTS if df.schema[c].dataType.simpleString() == "string" else 1)]
+    for c, part in parts:
+        key = sort_proxy(df, c, part)
+        # NaN is the largest number to Spark and null the smallest, so both turn round with the order
+        keys.append(F.coalesce(F.when(F.isnan(key), F.lit(-math.inf)).otherwise(-key), F.lit(math.inf)) if descending else F.coalesce(key, F.lit(-math.inf)))
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    root: dict = {}
+    # Sets of rows that still need cuts: the node of each in the tree of cuts, and its ranges.
+    group, todo = F.lit(0), {0: (root, n_ranges)}
+    for level, key in enumerate(keys):
+        before = parts[level - 1][0] if level and not parts[level][1] else None
+        same = F.min(before).eqNullSafe(F.max(before)) if before else F.lit(True)
+        found = df.select(group.alias("_g"), key.alias("_k"), *order_by).where("_g is not null").groupBy("_g").agg(
+            F.percentile_approx("_k", shares, 10000).alias("cuts"), same.alias("same")
+        ).collect()
+        further, following = {}, F.lit(None).cast("int")
+        for g, cuts, one_value in found:
+            node, n = todo[g]
+            if not one_value:
+                continue  # different values that only look alike as numbers, such as texts with a long common start
+            repeats = Counter(cuts[round(i * n_ranges / n) - 1] for i in range(1, n))
+            node["key"], node["cuts"], node["more"] = key, sorted(c for c in repeats if not math.isnan(c)), {}
+            for value, times in repeats.items():
+                if times > 1 and level + 1 < len(keys):
+                    number = len(further) + 1
+                    node["more"][value] = {}
+                    further[number] = node["more"][value], times + 1
+                    following = F.when((group == g) & (key == value), number).otherwise(following)
+        if not further:
+            break
+        group, todo = following, further
+
+    numbers = count()
+
+    def numbered(node: dict) -> Column:
+        if not node.get("cuts"):
+            return F.lit(next(numbers))
+        key, cuts = node["key"], node["cuts"]
+
+        def between(lo: int, hi: int) -> Column:
+            if lo < hi:
+                mid = (lo + hi + 1) // 2
+                return F.when(key < F.lit(cuts[mid - 1]), between(lo, mid - 1)).otherwise(between(mid, hi))
+            if lo and cuts[lo - 1] in node["more"]:
+                return F.when(key == F.lit(cuts[lo - 1]), numbered(node["more"][cuts[lo - 1]])).otherwise(F.lit(next(numbers)))
+            return F.lit(next(numbers))
+
+        return between(0, len(cuts))
+
+    return numbered(root)
+
+
 def running_total(
     df: DataFrame,
     order_by: Sequence[str],
@@ -96,22 +164,11 @@ def running_total(
     out = list(out)
     nb = n_buckets if n_buckets is not None else default_buckets(df)
 
-    work = df
-    first = order_by[0]
-    key = sort_proxy(df, first)
-    if nb <= 1:
-        bkt = F.lit(0)
-    else:
-        # NaN is the largest number to Spark, so it leads a descending order
-        reverse = F.when(F.isnan(key), F.lit(float("-inf"))).otherwise(-key)
-        work = work.withColumn("_sf_neg", reverse if descending else key)
-        bounds = range_boundaries(work, "_sf_neg", nb)
-        bkt = bucket_of(F.col("_sf_neg"), bounds)
     if descending:
         orders = [F.col(c).desc() for c in order_by]
     else:
         orders = [F.col(c).asc() for c in order_by]
-    work = work.withColumn("_sf_b", bkt)
+    work = df.withColumn("_sf_b", ordered_range(df, order_by, nb, descending))
 
     w_in = (
         Window.partitionBy(*partition_by, "_sf_b")
@@ -142,7 +199,7 @@ def running_total(
     joined = work.join(offsets, on=[*partition_by, "_sf_b"], how="inner")
     for i, name in enumerate(out):
         joined = joined.withColumn(name, F.col(f"_sf_l{i}") + F.col(f"_sf_o{i}"))
-    drop = ["_sf_b", "_sf_neg"] + local_names + [f"_sf_o{i}" for i in range(len(wcols))]
+    drop = ["_sf_b"] + local_names + [f"_sf_o{i}" for i in range(len(wcols))]
     return joined.drop(*[c for c in drop if c in joined.columns])
 
 

@@ -1,7 +1,9 @@
 """Global positions and running sums without a single-partition window."""
 
 import numpy as np
-from statforge.operators.ordering import distinct_in_order, row_index, running_total
+from pyspark.sql import functions as F
+
+from statforge.operators.ordering import distinct_in_order, ordered_range, row_index, running_total
 
 
 def test_row_index_matches_sort_with_range_cuts(spark):
@@ -44,3 +46,15 @@ def test_positions_with_not_a_number_in_both_directions(spark):
     down = running_total(df, ["v"], n_buckets=4, descending=True).orderBy("position").collect()
     assert [str(r["v"]) for r in up] == ["-4.0", "-1.0", "0.0", "3.0", "5.0", "7.5", "12.0", "nan"]
     assert [str(r["v"]) for r in down] == [str(r["v"]) for r in reversed(up)]
+
+
+def test_frequent_first_values_are_cut_by_the_next_columns(spark):
+    draw = np.random.default_rng(6)
+    rows = [(None if i % 97 == 0 else 7 if i % 10 else i % 23, "many" if i % 3 else f"prefix-{i % 50}", float(draw.integers(0, 2000)), i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "a int, b string, c double, id long").repartition(5)
+    for descending in (False, True):
+        sizes = [r["count"] for r in df.groupBy(ordered_range(df, ["a", "b", "c", "id"], 12, descending).alias("r")).count().collect()]
+        assert len(sizes) >= 12 and max(sizes) <= 2 * 6000 / 12
+        found = running_total(df, ["a", "b", "c", "id"], n_buckets=12, descending=descending).orderBy("position").select("position", "id").collect()
+        orders = [F.col(x).desc() if descending else F.col(x).asc() for x in ("a", "b", "c", "id")]
+        assert [r["position"] for r in found] == [*range(1, 6001)] and [r["id"] for r in found] == [r["id"] for r in df.orderBy(*orders).collect()]
