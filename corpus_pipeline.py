@@ -16,22 +16,18 @@ from pyspark.sql import functions as F
 from statforge.llm import language, mixing, near_duplicates, personal_data, tokens
 from statforge.session import checkpoint_dir, read_table
 
-# A text of this many characters whose best language is less like it than this is no prose of any known one.
-LONG_TEXT, LEAST_SCORE = 500, 0.2
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in a known language, and name the language where it was missing.
 
-    Texts without letters and long texts that resemble no language go.  Without any
-    labelled text there is no known language, and only texts without letters go.
+    Texts without letters go, as they have no language.  Without any labelled text
+    no language is known, and missing ones stay missing.
     """
     prototypes = language.language_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, prototypes, into="__language")
-    strange = (F.length("text") >= LONG_TEXT) & (F.col("__language.score") < LEAST_SCORE)
-    kept = found.where((F.col("__language.lang_pred") != language.UNKNOWN) & ~strange)
+    kept = found.where(F.col("__language.lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "__language.lang_pred")).drop("__language")
 
 
