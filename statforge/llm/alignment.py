@@ -64,20 +64,23 @@ def piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def token_links(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[str], list[int], np.ndarray]:
+def token_links(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, names: list[str]) -> tuple[list[int], list[str], list[int], np.ndarray]:
     """The groups of two token rows over the same bytes, and their links, each with the bytes where it ends.
 
-    ``ends_a`` and ``ends_b`` say where the tokens end.  A group is written as the ids of both
+    ``ends_a`` and ``ends_b`` say where the tokens end, ``names`` how ids are written.  A group is written as the ids of both
     rows, ``a1,a2|b1``.  A link is one number, ``a << 32 | b``, for every two tokens whose bytes overlap.
     """
     at_a, at_b = dict(zip(ends_a.tolist(), range(1, len(a) + 1))), dict(zip(ends_b.tolist(), range(1, len(b) + 1)))
     common = sorted(at_a.keys() & at_b.keys())
     cuts_a, cuts_b = [0, *map(at_a.__getitem__, common)], [0, *map(at_b.__getitem__, common)]
-    names_a, names_b = [*map(str, a.tolist())], [*map(str, b.tolist())]
-    slices = zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-    groups = [f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}" for i, k, j, m in slices]
+    names_a, names_b = (list(map(names.__getitem__, ids.tolist())) for ids in (a, b))
+    groups = [
+        f"{names_a[i]}|{names_b[j]}" if k - i == 1 == m - j else f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}"
+        for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
+    ]
     # Between two neighbouring ends of either row lies the overlap of exactly one pair of tokens.
-    ends = np.union1d(ends_a, ends_b)
+    ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    ends = ends[np.diff(ends, prepend=0) > 0]
     links = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
     return common, groups, ends.tolist(), links
 
@@ -88,6 +91,7 @@ class Aligner:
     def __init__(self, byte_model: str, piece_model_file: bytes):
         self.first, self.second = byte_bpe(byte_model, special=False), piece_model(piece_model_file)
         self.size_a, self.size_b = (np.array([*map(len, model.bytes_of)]) for model in (self.first, self.second))
+        self.names = [*map(str, range(max(len(self.size_a), len(self.size_b))))]
         self.cut = not any(re.search(b"[^ ] ", piece) for piece in self.second.bytes_of)
         # Of a blank and the word after it: numbers of tokens and groups, the groups, the links.  None if a tokenizer changes it.
         self.known: dict[str, tuple | None] = {}
@@ -105,7 +109,7 @@ class Aligner:
                     self.learn(half)
             return
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        group_ends, groups, link_ends, links = token_links(a, b, ends_a, ends_b)
+        group_ends, groups, link_ends, links = token_links(a, b, ends_a, ends_b, self.names)
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
         upto = np.stack([np.searchsorted(x, ends, "right") for x in (ends_a, ends_b, group_ends, link_ends)], axis=1)
         sizes = np.diff(upto, axis=0, prepend=0)[:, :3].tolist()
@@ -121,17 +125,18 @@ class Aligner:
             if self.cut and not OTHER_BLANK.search(f" {text} "):  # every blank starts a word
                 parts.append(text.split(" "))
                 continue
-            start, *words = LONE_BLANK.split(" " + text) if self.cut else ["", text]
-            parts.append([start[1:], *words] if start else words)
-        new = [word for word in dict.fromkeys(chain.from_iterable(parts)) if word not in self.known]
+            start, *others = LONE_BLANK.split(" " + text) if self.cut else ["", text]
+            parts.append([start[1:], *others] if start else others)
+        words = dict.fromkeys(chain.from_iterable(parts))
+        new = [word for word in words if word not in self.known]
         plain = [word for word in new if self.cut and word and not word[0].isspace() and word[-1] != " "]
         for at in range(0, len(plain), WORDS_AT_ONCE):
             self.learn(plain[at : at + WORDS_AT_ONCE])
         for word in new:
             if word not in self.known:
                 self.learn([word])
-        for text, words in zip(texts, parts):
-            found = [*map(self.known.__getitem__, words)]
+        for text, part in zip(texts, parts):
+            found = [*map(self.known.__getitem__, part)]
             if not text or None in found:
                 yield 0, 0, 0, "", np.empty(0, np.int64)
             else:
@@ -140,8 +145,8 @@ class Aligner:
         for word in new:
             if len(word) > LONGEST_WORD:
                 del self.known[word]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known) > KNOWN_WORDS:  # keep those in use
+            self.known = {word: self.known[word] for word in words if word in self.known}
 
 
 def align(docs: DataFrame, byte_model: str, piece_model_file: bytes, text: str = "text") -> DataFrame:
