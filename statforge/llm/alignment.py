@@ -6,7 +6,7 @@ groups that cover the same bytes.  Within a group, tokens whose bytes overlap ar
 Over a whole corpus the links tell which token of one vocabulary stands for which of the other.
 
 No token of either tokenizer reaches across a lone blank, so texts are lined up word by word, and
-a task remembers the words that it has met.  Links are counted once per text and pair of ids before they leave a task.  The most frequent
+a Python worker remembers the words that it has met.  Links are counted once per text and pair of ids before they leave a task.  The most frequent
 pairs have a table of fixed length that goes to every task; the others meet the full table in
 a join.
 """
@@ -33,8 +33,8 @@ from statforge.session import read_table
 
 # Pairs of ids whose counts go to every task: the most frequent ones.
 FREQUENT_PAIRS = 500_000
-# Words that a task remembers between batches of texts, the longest one worth it, and how many are encoded at once.
-KNOWN_WORDS, LONGEST_WORD, WORDS_AT_ONCE = 200_000, 40, 1000
+# Words that a Python worker remembers between batches of texts, the longest one worth it, and how many are encoded at once.
+KNOWN_WORDS, LONGEST_WORD, WORDS_AT_ONCE = 300_000, 40, 1000
 # A blank that starts a new word: no blank stands before it and no white space after it.
 LONE_BLANK, OTHER_BLANK = re.compile(r"(?<! ) (?=\S)"), re.compile(r" \s")
 PAIRS = ArrayType(StructType([StructField("a", IntegerType()), StructField("b", IntegerType()), StructField("n", IntegerType())]))
@@ -149,6 +149,12 @@ class Aligner:
             self.known = {word: self.known[word] for word in words if word in self.known}
 
 
+@lru_cache(maxsize=2)
+def worker_aligner(byte_model: str, piece_model_file: bytes) -> Aligner:
+    """The aligner of both files, kept by a Python worker with the words that it has learned."""
+    return Aligner(byte_model, piece_model_file)
+
+
 def align(docs: DataFrame, byte_model: str, piece_model_file: bytes, text: str = "text") -> DataFrame:
     """Add the groups and links between the tokens of both tokenizers for each text.
 
@@ -163,7 +169,7 @@ def align(docs: DataFrame, byte_model: str, piece_model_file: bytes, text: str =
     kept = [c for c in docs.columns if c not in {text, *ALIGNED.names}]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_model, piece_model_file)
+        aligner = worker_aligner(byte_model, piece_model_file)
         for batch in batches:
             counts, named, keys, times, ends = [], [], [], [], [0]
             for *numbers, groups, links in aligner.texts([t or "" for t in batch.column(len(kept)).to_pylist()]):
