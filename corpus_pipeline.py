@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statforge.llm import language, mixing, near_duplicates, personal_data, tokens
+from statforge.llm.byte_bpe import default_file
 from statforge.session import checkpoint_dir, read_table
 
 
@@ -56,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (little-endian 32-bit integers), their number, and the text they decode to."""
-    model = Path(tokens.default_tokenizer()).read_text(encoding="utf-8")
+    model = Path(default_file()).read_text(encoding="utf-8")
     ids = tokens.encode(docs.select("doc_id", "source", "lang", "text"), model)
     return tokens.decode(ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint")), model)
 
