@@ -1,115 +1,68 @@
 """Encode texts with a byte-level BPE tokenizer through a table of distinct words, and decode them.
 
 BPE never merges across words, so a text's ids are those of its words in a row.
-A first pass over the texts gathers the distinct words, and each is encoded once.
-The ids then come back to the places of the words.  Most places hold one of a few
-frequent words; their part of the table has a fixed length and goes to every task.
-The other words travel: each text sends its own once, they meet the table, and
-their ids return to the text, which meanwhile is a row of word numbers.
+Words that are frequent in a sample of the texts are encoded first; their table has a
+fixed length and goes to every task.  One pass over the texts then puts ids in place of
+these words and a numbered gap in place of any other.  The words behind the gaps meet by a
+hash of the word, so that each distinct one is encoded once, and their ids return to the
+gaps.  Texts travel in blocks of a few hundred: a block sends each of its words once.
 """
 
 from __future__ import annotations
 
-import os
-import sys
-import unicodedata
-from collections import Counter
+import json
+import re
 from collections.abc import Iterator
-from hashlib import blake2b
 from itertools import chain
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from statforge.llm.byte_bpe import PATTERN, byte_bpe, default_file
 from statforge.llm.tables import in_short_batches, stored
 from statforge.session import read_table
 
-# Words of the table that go to every task: the most frequent ones.
-FREQUENT_WORDS = 200_000
-# Texts that a task handles at once.
-ROWS = 256
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Letters and digits so new that the tokenizer may not know them yet.  Texts with one are cut at white space only.
-# They are looked for in short runs of code points, as every Python worker does this.
-NEW_LETTERS = frozenset(
-    c for start in range(0, sys.maxunicode, 4096)
-    for c in regex.findall(r"[\p{L}\p{N}]", "".join(c for c in map(chr, range(start, start + 4096)) if unicodedata.category(c) == "Cn"))
-)
-SPACED_WORDS = regex.compile(r"\s*\S+|\s+")
+# Length of the table that goes to every task, and about how many texts it is drawn from.  They change the speed, not the ids.
+FREQUENT_WORDS, SAMPLED_TEXTS = 200_000, 10_000
+# Words whose ids a task remembers.
+KNOWN_WORDS = 500_000
+# A gap is written as this number plus its place among the gaps of the block; ids are smaller.
+GAP = 1 << 31
+# Blanks that start a word, and blanks that may not.
+WORD_BLANK, OTHER_BLANK = re.compile(r" (?=\S)"), re.compile(r" (?:\s|$)")
+WORDS = regex.compile(PATTERN)
+# Up to this letter all versions of Unicode agree on what is a letter, so that words can be cut as the tokenizer does.
+LAST_SETTLED = "\u024f"
 
 
-def default_tokenizer() -> str:
-    """The 50k byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def parts_between_blanks(text: str) -> list[str]:
+    """Cut a text before every blank that starts a word; the tokenizer cuts there too."""
+    first, *others = WORD_BLANK.split(text) if OTHER_BLANK.search(text) else text.split(" ")
+    return [first, *[" " + part for part in others]] if first else [" " + part for part in others]
 
 
-def splitter(special: list[str]):
-    """Function that cuts a text into words; the strings of special tokens are words of their own."""
+def words_of(part: str) -> list[str]:
+    """Cut such a part into words where it is sure how the tokenizer cuts it."""
+    return WORDS.findall(part) if part and max(part) <= LAST_SETTLED else [part]
 
-    def plain(text: str) -> list[str]:
-        return (WORDS if NEW_LETTERS.isdisjoint(text) else SPACED_WORDS).findall(text)
 
-    if not special:
-        return plain
-    apart = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
-
-    def words(text: str) -> list[str]:
-        if not any(s in text for s in special):
-            return plain(text)
-        return list(chain.from_iterable([part] if part in special else plain(part) for part in apart.split(text)))
-
-    return words
-
-
-def pieces(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes behind each id.  Byte-level vocabularies write every byte as a printable character."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    special = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
-    out = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        out[i] = special[i].encode() if i in special else bytes(byte_of[c] for c in token)
-    return out
-
-
-def _loaded(model: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def word_table(docs: DataFrame, text: str, model: str) -> DataFrame:
-    """Every distinct word of the texts with its count and its ids, as little-endian 32-bit integers."""
-    special = [t.content for t in _loaded(model).get_added_tokens_decoder().values()]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, found = splitter(special), Counter()
-        for batch in batches:
-            for t in batch.column(0):
-                found.update(words(t.as_py()))
-                if len(found) > 200_000:
-                    yield told(found)
-                    found = Counter()
-        yield told(found)
-
-    def told(found: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([*found], pa.string()), pa.array([*found.values()], pa.int64())], ["word", "n"])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _loaded(model)
-        for batch in batches:
-            ids = [pa.array(e.ids, pa.uint32()).to_numpy().tobytes() for e in tokenizer.encode_batch(batch.column(0).to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], ["word", "n", "ids"])
-
-    counts = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return stored(counts.mapInArrow(encode, "word string, n bigint, ids binary"))
+def frequent_ids(docs: DataFrame, text: str, model: str, n_words: int) -> dict[str, bytes]:
+    """Ids of frequent words and of frequent parts between blanks, from a sample of the texts."""
+    n_texts = docs.count()
+    sample = docs.select(F.col(text).alias("text")).sample(min(1.0, SAMPLED_TEXTS / max(n_texts, 1)), 11)
+    counts = sample.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
+    top = counts.orderBy(F.desc("count"), "word").limit(n_words).select("word").toArrow().column(0).to_pylist()
+    ids_of = byte_bpe(model).ids
+    parts = {" " + part for part in top if part and not part[0].isspace()}
+    return {word: ids_of(word).tobytes() for word in parts.union(*map(words_of, parts))}
 
 
 def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -120,55 +73,107 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", f
     empty texts give no ids.  Equal rows get equal ids; an empty table gives an empty
     table.  A column that is called as ``into`` is replaced.
     """
-    table = word_table(in_short_batches(docs), text, model)
-    special = [t.content for t in _loaded(model).get_added_tokens_decoder().values()]
-    top = table.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "ids").toArrow()
-    ranks = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(top.column(0).to_pylist())})
-    ranked_ids = docs.sparkSession.sparkContext.broadcast(top.column(1).to_pylist())
-
-    def named(t: str) -> int:
-        return int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "little", signed=True)
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The less frequent words of each text, once each, in order of appearance."""
-        words, known = splitter(special), ranks.value
+    spark = docs.sparkSession
+    kept = [c for c in docs.columns if c not in {text, into}]
+    special = sorted((t.content for t in byte_bpe(model).exact.get_added_tokens_decoder().values()), key=len, reverse=True)
+    apart = re.compile("(" + "|".join(map(re.escape, special)) + ")")
+    frequent = spark.sparkContext.broadcast(frequent_ids(docs, text, model, frequent_words))
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def parts(t: str) -> list[str]:
+        if not any(s in t for s in special):
+            return parts_between_blanks(t)
+        return [*chain.from_iterable([p] if p in special else parts_between_blanks(p) for p in apart.split(t) if p)]
+
+    def with_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids and gaps of each text; the first row of a block also lists the words of all its gaps by bucket."""
+        known, press, task = frequent.value, zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId()
+        for number, batch in enumerate(batches):
+            gaps: dict[str, int] = {}
+            local: dict[str, bytes] = {}
+
+            def found(part: str) -> bytes:
+                ids = known.get(part) or local.get(part)
+                if ids is None:
+                    words = [part] if part in special else words_of(part)
+                    ids = local[part] = b"".join([known.get(w) or (GAP + gaps.setdefault(w, len(gaps))).to_bytes(4, "little") for w in words])
+                return ids
+
+            rows = [b"".join(map(found, parts(t))) if t else b"" for t in batch.column(len(kept)).to_pylist()]
+            buckets: dict[int, tuple[list[int], list[str]]] = {}
+            for word, place in gaps.items():
+                places, words = buckets.setdefault(crc32(word.encode()) % n_buckets, ([], []))
+                places.append(place)
+                words.append(word)
+            sent = [{"bucket": b, "places": np.array(p, "<u4").tobytes(), "words": press.compress(json.dumps(w, ensure_ascii=False).encode())} for b, (p, w) in buckets.items()]
+            columns = [
+                pa.array([task << 32 | number] * len(rows), pa.int64()), pa.array([press.compress(_planes(row)) for row in rows], pa.binary()),
+                pa.array([sent] + [None] * (len(rows) - 1) if rows else [], pa.list_(pa.struct([("bucket", pa.int32()), ("places", pa.binary()), ("words", pa.binary())]))),
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], [*kept, "__block", "__ids", "__sent"])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ids of the words in each row; all rows of a bucket, and so all places of a word, come to one task."""
+        ids_of, known, press, unpack = byte_bpe(model).ids, {}, zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                of, place, word = [], [], []
-                for t in batch.column(0).slice(start, ROWS).to_pylist():
-                    new = [w for w in dict.fromkeys(words(t)) if w not in known]
-                    of += [named(t)] * len(new)
-                    place += range(len(new))
-                    word += new
-                yield pa.RecordBatch.from_arrays([pa.array(of, pa.int64()), pa.array(place, pa.int32()), pa.array(word, pa.string())], ["of", "place", "word"])
-
-    def numbered(texts: pa.Array) -> pa.Array:
-        """Each text as the ranks of its words; its own less frequent ones count down from -1 in order of appearance."""
-        words, known, press = splitter(special), ranks.value, zstandard.ZstdCompressor(level=3)
+            lengths, ids = [], []
+            for packed in batch.column("words"):
+                words = json.loads(unpack.decompress(packed.as_py()))
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                for word in words:
+                    if word not in known:
+                        known[word] = ids_of(word).tobytes()
+                row = [known[word] for word in words]
+                lengths.append(press.compress(np.array([len(i) // 4 for i in row], "<u4").tobytes()))
+                ids.append(press.compress(_planes(b"".join(row))))
+            yield pa.RecordBatch.from_arrays([batch.column("__block"), batch.column("places"), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())], ["__block", "places", "lengths", "ids"])
+
+    def filled(texts: pa.Table, words: pa.Table) -> pa.Table:
+        """The texts of one block with ids in their gaps."""
+        unpack = zstandard.ZstdDecompressor()
+
+        def numbers(column: str) -> np.ndarray:
+            return np.concatenate([np.empty(0, "<u4"), *[np.frombuffer(x, "<u4") for x in column]])
+
+        places = numbers(words.column("places").to_pylist())
+        lengths = numbers([unpack.decompress(x) for x in words.column("lengths").to_pylist()]).astype(np.int64)
+        ids = numbers([_rows(unpack.decompress(x)) for x in words.column("ids").to_pylist()])
+        starts, sizes = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+        starts[places], sizes[places] = np.cumsum(lengths) - lengths, lengths
         out = []
-        for t in texts:
-            t = t.as_py() or ""
-            row = words(t)
-            own = {w: -1 - i for i, w in enumerate(w for w in dict.fromkeys(row) if w not in known)}
-            numbers = np.array([known[w] if w in known else own[w] for w in row], "<i4")
-            # Equal bytes of all numbers stand together, which packs them best.
-            out.append({"of": named(t), "numbers": press.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())})
-        return pa.array(out, pa.struct([("of", pa.int64()), ("numbers", pa.binary())]))
-
-    def joined(packed: pa.Array, rest: pa.Array) -> pa.Array:
-        known, unpack, out = ranked_ids.value, zstandard.ZstdDecompressor(), []
-        for numbers, own in zip(packed, rest):
-            row = np.frombuffer(unpack.decompress(numbers.as_py()), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel().tolist()
-            own = own.as_py()
-            out.append(b"".join([known[i] if i >= 0 else own[-1 - i] for i in row]))
-        return pa.array(out, pa.binary())
-
-    sent = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(others, "of bigint, place int, word string")
-    back = sent.join(table.select("word", "ids"), "word").groupBy("of").agg(F.collect_set(F.struct("place", "ids")).alias("ids"))
-    back = back.select(F.col("of").alias("__of"), F.transform(F.array_sort("ids"), lambda x: x["ids"]).alias("__rest"))
-    rows = docs.withColumn("__packed", F.arrow_udf(numbered, "of bigint, numbers binary")(F.col(text))).drop(*{text, into})
-    ids = F.arrow_udf(joined, "binary")(F.col("__packed.numbers"), F.col("__rest"))
-    return rows.join(back, F.col("__packed.of") == F.col("__of"), "left").withColumn(into, ids).drop("__packed", "__of", "__rest")
+        for packed in texts.column("__ids"):
+            row = np.frombuffer(_rows(unpack.decompress(packed.as_py())), "<u4")
+            at = np.flatnonzero(row >= GAP)
+            if len(at):
+                gap, n = row[at] - GAP, np.ones(len(row), np.int64)
+                n[at] = sizes[gap]
+                whole, ends = np.repeat(row, n), np.cumsum(n)
+                into_gap = np.repeat(ends[at] - n[at], n[at])
+                inside = np.arange(len(into_gap)) - np.repeat(np.cumsum(n[at]) - n[at], n[at])
+                whole[into_gap + inside] = ids[np.repeat(starts[gap], n[at]) + inside]
+                row = whole
+            out.append(row.tobytes())
+        return pa.table([*[texts.column(c) for c in kept], pa.array(out, pa.binary())], [*kept, into])
+
+    rows = in_short_batches(docs).select(*kept, text)
+    fields = rows.schema.fields[: len(kept)]
+    begun = StructType([*fields, *StructType.fromDDL("__block bigint, __ids binary, __sent array<struct<bucket int, places binary, words binary>>").fields])
+    begun = stored(rows.mapInArrow(with_gaps, begun))
+    sent = begun.where("__sent is not null").select("__block", F.inline("__sent")).repartitionById(n_buckets, F.col("bucket"))
+    back = sent.mapInArrow(encoded, "__block bigint, places binary, lengths binary, ids binary")
+    texts = begun.drop("__sent").groupBy("__block")
+    return texts.cogroup(back.groupBy("__block")).applyInArrow(filled, StructType([*fields, StructField(into, BinaryType())]))
+
+
+def _planes(numbers: bytes) -> bytes:
+    """32-bit numbers with their first bytes together, then their second ones and so on, which packs them best."""
+    return np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _rows(planes: bytes) -> bytes:
+    """The numbers that ``_planes`` took apart."""
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
 
 
 def decode(rows: DataFrame, model: str, ids: str = "ids", into: str = "text") -> DataFrame:
@@ -177,7 +182,7 @@ def decode(rows: DataFrame, model: str, ids: str = "ids", into: str = "text") ->
     Ids are looked up in the vocabulary's id-to-piece table, whose length the
     tokenizer fixes.  Null ids give a null text; bytes that are no UTF-8 become U+FFFD.
     """
-    table = rows.sparkSession.sparkContext.broadcast(pieces(_loaded(model)))
+    table = rows.sparkSession.sparkContext.broadcast(byte_bpe(model).bytes_of)
 
     def texts(column: pa.Array) -> pa.Array:
         piece = table.value.__getitem__
@@ -188,7 +193,7 @@ def decode(rows: DataFrame, model: str, ids: str = "ids", into: str = "text") ->
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    model = Path(default_tokenizer()).read_text(encoding="utf-8")
+    model = Path(default_file()).read_text(encoding="utf-8")
     rows = decode(encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
     return rows.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256")

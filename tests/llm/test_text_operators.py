@@ -30,7 +30,7 @@ ODD = [(1, None, None, None), (2, "", "en", "a"), (3, " \n ", None, "a"), (4, "!
 
 @pytest.fixture(scope="module")
 def model():
-    return Path(tokens.default_tokenizer()).read_text(encoding="utf-8")
+    return Path(tokens.default_file()).read_text(encoding="utf-8")
 
 
 OPERATORS = {
