@@ -2,10 +2,11 @@
 
 BPE never merges across words, so a text's ids are those of its words in a row.
 Words that are frequent in a sample of the texts are encoded first; their table has a
-fixed length and goes to every task.  One pass over the texts then puts ids in place of
+fixed length and goes to every task.  A pass over the texts then puts ids in place of
 these words and a numbered gap in place of any other.  The words behind the gaps meet by a
 hash of the word, so that each distinct one is encoded once, and their ids return to the
 gaps.  Texts travel in blocks of a few hundred: a block sends each of its words once.
+The texts are read twice, once for the words and once for the gaps, instead of being stored.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
+from hashlib import blake2b
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 from zlib import crc32
 
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from statforge.llm.byte_bpe import PATTERN, byte_bpe, default_file
-from statforge.llm.tables import in_short_batches, stored
+from statforge.llm.tables import in_short_batches
 from statforge.session import read_table
 
 # Length of the table that goes to every task, and about how many texts it is drawn from.  They change the speed, not the ids.
@@ -72,6 +75,9 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", f
     becomes its id, no special tokens are added, and texts are encoded whole.  Null and
     empty texts give no ids.  Equal rows get equal ids; an empty table gives an empty
     table.  A column that is called as ``into`` is replaced.
+
+    ``docs`` is read twice and must give its rows in the same order, as a stored table
+    does.  If it does not, the job ends with an error.
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in {text, into}]
@@ -85,9 +91,9 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", f
             return parts_between_blanks(t)
         return [*chain.from_iterable([p] if p in special else parts_between_blanks(p) for p in apart.split(t) if p)]
 
-    def with_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids and gaps of each text; the first row of a block also lists the words of all its gaps by bucket."""
-        known, press, task = frequent.value, zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId()
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch, np.ndarray, list[int], dict[int, list[str]]]]:
+        """Number and checksum of each block, its rows, their ids and gaps in a row, where each text ends, and the words of the gaps by bucket."""
+        known, task = frequent.value, TaskContext.get().partitionId()
         for number, batch in enumerate(batches):
             gaps: dict[str, int] = {}
             local: dict[str, bytes] = {}
@@ -100,23 +106,39 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", f
                 return ids
 
             rows = [b"".join(map(found, parts(t))) if t else b"" for t in batch.column(len(kept)).to_pylist()]
-            buckets: dict[int, tuple[list[int], list[str]]] = {}
-            for word, place in gaps.items():
-                places, words = buckets.setdefault(crc32(word.encode()) % n_buckets, ([], []))
-                places.append(place)
-                words.append(word)
-            sent = [{"bucket": b, "places": np.array(p, "<u4").tobytes(), "words": press.compress(json.dumps(w, ensure_ascii=False).encode())} for b, (p, w) in buckets.items()]
+            # Gaps are numbered by bucket and word: the order in which their ids return.
+            ordered = sorted((crc32(word.encode()) % n_buckets, word) for word in gaps)
+            place = np.empty(len(gaps), "<u4")
+            place[[gaps[word] for _, word in ordered]] = np.arange(len(gaps))
+            ids = np.frombuffer(bytearray().join(rows), "<u4")
+            ids[ids >= GAP] = GAP + place[ids[ids >= GAP] - GAP]
+            words = {bucket: [word for _, word in group] for bucket, group in groupby(ordered, itemgetter(0))}
+            check = blake2b("\0".join(word for _, word in ordered).encode(), digest_size=8).digest()
+            yield task << 32 | number, int.from_bytes(check, "little", signed=True), batch, ids, [len(row) // 4 for row in rows], words
+
+    def words_in_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=9)
+        for block, check, _, _, _, words in blocks(batches):
+            packed = [press.compress(json.dumps(w, ensure_ascii=False).encode()) for w in words.values()]
+            columns = [pa.array([block] * len(words), pa.int64()), pa.array([check] * len(words), pa.int64()), pa.array([*words], pa.int32()), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["__block", "__check", "bucket", "words"])
+
+    def with_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All rows of a block, the first with the ids and gaps of the whole block, which packs them best."""
+        press = zstandard.ZstdCompressor(level=9)
+        for block, check, batch, ids, sizes, _ in blocks(batches):
+            n = batch.num_rows
             columns = [
-                pa.array([task << 32 | number] * len(rows), pa.int64()), pa.array([press.compress(_planes(row)) for row in rows], pa.binary()),
-                pa.array([sent] + [None] * (len(rows) - 1) if rows else [], pa.list_(pa.struct([("bucket", pa.int32()), ("places", pa.binary()), ("words", pa.binary())]))),
+                pa.array([block] * n, pa.int64()), pa.array([check] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(sizes, pa.int64()),
+                pa.array(([press.compress(_halves(ids))] + [None] * n)[:n], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], [*kept, "__block", "__ids", "__sent"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], [*kept, "__block", "__check", "__row", "__size", "__ids"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ids of the words in each row; all rows of a bucket, and so all places of a word, come to one task."""
-        ids_of, known, press, unpack = byte_bpe(model).ids, {}, zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
+        ids_of, known, press, unpack = byte_bpe(model).ids, {}, zstandard.ZstdCompressor(level=9), zstandard.ZstdDecompressor()
         for batch in batches:
-            lengths, ids = [], []
+            out = []
             for packed in batch.column("words"):
                 words = json.loads(unpack.decompress(packed.as_py()))
                 if len(known) > KNOWN_WORDS:
@@ -125,55 +147,51 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", f
                     if word not in known:
                         known[word] = ids_of(word).tobytes()
                 row = [known[word] for word in words]
-                lengths.append(press.compress(np.array([len(i) // 4 for i in row], "<u4").tobytes()))
-                ids.append(press.compress(_planes(b"".join(row))))
-            yield pa.RecordBatch.from_arrays([batch.column("__block"), batch.column("places"), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())], ["__block", "places", "lengths", "ids"])
+                sizes = np.array([len(i) // 4 for i in row], "<u4")
+                out.append({"sizes": press.compress(_halves(sizes)), "ids": press.compress(_halves(np.frombuffer(b"".join(row), "<u4")))})
+            found = pa.array(out, pa.struct([("sizes", pa.binary()), ("ids", pa.binary())]))
+            yield pa.RecordBatch.from_arrays([*batch.select(["__block", "__check", "bucket"]).columns, *found.flatten()], ["__block", "__check", "bucket", "sizes", "ids"])
 
     def filled(texts: pa.Table, words: pa.Table) -> pa.Table:
         """The texts of one block with ids in their gaps."""
         unpack = zstandard.ZstdDecompressor()
 
-        def numbers(column: str) -> np.ndarray:
-            return np.concatenate([np.empty(0, "<u4"), *[np.frombuffer(x, "<u4") for x in column]])
-
-        places = numbers(words.column("places").to_pylist())
-        lengths = numbers([unpack.decompress(x) for x in words.column("lengths").to_pylist()]).astype(np.int64)
-        ids = numbers([_rows(unpack.decompress(x)) for x in words.column("ids").to_pylist()])
-        starts, sizes = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
-        starts[places], sizes[places] = np.cumsum(lengths) - lengths, lengths
-        out = []
-        for packed in texts.column("__ids"):
-            row = np.frombuffer(_rows(unpack.decompress(packed.as_py())), "<u4")
-            at = np.flatnonzero(row >= GAP)
-            if len(at):
-                gap, n = row[at] - GAP, np.ones(len(row), np.int64)
-                n[at] = sizes[gap]
-                whole, ends = np.repeat(row, n), np.cumsum(n)
-                into_gap = np.repeat(ends[at] - n[at], n[at])
-                inside = np.arange(len(into_gap)) - np.repeat(np.cumsum(n[at]) - n[at], n[at])
-                whole[into_gap + inside] = ids[np.repeat(starts[gap], n[at]) + inside]
-                row = whole
-            out.append(row.tobytes())
+        def numbers(column: pa.ChunkedArray) -> np.ndarray:
+            return np.concatenate([np.empty(0, "<u4"), *[_numbers(unpack.decompress(x)) for x in column.to_pylist() if x is not None]])
+
+        texts, words = texts.sort_by("__row"), words.sort_by("bucket")
+        row, sizes, ids = numbers(texts.column("__ids")), numbers(words.column("sizes")).astype(np.int64), numbers(words.column("ids"))
+        at = np.flatnonzero(row >= GAP)
+        gap = (row[at] - GAP).astype(np.int64)
+        if len(sizes) != gap.max(initial=-1) + 1:
+            raise RuntimeError("the documents came in another order when they were read again; store them as a table before they are encoded")
+        n = np.ones(len(row), np.int64)
+        n[at] = sizes[gap]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        whole = np.repeat(row, n)
+        inside = np.arange(n[at].sum()) - np.repeat(np.cumsum(n[at]) - n[at], n[at])
+        whole[np.repeat(ends[at], n[at]) + inside] = ids[np.repeat((np.cumsum(sizes) - sizes)[gap], n[at]) + inside]
+        cuts = ends[np.concatenate([[0], np.cumsum(texts.column("__size").to_numpy())]).astype(np.int64)].tolist()
+        out = [whole[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
         return pa.table([*[texts.column(c) for c in kept], pa.array(out, pa.binary())], [*kept, into])
 
-    rows = in_short_batches(docs).select(*kept, text)
+    rows, key = in_short_batches(docs).select(*kept, text), ["__block", "__check"]
     fields = rows.schema.fields[: len(kept)]
-    begun = StructType([*fields, *StructType.fromDDL("__block bigint, __ids binary, __sent array<struct<bucket int, places binary, words binary>>").fields])
-    begun = stored(rows.mapInArrow(with_gaps, begun))
-    sent = begun.where("__sent is not null").select("__block", F.inline("__sent")).repartitionById(n_buckets, F.col("bucket"))
-    back = sent.mapInArrow(encoded, "__block bigint, places binary, lengths binary, ids binary")
-    texts = begun.drop("__sent").groupBy("__block")
-    return texts.cogroup(back.groupBy("__block")).applyInArrow(filled, StructType([*fields, StructField(into, BinaryType())]))
+    sent = rows.mapInArrow(words_in_gaps, "__block bigint, __check bigint, bucket int, words binary").repartitionById(n_buckets, F.col("bucket"))
+    back = sent.mapInArrow(encoded, "__block bigint, __check bigint, bucket int, sizes binary, ids binary")
+    own = StructType.fromDDL("__block bigint, __check bigint, __row int, __size bigint, __ids binary").fields
+    texts = rows.mapInArrow(with_gaps, StructType([*fields, *own]))
+    return texts.groupBy(key).cogroup(back.groupBy(key)).applyInArrow(filled, StructType([*fields, StructField(into, BinaryType())]))
 
 
-def _planes(numbers: bytes) -> bytes:
-    """32-bit numbers with their first bytes together, then their second ones and so on, which packs them best."""
-    return np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes()
+def _halves(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their lower halves, then all upper ones, which packs them best."""
+    return numbers.view("<u2").reshape(-1, 2).T.tobytes()
 
 
-def _rows(planes: bytes) -> bytes:
-    """The numbers that ``_planes`` took apart."""
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
+def _numbers(halves: bytes) -> np.ndarray:
+    """The numbers that ``_halves`` took apart."""
+    return np.frombuffer(halves, "<u2").reshape(2, -1).T.copy().view("<u4").ravel()
 
 
 def decode(rows: DataFrame, model: str, ids: str = "ids", into: str = "text") -> DataFrame:
