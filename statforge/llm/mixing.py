@@ -127,8 +127,10 @@ def mix(
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce(F.col(key).cast("string"), F.lit("null"))), 11) + F.lit(0.5)) / F.lit(2.0**53)
     weight = F.greatest(F.lit(0.01), F.coalesce(F.nanvl(quality, F.lit(0.1)), F.lit(0.1)))
-    # The exponential key -ln(u) / weight, brought to the range from 0 to 1 without a change of order.
-    draw = F.least(F.lit(1 - 2.0**-53), 1 - F.exp(F.log(uniform) / weight))
+    # The exponential key -ln(u) / weight, brought to the range from 0 to 1 without a change of order.  Keys of low
+    # weights are large; this form keeps them apart.
+    exponential = -F.log(uniform) / weight
+    draw = exponential / (1 + exponential)
     rows = saved(docs.select(F.struct(F.col(source).alias("source")).alias("of"), size.alias("size"), draw.alias("key")))
     sizes = rows.groupBy("of").agg(F.sum("size").alias("source_size")).select("of.source", "source_size")
     plan = _thresholds(rows, small(source_targets(sizes, weights, total, most)))

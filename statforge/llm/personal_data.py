@@ -10,6 +10,8 @@ secrets are no numbers; keyed digests in their own format stand in for them.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from statforge.session import read_table
 KEY_SETTING = "spark.statforge.pseudonym.key"
 
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-SECRET = r"\bAKIA[0-9A-Z]{16}\b|(?<![\p{L}\p{N}])(?i:token|secret|api[_-]?key|password|passwd)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{12,}+(?:\.[A-Za-z0-9+/_-]++)*+"
+SECRET = r"\bAKIA[0-9A-Z]{16}\b|(?<![\p{L}\p{N}])(?i:token|secret(?:[_-]?key)?|api[_-]?key|password|passwd)[\"']?\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{12,}+(?:\.[A-Za-z0-9+/_-]++)*+"
 ADDRESS = r"\b(?:\d{1,3}\.){3}\d{1,3}\b(?!\.\d)"
 DATE = r"\b\d{4}-\d{2}-\d{2}(?=\b|T\d)|\b\d{2}([./])\d{2}\1\d{4}\b"
 SOCIAL = r"\b\d{3}-\d{2}-\d{4}\b"
@@ -55,7 +57,7 @@ def permuted(value: Column, left: Column, right: Column, key: str, kind: str) ->
         first = F.pmod(state["a"] + hashed(state["b"], i, "a"), left)
         return let(first, lambda a: F.struct(a.alias("a"), F.pmod(state["b"] + hashed(a, i, "b"), right).alias("b")))
 
-    start = F.struct(F.floor(value / right).cast("bigint").alias("a"), F.pmod(value, right).alias("b"))
+    start = F.struct(F.call_function("div", value, right).alias("a"), F.pmod(value, right).alias("b"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: s["a"] * right + s["b"])
 
 
@@ -232,8 +234,11 @@ def hide_personal_data(docs: DataFrame, key: str, text: str = "text", into: str
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key from the session's settings; without one, a fixed key that hides nothing from its readers."""
-    return spark.conf.get(KEY_SETTING, "no key set")
+    """The secret key from the session's settings; without one, a fixed key, with a warning that anyone can undo it."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set: readers of this library can undo the pseudonyms", stacklevel=2)
+    return key or "no key set"
 
 
 def hidden_documents(spark: SparkSession, data_dir: str) -> DataFrame:

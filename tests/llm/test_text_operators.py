@@ -235,3 +235,23 @@ def test_tokens_equal_those_of_the_tokenizer(spark, model):
         ids = reference.encode(odd[r["doc_id"]], add_special_tokens=False).ids
         assert np.frombuffer(r["ids"], "<u4").tolist() == ids
         assert r["text"] == reference.decode(ids, skip_special_tokens=False) == odd[r["doc_id"]]
+
+
+@pytest.mark.parametrize("quality", [0.0, 0.1, 1.0])
+def test_mix_meets_the_target_of_sources_with_poor_texts(spark, quality):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"))
+    taken = mixing.mix(docs, F.lit(100).cast("long"), F.lit(quality), total=0.8).agg(F.sum("mix.taken")).first()[0]
+    assert abs(taken - 160_000) <= 50
+
+
+def test_long_numbers_keep_pseudonyms_of_their_own(spark):
+    numbers = ["999999999999999999", "000000000999999999", "999999999000000000", "000000000000000000"]
+    rows = spark.createDataFrame([(n,) for n in numbers], "n string")
+    got = {r[0] for r in rows.select(personal_data.permuted_digits(F.col("n"), "k", "card")).collect()}
+    assert len(got) == len(numbers) and all(len(n) == 18 for n in got)
+
+
+def test_secrets_in_settings_are_hidden(spark):
+    # Made-up secrets.
+    docs = table(spark, [(1, '{"password": "abcDEF123456xyz"}', "en", "a"), (2, 'secret_key = "abcDEF123456xyz"', "en", "a")])
+    assert all("abcDEF123456xyz" not in r["text"] for r in personal_data.hide_personal_data(docs, "k").collect())
