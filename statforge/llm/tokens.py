@@ -15,8 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain
 from pathlib import Path
 from zlib import crc32
 
@@ -54,6 +53,8 @@ def parts_between_blanks(text: str) -> list[str]:
 
 def words_of(part: str) -> list[str]:
     """Cut such a part into words where it is sure how the tokenizer cuts it."""
+    if part[1:].isalpha():  # most parts are one word
+        return [part]
     return WORDS.findall(part) if part and max(part) <= LAST_SETTLED else [part]
 
 
@@ -107,13 +108,16 @@ def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids", f
 
             rows = [b"".join(map(found, parts(t))) if t else b"" for t in batch.column(len(kept)).to_pylist()]
             # Gaps are numbered by bucket and word: the order in which their ids return.
-            ordered = sorted((crc32(word.encode()) % n_buckets, word) for word in gaps)
+            words: dict[int, list[str]] = {}
+            for word in gaps:
+                words.setdefault(crc32(word.encode()) % n_buckets, []).append(word)
+            words = {bucket: sorted(words[bucket]) for bucket in sorted(words)}
+            ordered = [*chain.from_iterable(words.values())]
             place = np.empty(len(gaps), "<u4")
-            place[[gaps[word] for _, word in ordered]] = np.arange(len(gaps))
+            place[[gaps[word] for word in ordered]] = np.arange(len(gaps))
             ids = np.frombuffer(bytearray().join(rows), "<u4")
             ids[ids >= GAP] = GAP + place[ids[ids >= GAP] - GAP]
-            words = {bucket: [word for _, word in group] for bucket, group in groupby(ordered, itemgetter(0))}
-            check = blake2b("\0".join(word for _, word in ordered).encode(), digest_size=8).digest()
+            check = blake2b("\0".join(ordered).encode(), digest_size=8).digest()
             yield task << 32 | number, int.from_bytes(check, "little", signed=True), batch, ids, [len(row) // 4 for row in rows], words
 
     def words_in_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
