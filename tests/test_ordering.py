@@ -58,3 +58,13 @@ def test_frequent_first_values_are_cut_by_the_next_columns(spark):
         found = running_total(df, ["a", "b", "c", "id"], n_buckets=12, descending=descending).orderBy("position").select("position", "id").collect()
         orders = [F.col(x).desc() if descending else F.col(x).asc() for x in ("a", "b", "c", "id")]
         assert [r["position"] for r in found] == [*range(1, 6001)] and [r["id"] for r in found] == [r["id"] for r in df.orderBy(*orders).collect()]
+
+
+def test_ranges_of_texts_and_frequent_values_stay_small_expressions(spark):
+    rows = [(i % 5, f"{'same start of a name ' * (i % 2)}{i * 7919 % 3000:04d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "level int, name string").repartition(4)
+    ranges = df.select("level", "name", ordered_range(df, ["level", "name"], 200).alias("r"))
+    plan = ranges._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 200_000
+    found = [r["r"] for r in ranges.orderBy("level", "name").collect()]
+    assert found == sorted(found) and len(set(found)) > 150
