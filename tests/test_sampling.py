@@ -99,3 +99,19 @@ def test_copies_get_their_own_numbers(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id long, v string")
     got = sorted((r["id"], r["copy"]) for r in sampling.index_copies(df).collect())
     assert got == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_sampling_distribution_over_names_with_many_partitions(spark):
+    values = spark.createDataFrame([(f"Country {i * 37 % 180:03d}", float(i)) for i in range(180)], "name string, v double")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def found():
+        means = sampling.bootstrap_means(values, "v", ["name"], (10, 20), 50, seed=3)
+        return [tuple(r) for r in sampling.sampling_distribution(means).orderBy("sample_size").select("sample_size", "replicates", F.round("mean_of_means", 9), F.round("sd_of_means", 9)).collect()]
+
+    few = found()
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert found() == few and [r[:2] for r in few] == [(10, 50), (20, 50)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
