@@ -68,3 +68,15 @@ def test_ranges_of_texts_and_frequent_values_stay_small_expressions(spark):
     assert len(plan) < 200_000
     found = [r["r"] for r in ranges.orderBy("level", "name").collect()]
     assert found == sorted(found) and len(set(found)) > 150
+
+
+def test_positions_by_level_value_and_name_with_many_partitions(spark):
+    rows = [(i % 4, float(i % 7), f"Country {i * 37 % 180:03d}") for i in range(180)]
+    df = spark.createDataFrame(rows, "level int, v double, name string")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = row_index(df, ["level", "v", "name"]).orderBy("position").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert [tuple(r) for r in found] == [(*row, i + 1) for i, row in enumerate(sorted(rows))]
