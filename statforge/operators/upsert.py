@@ -1,8 +1,8 @@
 """Keep the latest delivery per key, as a table that merges new batches.
 
 ``latest_per_key`` reduces any set of deliveries to one row per key with
-``max_by`` over a struct of all columns, a map-side combined aggregation,
-so a key delivered many times costs no more than one row per task.  Applying
+``max_by`` over a struct of all columns.  Rows are dealt out by key first, so
+one exchange and one sort by key serve both halves of the aggregation.  Applying
 it to (current table + new deliveries) is an idempotent, order-insensitive
 merge: re-running a batch, or applying batches in another order, gives the
 same table.  Each merge writes a new numbered version folder; readers take
@@ -21,7 +21,8 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (equal ones must be copies)."""
     key = list(key)
     others = [c for c in df.columns]
-    packed = df.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_sf_row"))
+    # Dealt by key first, each task sorts a bounded share instead of all rows of a large input file.
+    packed = df.repartition(*key).groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_sf_row"))
     return packed.select("_sf_row.*")
 
 
@@ -70,6 +71,5 @@ def merge_latest(spark: SparkSession, table: str, deliveries: DataFrame, key: Se
     base = read_current(spark, table)
     cols = deliveries.columns
     merged = deliveries if base is None else base.select(*cols).unionByName(deliveries.select(*cols))
-    # One exchange and one sort by key serve both halves of the aggregation.
-    latest_per_key(merged.repartition(*key), key, order).write.parquet(f"{table}/version={version}")
+    latest_per_key(merged, key, order).write.parquet(f"{table}/version={version}")
     return version

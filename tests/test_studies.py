@@ -205,3 +205,10 @@ def test_previous_class_example(spark, tmp_path):
     df.write.parquet(str(tmp_path / "krk_positions.parquet"))
     got = {r["line_no"]: (r["area"], r["true_value"], r["true_line_no"]) for r in chess.krk_previous_class_target(spark, str(tmp_path)).collect()}
     assert got == {4: (1.5, 1.0, 1)}
+
+
+def test_latest_per_key_sorts_only_what_is_dealt_by_key(spark):
+    df = spark.range(100).selectExpr("id % 10 as k", "id as t", "cast(id as string) as v")
+    plan = latest_per_key(df, ["k"], "t")._jdf.queryExecution().sparkPlan().toString()
+    # plans list the last step first: nothing is aggregated before rows are dealt out
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
