@@ -212,3 +212,10 @@ def test_latest_per_key_sorts_only_what_is_dealt_by_key(spark):
     plan = latest_per_key(df, ["k"], "t")._jdf.queryExecution().sparkPlan().toString()
     # plans list the last step first: nothing is aggregated before rows are dealt out
     assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_naive_bayes_scores_records_without_regrouping_them(spark):
+    rows = [(i, i % 2, "ab"[i % 3 == 0], f"v{i % 4}") for i in range(40)]
+    df = spark.createDataFrame(rows, "k long, y int, c string, d string").repartition(3)
+    plan = bayes.fit_score(df, df, "k", "y", ["c", "d"], [])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "Aggregate" not in plan
