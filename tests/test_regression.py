@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statforge.operators import neural
 from statforge.operators.kernels import HomogeneousPolyMap, LinearMap, PolyMap1D, RbfMap1D, fit_primal
 from statforge.plans import chess
 from statforge.operators.regression import bootstrap_forest_predictions, fit_polynomials, tree_predictions
@@ -99,3 +100,23 @@ def test_best_regressors_by_class_add_up_to_the_leaderboard(spark, sf001):
     for family, own in rows.groupby("family"):
         assert set(own["best_param"]) == {board.loc[family, "best_param"]}
         assert (own["rmse"] ** 2 * own["n_test"]).sum() / own["n_test"].sum() == pytest.approx(board.loc[family, "best_rmse"] ** 2, rel=1e-6)
+
+
+def network_rows(spark):
+    rng = np.random.default_rng(8)
+    x = rng.random((600, 2))
+    rows = [(i, float(a), float(b), int(a > b), "test" if i % 5 == 0 else "train") for i, (a, b) in enumerate(x)]
+    return spark.createDataFrame(rows, "k long, a double, b double, y int, split string")
+
+
+def test_sharded_network_equals_the_average_of_networks_trained_alone(spark):
+    df = network_rows(spark)
+    net = neural.train_network(df, ["a", "b"], "y", "k", "split", [2, 4, 1], epochs=1, lr=0.1, batch=8, seed=5, shards=3)
+    total, n = 0.0, 0
+    for shard in range(3):
+        own = df.where(F.pmod(F.xxhash64("k", F.lit(5)), F.lit(3)) == shard).where("split = 'train'").orderBy("k").toPandas()
+        order = np.random.default_rng([5, 1, shard]).permutation(len(own))
+        trained = neural.sgd_epoch(neural.glorot([2, 4, 1], 5), own[["a", "b"]].to_numpy(), own["y"].to_numpy(dtype=float), order, 0.1, 8)
+        total, n = total + neural._flatten(trained) * len(own), n + len(own)
+    assert n == 480 and net.final["train"][2] == 480 and net.final["test"][2] == 120
+    assert np.allclose(neural._flatten(net.params), total / n, atol=1e-12)
