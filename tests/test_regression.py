@@ -109,6 +109,27 @@ def network_rows(spark):
     return spark.createDataFrame(rows, "k long, a double, b double, y int, split string")
 
 
+def test_many_shards_of_a_network_are_added_up_before_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(neural, "FAN_IN", 3)
+    received, add_up = [], neural._add_up
+
+    def noted(rows):
+        received.append(list(rows))
+        return add_up(received[-1])
+
+    monkeypatch.setattr(neural, "_add_up", noted)
+    sums = spark.range(20, numPartitions=4).select(F.col("id").cast("int").alias("_shard"))
+
+    def ones(batches):
+        for batch in batches:
+            for shard in batch["_shard"].to_pylist():
+                yield neural._sums_row(shard, {"n": 1, "weights": np.array([shard, 1.0])})
+
+    total = neural.added_shards(sums.mapInArrow(ones, neural.SUMS), 20)
+    assert total["n"] == 20 and total["weights"].tolist() == [190.0, 20.0]
+    assert len(received[-1]) <= 3
+
+
 def test_sharded_network_equals_the_average_of_networks_trained_alone(spark):
     df = network_rows(spark)
     net = neural.train_network(df, ["a", "b"], "y", "k", "split", [2, 4, 1], epochs=1, lr=0.1, batch=8, seed=5, shards=3)
