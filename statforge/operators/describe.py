@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statforge.operators.joins import join_per_key
+from statforge.operators.joins import join_per_group, join_per_key
 from statforge.operators.ordering import running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -312,7 +312,7 @@ def box_outliers(
         st = st.withColumn(ALL, F.lit(0))
     w = st.select(*by, "low_whisker", "high_whisker")
     base = df.where(F.col(value).isNotNull())
-    joined = join_per_key(base, w, by)
+    joined = join_per_group(base, w, by)
     side = F.when(F.col(value) < F.col("low_whisker"), "low").when(
         F.col(value) > F.col("high_whisker"), "high"
     )

@@ -8,6 +8,9 @@ per-key side when Catalyst's size estimate for it (an upper bound for the
 aggregated tables used here, computed without running a job) is within a
 stated byte bound.  Above the bound it is a shuffle join, which adaptive
 execution re-plans with measured sizes and whose skewed partitions it splits.
+
+The planned size of a table that was itself joined can be far above its real one.
+:func:`join_per_group` therefore computes the per-key table first and counts it.
 """
 
 from __future__ import annotations
@@ -17,8 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statforge.session import checkpoint_dir
+
 # Planned size of a per-key table that may be broadcast to every task.
 BROADCAST_BYTES = 32 * 1024 * 1024
+# Counted rows of a few numbers each that may be.
+BROADCAST_ROWS = 100_000
 
 
 def planned_bytes(df: DataFrame) -> int | None:
@@ -40,3 +47,11 @@ def join_per_key(
     size = planned_bytes(per_key)
     side = F.broadcast(per_key) if size is not None and size <= max_bytes else per_key
     return big.join(side, on, how)
+
+
+def join_per_group(big: DataFrame, per_group: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join ``big`` to ``per_group``, a few numbers per group, broadcasting it when it has few rows."""
+    checkpoint_dir(big.sparkSession)
+    per_group = per_group.checkpoint()
+    few = per_group.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return big.join(F.broadcast(per_group) if few else per_group, on)

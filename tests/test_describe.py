@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statforge.operators import describe
+from statforge.operators import describe, joins
 
 
 def frame(spark, values, group="g"):
@@ -102,3 +102,16 @@ def test_results_survive_repartitioning(spark):
     a = sorted(map(tuple, describe.box_stats(df, "x", ["g"]).collect()))
     b = sorted(map(tuple, describe.box_stats(df.repartition(7, F.rand(seed=1)), "x", ["g"]).collect()))
     assert a == b
+
+
+def test_outliers_of_few_groups_are_found_without_moving_rows_by_group(spark, monkeypatch):
+    monkeypatch.setattr(joins, "planned_bytes", lambda df: 2**60)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = spark.createDataFrame([(i % 2, float(i % 10)) for i in range(100)] + [(0, 99.0), (1, -99.0), (1, None)], "g int, v double")
+        out = describe.box_outliers(df, "v", ["g"])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in out.collect()} == {(0, 99.0, "high"), (1, -99.0, "low")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
