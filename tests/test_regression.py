@@ -141,3 +141,13 @@ def test_sharded_network_equals_the_average_of_networks_trained_alone(spark):
         total, n = total + neural._flatten(trained) * len(own), n + len(own)
     assert n == 480 and net.final["train"][2] == 480 and net.final["test"][2] == 120
     assert np.allclose(neural._flatten(net.params), total / n, atol=1e-12)
+
+
+def test_network_takes_categories_by_their_place(spark):
+    rows = spark.range(300).selectExpr("id AS k", "'train' AS split", "id % 7 / 7 AS a", "CAST(id % 4 AS int) - 1 AS place", "CAST(id % 4 > 1 AS int) AS y")
+    wide = rows.select("*", *[(F.col("place") == i).cast("double").alias(f"is{i}") for i in range(3)])
+    same = {"epochs": 2, "lr": 0.1, "batch": 8, "seed": 5, "shards": 2}
+    short = neural.train_network(rows, ["a"], "y", "k", "split", [4, 3, 1], places=["place"], indicators=3, history=False, **same)
+    long = neural.train_network(wide, ["is0", "is1", "is2", "a"], "y", "k", "split", [4, 3, 1], **same)
+    assert np.allclose(neural._flatten(short.params), neural._flatten(long.params), atol=1e-12)
+    assert not short.history and len(long.history) == 2
