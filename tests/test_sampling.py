@@ -115,3 +115,15 @@ def test_sampling_distribution_over_names_with_many_partitions(spark):
         assert found() == few and [r[:2] for r in few] == [(10, 50), (20, 50)]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_exact_split_neither_sorts_nor_shuffles_rows_and_takes_repeated_keys(spark):
+    unique, repeated = spark.range(1001), spark.range(40).selectExpr("id % 2 AS id")
+    split = sampling.exact_split(unique, ["id"], [("a", 0), ("b", 333), ("c", 668)], seed=4)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange" not in plan
+    ranked = unique.orderBy(sampling.keyed_uniform(4, "split", "id")).limit(333).collect()
+    assert {r["id"] for r in split.where("split = 'b'").collect()} == {r["id"] for r in ranked}
+    assert split.where("split = 'c'").count() == 668
+    sizes = sampling.exact_split(repeated, ["id"], [("a", 13), ("b", 27)], seed=4).groupBy("split").count().collect()
+    assert {r["split"]: r["count"] for r in sizes} == {"a": 13, "b": 27}
