@@ -1,6 +1,7 @@
 """Study jobs on small rows built here, with odd rows, against brute force."""
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from statforge.functions.scalar import triangle_area_points
 from statforge.operators import bayes
 from statforge.operators.upsert import latest_per_key, merge_latest, read_current
 from statforge.plans import chess, houses, phones
+from statforge.sources.csv import SHUFFLE_CLEANUP, write_table
 
 
 # ------------------------------------------------------------------ phones
@@ -219,3 +221,19 @@ def test_naive_bayes_scores_records_without_regrouping_them(spark):
     df = spark.createDataFrame(rows, "k long, y int, c string, d string").repartition(3)
     plan = bayes.fit_score(df, df, "k", "y", ["c", "d"], [])._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan and "Aggregate" not in plan
+
+
+def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP)
+    table = write_table(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), str(tmp_path / "t"))
+    assert {tuple(r) for r in table.collect()} == {(k, 143 if k < 6 else 142) for k in range(7)}
+    for _ in range(50):
+        if shuffle_files() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
