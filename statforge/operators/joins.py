@@ -36,6 +36,16 @@ def planned_bytes(df: DataFrame) -> int | None:
         return None
 
 
+def read_bytes(df: DataFrame) -> int | None:
+    """Size of the tables that ``df`` reads, or None if Spark cannot tell before reading them."""
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    except Exception:
+        return None
+    return size if size < 2**62 else None  # Spark's stand-in for an unknown size is about 2**63
+
+
 def join_per_key(
     big: DataFrame,
     per_key: DataFrame,

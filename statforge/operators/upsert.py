@@ -16,13 +16,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statforge.operators.joins import read_bytes
+from statforge.operators.ordering import default_buckets
+
+# Stored bytes whose rows one task sorts; in memory they can take twenty times as much.
+TASK_BYTES = 8 * 1024 * 1024
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (equal ones must be copies)."""
     key = list(key)
     others = [c for c in df.columns]
     # Dealt by key first, each task sorts a bounded share instead of all rows of a large input file.
-    packed = df.repartition(*key).groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_sf_row"))
+    tasks = -(-(read_bytes(df) or 0) // TASK_BYTES)
+    dealt = df.repartition(tasks, *key) if tasks > default_buckets(df) else df.repartition(*key)
+    packed = dealt.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_sf_row"))
     return packed.select("_sf_row.*")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statforge.functions.scalar import triangle_area_points
-from statforge.operators import bayes
+from statforge.operators import bayes, upsert
 from statforge.operators.upsert import latest_per_key, merge_latest, read_current
 from statforge.plans import chess, houses, phones
 from statforge.sources.csv import SHUFFLE_CLEANUP, write_table
@@ -237,3 +237,12 @@ def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
         time.sleep(0.1)
     assert shuffle_files() <= before
     assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
+def test_latest_per_key_deals_large_tables_to_more_tasks(spark, tmp_path, monkeypatch):
+    rows = [(k, t, f"{k}-{t}") for k in range(500) for t in range(3)]
+    deliveries = write_table(spark.createDataFrame(rows, "k int, t int, v string"), str(tmp_path / "t"))
+    monkeypatch.setattr(upsert, "TASK_BYTES", 200)
+    latest = latest_per_key(deliveries, ["k"], "t")
+    assert latest.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {tuple(r) for r in latest.collect()} == {(k, 2, f"{k}-2") for k in range(500)}
